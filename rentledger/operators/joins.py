@@ -93,4 +93,11 @@ def delete_cascade(parent: DataFrame, child: DataFrame, remove: DataFrame,
     Child rows whose key names no parent at all are kept.
     """
     gone = remove.select(on).where(F.col(on).isNotNull()).dropDuplicates()
-    return (parent.join(gone, on, "left_anti"), child.join(gone, on, "left_anti"))
+    return (parent.join(gone, on, "left_anti").select(*parent.columns),
+            child.join(gone, on, "left_anti").select(*child.columns))
+
+
+def with_account_columns(titles: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Titles with their account's ``codigo, descricao, tipo, categoria``; unknown accounts drop out."""
+    acc = small_side(accounts.select("id_conta", "codigo", "descricao", "tipo", "categoria"))
+    return titles.join(acc, "id_conta", "inner").select(*titles.columns, "codigo", "descricao", "tipo", "categoria")

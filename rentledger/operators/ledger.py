@@ -66,13 +66,17 @@ def ledger(ar: DataFrame, ap: DataFrame, accounts: DataFrame) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
 
 
-def _statement(df: DataFrame, month: Column) -> DataFrame:
+def statement_totals(df: DataFrame, month: Column) -> DataFrame:
+    """Revenue, expenses and net result per month of ``month``, unsorted."""
     v, tipo = F.col("valor"), F.col("tipo")
     return (df.groupBy(month.alias("mes"))
               .agg(total(F.when(tipo == "receita", v)).alias("receita"),
                    total(F.when(tipo == "despesa", -v)).alias("despesa"),
-                   total(v).alias("resultado_liquido"))
-              .orderBy(F.asc_nulls_last("mes")))
+                   total(v).alias("resultado_liquido")))
+
+
+def _statement(df: DataFrame, month: Column) -> DataFrame:
+    return statement_totals(df, month).orderBy(F.asc_nulls_last("mes"))
 
 
 def income_statement(fato: DataFrame) -> DataFrame:

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from rentledger.functions.dates import Horizon, month_spine, month_start
 from rentledger.schemas import TOTAL
 
-MONTH = F.expr("INTERVAL 1 MONTH")
 
 
 def explode_months(first: Column, last: Column, name: str = "mes") -> Column:
     """One value per month from ``first`` to ``last`` (both first days); none when first > last."""
-    seq = F.when(first <= last, F.sequence(first, last, MONTH))
+    seq = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
     return F.explode(seq).alias(name)
 
 
