@@ -72,6 +72,8 @@ def month_spine(spark: SparkSession, horizon: Horizon | None = None, name: str =
     The horizon is a parameter, so the spine has a known, small size (twelve rows
     for a year) and is safe to broadcast. An empty horizon gives no rows.
     """
+    from rentledger.functions.literals import literal_rows
+
     h = Horizon.of(horizon)
     schema = T.StructType([T.StructField(name, T.DateType(), False)])
-    return spark.createDataFrame([(m,) for m in h.months()], schema)
+    return literal_rows(spark, [(m,) for m in h.months()], schema)

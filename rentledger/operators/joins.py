@@ -101,3 +101,24 @@ def with_account_columns(titles: DataFrame, accounts: DataFrame) -> DataFrame:
     """Titles with their account's ``codigo, descricao, tipo, categoria``; unknown accounts drop out."""
     acc = small_side(accounts.select("id_conta", "codigo", "descricao", "tipo", "categoria"))
     return titles.join(acc, "id_conta", "inner").select(*titles.columns, "codigo", "descricao", "tipo", "categoria")
+
+
+class StoredSet:
+    """A derived key set computed once into the shared checkpoint folder, with its size checked.
+
+    For sets whose size is unknown until computed (orphan values, repeated keys):
+    the checkpoint runs the computation once, the size check counts the stored
+    rows, and later joins read the stored result instead of recomputing it.
+    ``part`` returns a filtered slice, marked for broadcast when the whole set
+    is within ``max_rows``; beyond that, joins shuffle instead.
+    """
+
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+        self.df = df.checkpoint(eager=True)
+        self.small = self.df.count() <= max_rows
+
+    def part(self, cond: Column | None = None, *cols: str | Column) -> DataFrame:
+        out = self.df if cond is None else self.df.where(cond)
+        if cols:
+            out = out.select(*cols)
+        return F.broadcast(out) if self.small else out

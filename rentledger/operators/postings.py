@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from rentledger.functions.dates import Horizon
 from rentledger.functions.draws import uniform
+from rentledger.functions.literals import literal_rows
 from rentledger.functions.money import dec, round_money
 from rentledger.functions.text import clean_enum
 from rentledger.operators.ids import number_rows
@@ -126,7 +127,7 @@ def commission_installments(sales: DataFrame, accounts: DataFrame,
 
 def schedule_frame(spark, schedule=None) -> DataFrame:
     """The recurring-cost schedule as a DataFrame (``codigo, fornecedor, valor, prazo_dias``)."""
-    return spark.createDataFrame(schedule or DEFAULT_SCHEDULE, SCHEDULE_SCHEMA)
+    return literal_rows(spark, schedule or DEFAULT_SCHEDULE, SCHEDULE_SCHEMA)
 
 
 def recurring_expenses(accounts: DataFrame, horizon: Horizon | None = None,

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentledger.functions.text import clean_enum
-from rentledger.operators.joins import small_side
+from rentledger.functions.literals import literal_rows
+from rentledger.operators.joins import StoredSet
 from rentledger.schemas import (
     DATE_ORDERS, DOMAINS, ERP_TABLES, FOREIGN_KEYS, RANGES, TABLES, UNIQUE_KEYS, key_of, required_columns,
 )
@@ -95,9 +96,37 @@ def orphan_values(child: DataFrame, col: str, parent: DataFrame, pcol: str) -> D
     return values.join(keys, "__v", "left_anti")
 
 
-def orphans(child: DataFrame, table: str, col: str, parent: DataFrame, pcol: str) -> DataFrame:
-    """One row per child row whose non-null ``col`` matches no parent: ``tabela, coluna, id, valor``."""
-    bad = small_side(orphan_values(child, col, parent, pcol))
+def orphan_table(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Orphan values of every foreign key at once: ``(__fk, __v)``, ``__fk`` indexing ``FOREIGN_KEYS``.
+
+    Each child table is scanned once for all its foreign-key columns and each
+    parent once; the distinct child values are anti-joined to the distinct parent
+    keys. Both sides are reduced before their shuffle, so a value held by a third
+    of the rows is one row here.
+    """
+    by_child: dict[str, list[Column]] = {}
+    for i, (child, col, parent, _) in enumerate(FOREIGN_KEYS):
+        by_child.setdefault(child, []).append(
+            F.struct(F.lit(i).alias("__fk"), F.lit(parent).alias("__p"), F.col(col).cast("bigint").alias("__v")))
+    child_vals = _union([tables[c].select(F.inline(F.array(*s))) for c, s in by_child.items()])
+    parents = sorted({(p, pcol) for _, _, p, pcol in FOREIGN_KEYS})
+    parent_vals = _union([tables[p].select(F.lit(p).alias("__p"), F.col(pcol).cast("bigint").alias("__v"))
+                          for p, pcol in parents])
+    return (child_vals.where(F.col("__v").isNotNull()).distinct()
+            .join(parent_vals.where(F.col("__v").isNotNull()).distinct(), ["__p", "__v"], "left_anti")
+            .select("__fk", "__v"))
+
+
+def repeated_table(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Repeated non-null values of every unique key: ``(__uk, __v)`` with ``__v`` as text."""
+    parts = [tables[t].where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("__v")).count()
+             .where(F.col("count") > 1).select(F.lit(i).alias("__uk"), "__v")
+             for i, (t, c) in enumerate(UNIQUE_KEYS)]
+    return _union(parts)
+
+
+def orphans(child: DataFrame, table: str, col: str, bad: DataFrame) -> DataFrame:
+    """Child rows whose ``col`` is among the orphan values ``bad`` (``__v``): ``tabela, coluna, id, valor``."""
     return (child.join(bad, F.col(col) == F.col("__v"), "left_semi")
                  .select(F.lit(table).alias("tabela"), F.lit(col).alias("coluna"),
                          F.col(key_of(table)).cast("bigint").alias("id"),
@@ -147,8 +176,16 @@ def check_date_order(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([date_order(tables[t], t, a, b, s) for t, a, b, s in DATE_ORDERS])
 
 
-def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([orphans(tables[c], c, col, tables[p], pcol) for c, col, p, pcol in FOREIGN_KEYS])
+def check_foreign_keys(tables: Mapping[str, DataFrame], orphan_set: StoredSet | None = None) -> DataFrame:
+    """Orphans of the eleven foreign keys.
+
+    The orphan values of all keys are computed once and stored; each child table
+    is then filtered by a broadcast semi-join against its key's orphan values, so
+    the large child tables are scanned without being shuffled.
+    """
+    bad = orphan_set or StoredSet(orphan_table(tables))
+    return _union([orphans(tables[c], c, col, bad.part(F.col("__fk") == i, "__v"))
+                   for i, (c, col, _, _) in enumerate(FOREIGN_KEYS)])
 
 
 def rules() -> list[tuple[str, str, str]]:
@@ -192,7 +229,7 @@ def counts_of(found: Mapping[str, DataFrame]) -> DataFrame:
                                rows.alias("__n")))
     counted = _union(parts).groupBy("verificacao", "tabela", "coluna").agg(F.sum("__n").alias("violacoes"))
     spark = next(iter(found.values())).sparkSession
-    all_rules = spark.createDataFrame(rules(), RULE_SCHEMA)
+    all_rules = literal_rows(spark, rules(), RULE_SCHEMA)
     return (F.broadcast(all_rules).join(counted, ["verificacao", "tabela", "coluna"], "left")
             .select("verificacao", "tabela", "coluna",
                     F.coalesce("violacoes", F.lit(0)).cast("bigint").alias("violacoes")))
@@ -216,12 +253,21 @@ def raise_on_violations(counts: DataFrame) -> None:
 
 # --- Row-level validation for loading. ---
 
-def flag_bad_rows(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+def key_problems(tables: Mapping[str, DataFrame]) -> tuple[StoredSet, StoredSet]:
+    """Orphan values of every foreign key and repeated values of every unique key, each stored once."""
+    return StoredSet(orphan_table(tables)), StoredSet(repeated_table(tables))
+
+
+def flag_bad_rows(tables: Mapping[str, DataFrame], table: str,
+                  problems: tuple[StoredSet, StoredSet] | None = None) -> DataFrame:
     """The table with a boolean ``__bad``: true when any rule reports the row.
 
     Enum text is judged after trimming and lower-casing; every row holding a
     repeated key value is bad; foreign keys are checked against the parents as read.
+    Key problems come from ``key_problems`` (computed here when not given); they
+    are joined by broadcast when small, so the table itself is not shuffled.
     """
+    orphan_set, repeated_set = problems or key_problems(tables)
     df = tables[table]
     bad = F.lit(False)
     for c in required_columns(table):
@@ -236,21 +282,20 @@ def flag_bad_rows(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
         if t == table:
             bad = bad | (F.col(c).isNotNull() & ~clean_enum(c).isin(dom))
     flags = []
-    for i, (child, col, parent, pcol) in enumerate(FOREIGN_KEYS):
+    for i, (child, col, _, _) in enumerate(FOREIGN_KEYS):
         if child == table:
             name = f"__fk{i}"
-            vals = small_side(orphan_values(df, col, tables[parent], pcol).withColumn(name, F.lit(True)))
-            df = df.join(vals, F.col(col) == F.col("__v"), "left").drop("__v")
+            vals = orphan_set.part(F.col("__fk") == i, F.col("__v").alias(name))
+            df = df.join(vals, F.col(col) == F.col(name), "left")
             flags.append(name)
     for i, (t, c) in enumerate(UNIQUE_KEYS):
         if t == table:
-            name = f"__dup{i}"
-            reps = (tables[t].where(F.col(c).isNotNull()).groupBy(F.col(c).alias("__v")).count()
-                    .where(F.col("count") > 1).select("__v", F.lit(True).alias(name)))
-            df = df.join(small_side(reps), F.col(c) == F.col("__v"), "left").drop("__v")
+            name = f"__uk{i}"
+            vals = repeated_set.part(F.col("__uk") == i, F.col("__v").alias(name))
+            df = df.join(vals, F.col(c).cast("string") == F.col(name), "left")
             flags.append(name)
     for name in flags:
-        bad = bad | F.coalesce(F.col(name), F.lit(False))
+        bad = bad | F.col(name).isNotNull()
     return df.select(*TABLES[table].fieldNames(), bad.alias("__bad"))
 
 

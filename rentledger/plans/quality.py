@@ -67,9 +67,10 @@ def load_erp_tables(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     out = out or work_path(spark, "erp")
     tables = erp_tables(spark, root)
+    problems = Q.key_problems(tables)
     counts = []
     for t in ERP_TABLES:
-        flagged = Q.flag_bad_rows(tables, t).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = Q.flag_bad_rows(tables, t, problems).persist(StorageLevel.MEMORY_AND_DISK)
         good = write_table(Q.cleaned(flagged.where(~F.col("__bad")), t), f"{out}/{t}")
         bad = write_table(flagged.where(F.col("__bad")).drop("__bad"), f"{out}/quarentena/{t}")
         flagged.unpersist()

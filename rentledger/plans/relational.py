@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentledger.functions.dates import Horizon, month_start
+from rentledger.functions.literals import literal_rows
 from rentledger.functions.money import total
 from rentledger.functions.text import clean_enum
 from rentledger.operators import postings as P
@@ -125,8 +126,8 @@ def update_where_in(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_scalar(spark: SparkSession, root: str, codes: list[str] | None = None) -> DataFrame:
     """Account id per requested code: NULL when unknown; the query fails when a code is held twice."""
-    codes_df = spark.createDataFrame([(c,) for c in (codes or LOOKUP_CODES)],
-                                     T.StructType([T.StructField("codigo", T.StringType(), False)]))
+    codes_df = literal_rows(spark, [(c,) for c in (codes or LOOKUP_CODES)],
+                            T.StructType([T.StructField("codigo", T.StringType(), False)]))
     held = (ErpTables(spark, root).plano_contas.groupBy("codigo")
             .agg(F.count(F.lit(1)).alias("__n"), F.min("id_conta").alias("__id")))
     joined = codes_df.join(held, "codigo", "left")

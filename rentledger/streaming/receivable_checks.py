@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentledger.functions.literals import literal_rows
 from rentledger.operators.joins import small_side
 from rentledger.schemas import ORIGEM_TITULO, STATUS_TITULO, TABLES
 from rentledger.session import work_path
@@ -87,5 +88,5 @@ def stream_receivable_checks(spark: SparkSession, root: str, out: str | None = N
     try:
         bad = spark.read.schema(schema).parquet(f"{base}/quarentena")
     except AnalysisException:
-        bad = spark.createDataFrame([], schema)
+        bad = literal_rows(spark, [], schema)
     return bad.select("id_titulo", "regra")
