@@ -16,9 +16,14 @@ from rentledger.schemas import TOTAL
 
 
 
-def explode_months(first: Column, last: Column, name: str = "mes") -> Column:
-    """One value per month from ``first`` to ``last`` (both first days); none when first > last."""
-    seq = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+def explode_months(first: Column, last: Column, name: str = "mes", valid: Column | None = None) -> Column:
+    """One value per month from ``first`` to ``last`` (both first days); none when first > last.
+
+    ``valid`` guards rows whose source dates are NULL: ``greatest`` and ``least``
+    skip NULLs, so clamping alone would invent months for them.
+    """
+    ok = first <= last if valid is None else valid & (first <= last)
+    seq = F.when(ok, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
     return F.explode(seq).alias(name)
 
 
@@ -36,7 +41,8 @@ def active_months(df: DataFrame, start_col: str, end_col: str, horizon: Horizon
         return df.select("*", F.lit(None).cast("date").alias(name)).limit(0)
     lo = F.greatest(month_start(start_col), F.lit(months[0]))
     hi = F.least(month_start(end_col), F.lit(months[-1]))
-    return df.select("*", explode_months(lo, hi, name))
+    valid = F.col(start_col).isNotNull() & F.col(end_col).isNotNull()
+    return df.select("*", explode_months(lo, hi, name, valid))
 
 
 def candidate_months(df: DataFrame, date_col: str, days: int, horizon: Horizon | None = None,
@@ -56,7 +62,7 @@ def candidate_months(df: DataFrame, date_col: str, days: int, horizon: Horizon |
         F.add_months(month_start(earliest), 1))
     lo = F.greatest(first_after, F.lit(months[0]))
     hi = F.least(month_start(d), F.lit(months[-1]))
-    return df.select("*", explode_months(lo, hi, name))
+    return df.select("*", explode_months(lo, hi, name, d.isNotNull()))
 
 
 def top_n_per_month(df: DataFrame, n: int, order: list[Column], month: str = "mes",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentledger.schemas import TABLES
+from rentledger.schemas import CHART_OF_ACCOUNTS, TABLES
 
 VIEWS = ("fato_financeiro", "dre_mensal")
 
@@ -55,3 +55,11 @@ class ErpTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def chart_of_accounts(spark: SparkSession) -> DataFrame:
+    """The chart of accounts the ERP is seeded with: two revenue and eight expense accounts, ids 1-10."""
+    from rentledger.functions.literals import literal_rows
+
+    rows = [(i + 1, *r) for i, r in enumerate(CHART_OF_ACCOUNTS)]
+    return literal_rows(spark, rows, TABLES["plano_contas"])
