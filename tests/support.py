@@ -62,3 +62,14 @@ def assert_same(spark_rows: list[tuple], oracle_rows: list[tuple], ordered: bool
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
         assert x == y, f"row {i} differs:\n  spark : {x}\n  oracle: {y}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
