@@ -1,0 +1,33 @@
+"""Starter models: literal rows chained into a second model, and an integer series.
+
+They take no table input. ``first_model`` holds ids 1 and NULL, so a not-null
+test on it fails with one row; ``second_model`` keeps ``id = 1`` from it, and the
+NULL row drops out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rentledger.functions.literals import literal_rows
+
+ID_SCHEMA = T.StructType([T.StructField("id", T.IntegerType(), True)])
+
+
+def first_model(spark: SparkSession) -> DataFrame:
+    return literal_rows(spark, [(1,)], ID_SCHEMA).unionByName(literal_rows(spark, [(None,)], ID_SCHEMA))
+
+
+def keep_id_one(df: DataFrame) -> DataFrame:
+    return df.where(F.col("id") == 1)
+
+
+def second_model(spark: SparkSession) -> DataFrame:
+    return first_model(spark).transform(keep_id_one)
+
+
+def integer_series(spark: SparkSession, n: int) -> DataFrame:
+    """Rows 1 to n inclusive, column ``id``."""
+    return spark.range(1, n + 1)
