@@ -56,7 +56,9 @@ def sample_per_group(groups: DataFrame, group_cols: list[str], candidates: DataF
         ))),
     )
     slots = picked.select(*group_cols, F.explode(to_slots).alias("__slot"))
-    return slots.join(numbered, "__slot").select(*group_cols, key)
+    # Few candidates means each slot is drawn by many groups; the size-checked broadcast keeps
+    # those hot slots from landing in one task. Many candidates spread the draws evenly.
+    return slots.join(small_side(numbered), "__slot").select(*group_cols, key)
 
 
 def assign_member(df: DataFrame, key: str, pool: DataFrame, member: str, seed: int,
