@@ -16,7 +16,7 @@ from rentledger.operators.ids import max_id, number_rows
 from rentledger.operators.joins import delete_cascade as _delete_cascade
 from rentledger.plans.books import DEFAULT_SEED, post_books
 from rentledger.plans.sql import clean
-from rentledger.session import work_path
+from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import publish_view, write_table
 from rentledger.sources.tables import ErpTables
 
@@ -66,8 +66,8 @@ def delete_cascade(spark: SparkSession, root: str, out: str | None = None) -> Da
     kept_leases, kept_renewals = _delete_cascade(leases, t.renovacao_contrato, LS.ended_leases(leases),
                                                  "id_contrato")
     out = out or work_path(spark, "delete_cascade")
-    write_table(kept_leases, f"{out}/contrato_locacao")
-    return write_table(kept_renewals, f"{out}/renovacao_contrato")
+    return run_concurrently(lambda: write_table(kept_leases, f"{out}/contrato_locacao"),
+                            lambda: write_table(kept_renewals, f"{out}/renovacao_contrato"))[1]
 
 
 def assign_lease_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +119,9 @@ def annual_close(spark: SparkSession, root: str, horizon: Horizon | None = None,
                                       t.cancelamento_contrato, as_of), f"{out}/contrato_locacao")
     new_sales = LS.number_new_sales(LS.record_sales(t.pedido_venda, t.imovel, as_of), t.venda_imovel)
     sales = write_table(t.venda_imovel.unionByName(new_sales), f"{out}/venda_imovel")
-    properties = write_table(LS.property_status(t.imovel, book, sales, h), f"{out}/imovel")
-    post_books(book, sales, t.gasto_marketing, t.plano_contas, f"{out}/titulos", h, seed)
+    properties, _ = run_concurrently(
+        lambda: write_table(LS.property_status(t.imovel, book, sales, h), f"{out}/imovel"),
+        lambda: post_books(book, sales, t.gasto_marketing, t.plano_contas, f"{out}/titulos", h, seed))
     ar = spark.read.parquet(f"{out}/titulos/conta_receber")
     ap = spark.read.parquet(f"{out}/titulos/conta_pagar")
     tables = {"plano_contas": t.plano_contas, "pessoa": t.pessoa, "imovel": properties,

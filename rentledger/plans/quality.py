@@ -10,7 +10,7 @@ from rentledger.operators import quality as Q
 from rentledger.schemas import (
     DATE_ORDERS, DOMAINS, ERP_TABLES, FOREIGN_KEYS, RANGES, UNIQUE_KEYS, key_of, required_columns,
 )
-from rentledger.session import work_path
+from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import write_table
 from rentledger.sources.tables import read_table
 
@@ -51,7 +51,9 @@ def data_quality_suite(spark: SparkSession, root: str, out: str | None = None,
     ``fail_on_violation`` the run raises ``DataQualityError`` when any count is above 0.
     """
     out = out or work_path(spark, "data_quality")
-    found = {name: write_table(df, f"{out}/{name}") for name, df in Q.violations(erp_tables(spark, root)).items()}
+    checks = Q.violations(erp_tables(spark, root))
+    written = run_concurrently(*[(lambda n=n, df=df: write_table(df, f"{out}/{n}")) for n, df in checks.items()])
+    found = dict(zip(checks, written))
     counts = write_table(Q.counts_of(found), f"{out}/contagem")
     if fail_on_violation:
         Q.raise_on_violations(counts)
@@ -68,12 +70,18 @@ def load_erp_tables(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or work_path(spark, "erp")
     tables = erp_tables(spark, root)
     problems = Q.key_problems(tables)
-    counts = []
-    for t in ERP_TABLES:
+
+    def load(t: str) -> tuple[DataFrame, DataFrame]:
         flagged = Q.flag_bad_rows(tables, t, problems).persist(StorageLevel.MEMORY_AND_DISK)
-        good = write_table(Q.cleaned(flagged.where(~F.col("__bad")), t), f"{out}/{t}")
-        bad = write_table(flagged.where(F.col("__bad")).drop("__bad"), f"{out}/quarentena/{t}")
-        flagged.unpersist()
+        try:
+            good = write_table(Q.cleaned(flagged.where(~F.col("__bad")), t), f"{out}/{t}")
+            bad = write_table(flagged.where(F.col("__bad")).drop("__bad"), f"{out}/quarentena/{t}")
+        finally:
+            flagged.unpersist()
+        return good, bad
+
+    counts = []
+    for t, (good, bad) in zip(ERP_TABLES, run_concurrently(*[(lambda t=t: load(t)) for t in ERP_TABLES])):
         counts.append(good.select(F.lit(t).alias("tabela"), F.lit(1).alias("g"), F.lit(0).alias("q")))
         counts.append(bad.select(F.lit(t).alias("tabela"), F.lit(0).alias("g"), F.lit(1).alias("q")))
     stacked = counts[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentledger.functions.money import to_money
 from rentledger.operators import ledger as L
 from rentledger.schemas import TOTAL
-from rentledger.session import work_path
+from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import publish_view, write_table
 from rentledger.sources.tables import ErpTables
 
@@ -128,10 +128,12 @@ def refresh_dashboards(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or work_path(spark, "dashboards")
     m = write_table(staged_mart(spark, root), f"{out}/mart_dre_mensal")
-    write_table(L.monthly_revenue(m), f"{out}/kpi_monthly_revenue")
-    write_table(L.monthly_expenses(m), f"{out}/kpi_monthly_expenses")
-    write_table(L.net_profit(m), f"{out}/kpi_net_profit")
-    return write_table(L.evolution(m), f"{out}/kpi_financial_evolution")
+    return run_concurrently(
+        lambda: write_table(L.monthly_revenue(m), f"{out}/kpi_monthly_revenue"),
+        lambda: write_table(L.monthly_expenses(m), f"{out}/kpi_monthly_expenses"),
+        lambda: write_table(L.net_profit(m), f"{out}/kpi_net_profit"),
+        lambda: write_table(L.evolution(m), f"{out}/kpi_financial_evolution"),
+    )[-1]
 
 
 def full_refresh_statement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

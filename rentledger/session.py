@@ -60,3 +60,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark).rstrip('/')}/rentledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(*tasks, max_workers: int | None = None) -> list:
+    """Run independent Spark actions (writes of separate outputs) as concurrent jobs.
+
+    Each task is a no-argument callable; results come back in task order and the
+    first failure is raised. Spark schedules the jobs side by side, so small jobs
+    fill executors that one small job alone would leave idle; large jobs simply
+    share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers or min(8, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
