@@ -76,10 +76,12 @@ def select_renewals(leases: DataFrame, horizon: Horizon | None = None, seed: int
     are keyed draws per (seed, month, lease). The new end is the old end + 12 months.
     """
     active = leases.where(clean_enum("status") == "ativo").select("id_contrato", "data_fim")
-    cand = (candidate_months(active, "data_fim", lookahead_days, horizon)
-            .groupBy("mes", "id_contrato").agg(F.max("data_fim").alias("data_fim")))
+    cand = candidate_months(active, "data_fim", lookahead_days, horizon)
     u = uniform(seed, "renewal_pick", "mes", "id_contrato")
-    top = top_n_per_month(cand, per_month, [u, F.col("id_contrato")])
+    # Repeated rows of one lease tie on (draw, id) and share a rank; the dedupe after the
+    # limit sees at most a few rows per month.
+    top = (top_n_per_month(cand, per_month, [u, F.col("id_contrato")], dense=True)
+           .groupBy("mes", "id_contrato").agg(F.max("data_fim").alias("data_fim")))
     day = F.floor(uniform(seed, "renewal_day", "mes", "id_contrato") * 8).cast("int")
     return top.select(
         "mes", "id_contrato",

@@ -66,14 +66,17 @@ def candidate_months(df: DataFrame, date_col: str, days: int, horizon: Horizon |
 
 
 def top_n_per_month(df: DataFrame, n: int, order: list[Column], month: str = "mes",
-                    rank: str = "ordem") -> DataFrame:
+                    rank: str = "ordem", dense: bool = False) -> DataFrame:
     """The first ``n`` rows of each month in ``order``.
 
     ``row_number() <= n`` over a month window plans as a partial ``WindowGroupLimit``
-    before the shuffle, so a crowded month sends at most ``n`` rows per task.
+    before the shuffle, so a crowded month sends at most ``n`` rows per task. With
+    ``dense``, rows that tie on the whole order (repeated rows) share a rank, so the
+    first ``n`` distinct keys are kept with their repeats.
     """
     w = Window.partitionBy(month).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+    fn = F.dense_rank() if dense else F.row_number()
+    return df.withColumn(rank, fn.over(w)).where(F.col(rank) <= n)
 
 
 def monthly_total(df: DataFrame, date_col: str, value: Column, horizon: Horizon | None = None,

@@ -15,13 +15,16 @@ from rentledger.operators.joins import small_side
 
 
 def sample_n(df: DataFrame, n: int, key: str, seed: int, salt: str = "sample") -> DataFrame:
-    """Exactly ``min(n, rows)`` distinct rows, each equally likely.
+    """Exactly ``min(n, distinct keys)`` rows with distinct keys, each key equally likely.
 
-    The rows with the ``n`` smallest draws, ties broken by the key; plans as a
-    distributed top-k (``TakeOrderedAndProject``), not a full sort.
+    The keys with the ``n`` smallest draws, ties broken by the key. ``dense_rank() <= n``
+    plans a partial ``WindowGroupLimit`` in every task, so only about ``n`` rows per task
+    reach the final ranking; repeated rows of one key share a rank and are reduced to
+    one afterwards, without shuffling the whole input.
     """
     u = uniform(seed, salt, key)
-    return df.orderBy(u, F.col(key)).limit(n)
+    ranked = df.withColumn("__rank", F.dense_rank().over(Window.orderBy(u, F.col(key))))
+    return ranked.where(F.col("__rank") <= n).dropDuplicates([key]).drop("__rank")
 
 
 def sample_per_group(groups: DataFrame, group_cols: list[str], candidates: DataFrame, key: str,

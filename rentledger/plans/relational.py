@@ -175,7 +175,7 @@ def union_all(spark: SparkSession, root: str) -> DataFrame:
 def sample_active_leases(spark: SparkSession, root: str, n: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``min(n, active leases)`` random active leases, reproducible for the seed."""
     leases = ErpTables(spark, root).contrato_locacao
-    active = leases.where(clean_enum("status") == "ativo").dropDuplicates(["id_contrato"])
+    active = leases.where(clean_enum("status") == "ativo")
     return sample_n(active, n, "id_contrato", seed, "cancellation_batch")
 
 

@@ -90,6 +90,8 @@ def test_sample_n_is_the_n_smallest_draws_and_partition_free(spark):
         got = [r.id for r in sample_n(df.repartition(parts), 4, "id", 3, "s").collect()]
         assert sorted(got) == sorted(want)
     assert sample_n(df, 80, "id", 3, "s").count() == 50
+    repeated = df.unionByName(df)
+    assert sorted(r.id for r in sample_n(repeated, 4, "id", 3, "s").collect()) == sorted(want)
 
 
 def test_sample_per_group_draws_distinct_members(spark):

@@ -52,9 +52,9 @@ def test_top_n_limits_rows_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_sampling_uses_a_distributed_top_k(spark, sf0001):
+def test_sampling_limits_rows_in_every_task(spark, sf0001):
     plan = plan_text(RL.sample_active_leases(spark, sf0001), "simple")
-    assert "TakeOrderedAndProject" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 @pytest.mark.parametrize("job", [R.monthly_income_statement, A.active_leases_by_month, LB.select_renewals,
