@@ -153,7 +153,9 @@ def monthly_lease_replay(spark: SparkSession, root: str, horizon: Horizon | None
     h = Horizon.of(horizon)
     t = ErpTables(spark, root)
     out = out or work_path(spark, "monthly_lease_replay")
-    book = t.contrato_locacao.select(*LS.LEASE_COLUMNS)
+    # Hash-partitioned by lease id once: the partitioning survives each month's left joins
+    # and checkpoints, so when a month's events are too large to broadcast only they shuffle.
+    book = t.contrato_locacao.select(*LS.LEASE_COLUMNS).repartition("id_contrato")
     renewals, cancels, accounts = t.renovacao_contrato, t.cancelamento_contrato, t.plano_contas
     bills = []
     for m in h.months():
