@@ -292,3 +292,42 @@ c AS (SELECT m.mes, l.id_contrato, l.data_fim FROM m JOIN contrato_locacao l
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY mes ORDER BY data_fim, id_contrato) AS ordem FROM c)
 SELECT mes, CAST(ordem AS INTEGER) AS ordem, id_contrato, data_fim FROM r WHERE ordem <= 4
 """
+
+
+def issue_month_spine(spark: SparkSession, root: str) -> DataFrame:
+    """One row per month from the earliest to the latest receivable issue month.
+
+    The bounds are one global aggregate (partial per task); the months are exploded
+    from that single row, so the spine never touches the receivables again.
+    """
+    ar = ErpTables(spark, root).conta_receber
+    bounds = ar.agg(F.min(month_start("data_emissao")).alias("lo"), F.max(month_start("data_emissao")).alias("hi"))
+    return bounds.select(F.explode(F.when(F.col("lo") <= F.col("hi"),
+                                          F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))).alias("mes"))
+
+
+def chart_of_accounts_check(spark: SparkSession, root: str) -> DataFrame:
+    """The seed chart of accounts against the stored one, per code.
+
+    One row per code in either chart: the seed's and the stored description, type
+    and category, the stored id, and ``confere`` when the stored row agrees with the
+    seed (id, type and category).
+    """
+    from rentledger.sources.tables import chart_of_accounts
+
+    seed = chart_of_accounts(spark).select(
+        "codigo", F.col("id_conta").alias("id_semente"), F.col("descricao").alias("descricao_semente"),
+        F.col("tipo").alias("tipo_semente"), F.col("categoria").alias("categoria_semente"))
+    stored = ErpTables(spark, root).plano_contas
+    joined = seed.join(stored, "codigo", "full")
+    agree = (F.col("id_semente") == F.col("id_conta")) & (F.col("tipo_semente") == F.col("tipo")) \
+        & (F.col("categoria_semente") == F.col("categoria"))
+    return joined.select("codigo", "id_conta", "descricao", "tipo", "categoria", "descricao_semente",
+                         "tipo_semente", "categoria_semente", F.coalesce(agree, F.lit(False)).alias("confere"))
+
+
+ISSUE_MONTH_SPINE_SQL = """
+SELECT CAST(d AS DATE) AS mes FROM (
+  SELECT CAST(date_trunc('month', MIN(data_emissao)) AS DATE) AS lo, CAST(date_trunc('month', MAX(data_emissao)) AS DATE) AS hi
+  FROM conta_receber) b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) t(d)
+"""

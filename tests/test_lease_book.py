@@ -76,3 +76,31 @@ def test_monthly_replay_bills_from_the_previous_months_book(spark, sf0001, scrat
     late = bills.join(cancelled, bills.id_referencia == cancelled.id_contrato) \
         .where(F.col("data_emissao") > F.col("data_fim"))
     assert late.count() == 0
+
+
+def test_close_books_posts_each_rule_once(spark, sf001, scratch):
+    import duckdb
+
+    from rentledger.plans import books as B
+    posted = B.close_books(spark, sf001, out=f"{scratch}/books")
+    con = duck(sf001)
+    ar_rows = con.execute(f"SELECT * FROM ({B.bill_rent_fees_sql()}) UNION ALL SELECT * FROM "
+                          f"({B.commission_installments_sql()})").fetchall()
+    ap_fixed = con.execute(f"SELECT * FROM ({B.recurring_expenses_sql()}) UNION ALL SELECT * FROM "
+                           f"({B.variable_expenses_sql()})").fetchall()
+    ar_cols = ["id_conta", "origem", "id_referencia", "data_emissao", "data_vencimento", "data_pagamento",
+               "valor", "status", "id_pessoa", "id_imovel"]
+    got_ar = [tuple(r) for r in posted.where("lado = 'AR'").select(*ar_cols).collect()]
+    assert sorted(map(repr, got_ar)) == sorted(map(repr, ar_rows))
+    # Tax comes from this run's receivables only.
+    mine = duckdb.connect()
+    mine.execute(f"CREATE VIEW conta_receber AS SELECT * FROM read_parquet('{scratch}/books/conta_receber/*.parquet')")
+    mine.execute(f"CREATE VIEW plano_contas AS SELECT * FROM read_parquet('{sf001}/plano_contas.parquet')")
+    tax = mine.execute(B.accrue_revenue_tax_sql()).fetchall()
+    ap_cols = ["id_conta", "origem", "fornecedor", "data_emissao", "data_vencimento", "data_pagamento", "valor",
+               "status", "recorrente"]
+    got_ap = [tuple(r) for r in posted.where("lado = 'AP'").select(*ap_cols).collect()]
+    assert sorted(map(repr, got_ap)) == sorted(map(repr, ap_fixed + tax))
+    spend = con.execute("SELECT COUNT(*) FROM gasto_marketing WHERE valor IS NOT NULL AND mes BETWEEN "
+                        "DATE '2025-01-01' AND DATE '2025-12-31'").fetchone()[0]
+    assert len(got_ap) == 72 + spend + len(tax)

@@ -93,3 +93,12 @@ def test_lookup_fails_when_a_code_is_held_twice(spark, scratch):
     spark.createDataFrame(rows, TABLES["plano_contas"]).write.parquet(f"{scratch}/plano_contas.parquet")
     with pytest.raises(Exception, match="held by several accounts"):
         RL.lookup_scalar(spark, scratch).collect()
+
+
+def test_issue_month_spine(spark, odd, odd_duck):
+    assert_same(rows_of(RL.issue_month_spine(spark, odd)), duck_rows(odd_duck, RL.ISSUE_MONTH_SPINE_SQL))
+
+
+def test_stored_chart_matches_the_seed(spark, odd):
+    rows = RL.chart_of_accounts_check(spark, odd).collect()
+    assert len(rows) == 10 and all(r.confere for r in rows)
