@@ -123,3 +123,16 @@ def test_assign_member_draws_from_pool_per_row(spark):
     assert len(got) == 400 and {r.who for r in got} == {7, 8, 9}
     empty = pool.limit(0)
     assert {r.who for r in assign_member(rows, "k", empty, "p", 1, out="who").collect()} == {None}
+
+
+def test_late_share_of_rent_fees(spark, sf001):
+    from rentledger.plans.books import bill_rent_fees
+
+    fees = bill_rent_fees(spark, sf001)
+    late = F.col("data_pagamento") > F.last_day("data_emissao")
+    row = fees.agg(F.count(F.lit(1)).alias("n"), F.avg(late.cast("double")).alias("share")).first()
+    assert row.n >= 1000 and 0.17 <= row.share <= 0.23
+    bad = fees.where(late & (F.col("data_pagamento") != F.date_add(F.add_months("data_emissao", 1), 10)))
+    assert bad.count() == 0
+    again = bill_rent_fees(spark, sf001, seed=43).agg(F.avg(late.cast("double"))).first()[0]
+    assert again != row.share
