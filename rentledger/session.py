@@ -23,7 +23,7 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rentledger",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "rentledger",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
@@ -31,7 +31,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     shuffle (receivables by month or key) stays within an executor's memory; AQE
     coalesces small partitions and splits skewed ones at run time.
     """
-    b = SparkSession.builder.master(master).appName(app)
+    b = SparkSession.builder.appName(app)
+    if master:
+        b = b.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
