@@ -252,3 +252,62 @@ SELECT id_pedido,
          + ROW_NUMBER() OVER (ORDER BY data_inicio, id_pedido) AS id_contrato
 FROM pedido_locacao
 """
+
+
+def _opened_sql(as_of: dt.datetime) -> str:
+    return f"""
+SELECT (SELECT COALESCE(MAX(id_contrato), 0) FROM contrato_locacao)
+         + ROW_NUMBER() OVER (ORDER BY r.data_inicio, r.id_pedido) AS id_contrato,
+       r.id_cliente, r.id_imovel, r.id_consultor, r.data_inicio,
+       CAST(CAST(date_trunc('month', r.data_inicio) + INTERVAL 12 MONTH AS DATE) - 1 AS DATE) AS data_fim,
+       p.valor_aluguel, r.taxa_administracao, 'ativo' AS status, TIMESTAMP '{as_of.isoformat(sep=' ')}' AS criado_em
+FROM pedido_locacao r JOIN (SELECT id_imovel, MAX(valor_aluguel) AS valor_aluguel FROM imovel
+                            WHERE {clean('status')} = 'disponivel' GROUP BY id_imovel) p ON p.id_imovel = r.id_imovel
+"""
+
+
+def maintain_lease_book_sql(as_of: dt.datetime = LS.DEFAULT_AS_OF) -> str:
+    return f"""
+WITH b0 AS (SELECT * FROM contrato_locacao UNION ALL {_opened_sql(as_of)}),
+r AS (SELECT id_contrato, MAX(nova_data_fim) AS nova FROM renovacao_contrato GROUP BY id_contrato),
+b1 AS (SELECT b0.id_contrato, id_cliente, id_imovel, id_consultor, data_inicio,
+              CASE WHEN r.id_contrato IS NOT NULL THEN COALESCE(r.nova, b0.data_fim) ELSE b0.data_fim END AS data_fim,
+              valor_aluguel, taxa_administracao, status, criado_em
+       FROM b0 LEFT JOIN r ON r.id_contrato = b0.id_contrato),
+x AS (SELECT id_contrato, MIN(data_efetiva) AS ef FROM cancelamento_contrato GROUP BY id_contrato),
+j AS (SELECT b1.*, x.ef, ({clean('b1.status')} = 'ativo' AND x.ef IS NOT NULL) AS hit
+      FROM b1 LEFT JOIN x ON x.id_contrato = b1.id_contrato)
+SELECT id_contrato, id_cliente, id_imovel, id_consultor, data_inicio,
+       CASE WHEN hit THEN least(data_fim, ef) ELSE data_fim END AS data_fim, valor_aluguel, taxa_administracao,
+       CASE WHEN hit THEN 'cancelado' ELSE status END AS status, criado_em
+FROM j
+"""
+
+
+def annual_close_sql(horizon: Horizon | None = None, as_of: dt.datetime = LS.DEFAULT_AS_OF,
+                     seed: int = DEFAULT_SEED) -> str:
+    """The yearly statement in SQL: the new book and all sales, posted and summarised."""
+    from rentledger.plans import books as B
+    from rentledger.plans import reports as R
+
+    new_sales = f"""
+SELECT (SELECT COALESCE(MAX(id_venda), 0) FROM venda_imovel)
+         + ROW_NUMBER() OVER (ORDER BY r.data_venda, r.id_pedido) AS id_venda,
+       r.id_imovel, r.id_cliente, r.id_consultor, r.data_venda, p.valor_venda, r.percentual_comissao,
+       TIMESTAMP '{as_of.isoformat(sep=' ')}' AS criado_em
+FROM pedido_venda r JOIN (SELECT id_imovel, MAX(valor_venda) AS valor_venda FROM imovel
+                          WHERE {clean('status')} IN ('disponivel', 'alugado') GROUP BY id_imovel) p
+  ON p.id_imovel = r.id_imovel
+"""
+    ar = f"SELECT * FROM ({B.bill_rent_fees_sql(horizon, seed, 'livro')}) UNION ALL " \
+         f"SELECT * FROM ({B.commission_installments_sql(horizon, 'vendas')})"
+    ap = f"SELECT * FROM ({B.recurring_expenses_sql(horizon)}) UNION ALL " \
+         f"SELECT * FROM ({B.variable_expenses_sql(horizon)}) UNION ALL " \
+         f"SELECT * FROM ({B.accrue_revenue_tax_sql(horizon, 'titulos_ar')})"
+    return f"""
+WITH livro AS ({maintain_lease_book_sql(as_of)}),
+vendas AS (SELECT * FROM venda_imovel UNION ALL {new_sales}),
+titulos_ar AS ({ar}),
+titulos_ap AS ({ap})
+SELECT * FROM ({R.income_statement_sql(R.ledger_sql('titulos_ar', 'titulos_ap'))}) dre ORDER BY mes
+"""

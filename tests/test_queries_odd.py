@@ -31,6 +31,8 @@ CASES = {
     "property_status": (LB.property_status, LB.property_status_sql()),
     "delete_cascade": (LB.delete_cascade, LB.delete_cascade_sql()),
     "assign_lease_ids": (LB.assign_lease_ids, LB.assign_lease_ids_sql()),
+    "maintain_lease_book": (LB.maintain_lease_book, LB.maintain_lease_book_sql()),
+    "annual_close": (LB.annual_close, LB.annual_close_sql()),
     "not_null": (Q.check_not_null, Q.check_not_null_sql()),
     "unique": (Q.check_unique, Q.check_unique_sql()),
     "accepted_values": (Q.check_accepted_values, Q.check_accepted_values_sql()),
@@ -59,7 +61,7 @@ CASES = {
     "overdue": (A.overdue_receivables, A.OVERDUE_RECEIVABLES_SQL),
 }
 
-ORDERED = {"sort_ascending", "active_leases"}
+ORDERED = {"sort_ascending", "active_leases", "annual_close"}
 
 
 @pytest.fixture(scope="module")
