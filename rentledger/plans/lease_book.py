@@ -311,3 +311,21 @@ titulos_ar AS ({ar}),
 titulos_ap AS ({ap})
 SELECT * FROM ({R.income_statement_sql(R.ledger_sql('titulos_ar', 'titulos_ap'))}) dre ORDER BY mes
 """
+
+
+def select_renewals_sql(horizon: Horizon | None = None, seed: int = DEFAULT_SEED, n: int = 4,
+                        days: int = 60) -> str:
+    from rentledger.plans.sql import months_cte, uniform_sql
+
+    pick = uniform_sql(seed, "renewal_pick", "mes", "id_contrato")
+    day = uniform_sql(seed, "renewal_day", "mes", "id_contrato")
+    return f"""
+WITH {months_cte(horizon, 'm')},
+c AS (SELECT m.mes, l.id_contrato, l.data_fim FROM m JOIN contrato_locacao l
+      ON {clean('l.status')} = 'ativo' AND l.data_fim BETWEEN m.mes AND m.mes + {days}),
+r AS (SELECT *, DENSE_RANK() OVER (PARTITION BY mes ORDER BY {pick}, id_contrato) AS k FROM c),
+t AS (SELECT mes, id_contrato, MAX(data_fim) AS data_fim FROM r WHERE k <= {n} GROUP BY mes, id_contrato)
+SELECT mes, id_contrato, mes + CAST(floor({day} * 8) AS INTEGER) AS data_renovacao,
+       CAST(data_fim + INTERVAL 12 MONTH AS DATE) AS nova_data_fim
+FROM t
+"""

@@ -331,3 +331,51 @@ SELECT CAST(d AS DATE) AS mes FROM (
   SELECT CAST(date_trunc('month', MIN(data_emissao)) AS DATE) AS lo, CAST(date_trunc('month', MAX(data_emissao)) AS DATE) AS hi
   FROM conta_receber) b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) t(d)
 """
+
+
+def sample_active_leases_sql(n: int = 2, seed: int = DEFAULT_SEED) -> str:
+    from rentledger.plans.sql import uniform_sql
+
+    u = uniform_sql(seed, "cancellation_batch", "id_contrato")
+    cols = ", ".join(TABLES["contrato_locacao"].fieldNames())
+    return f"""
+WITH r AS (SELECT *, DENSE_RANK() OVER (ORDER BY {u}, id_contrato) AS k FROM contrato_locacao
+           WHERE {clean('status')} = 'ativo')
+SELECT DISTINCT ON (id_contrato) {cols} FROM r WHERE k <= {n}
+"""
+
+
+def assign_random_agent_sql(seed: int = DEFAULT_SEED) -> str:
+    from rentledger.plans.sql import uniform_sql
+
+    u = uniform_sql(seed, "request_agent", "r.id_pedido")
+    return f"""
+WITH pool AS (SELECT DISTINCT id_pessoa FROM pessoa WHERE {clean('tipo')} = 'consultor'),
+num AS (SELECT id_pessoa, ROW_NUMBER() OVER (ORDER BY id_pessoa) - 1 AS slot FROM pool),
+n AS (SELECT COUNT(*) AS c FROM pool)
+SELECT r.id_pedido, num.id_pessoa AS id_consultor
+FROM pedido_locacao r CROSS JOIN n
+LEFT JOIN num ON num.slot = CASE WHEN n.c > 0 THEN CAST(floor({u} * n.c) AS BIGINT) END
+"""
+
+
+def sample_sale_quota_sql(horizon: Horizon | None = None, seed: int = DEFAULT_SEED) -> str:
+    """Two draws per (month, agent) without replacement, as ``sample_sale_quota`` makes them (n = 2)."""
+    from rentledger.plans.sql import uniform_sql
+
+    u0 = uniform_sql(seed, "sale_quota", "g.mes", "g.id_consultor", "0")
+    u1 = uniform_sql(seed, "sale_quota", "g.mes", "g.id_consultor", "1")
+    return f"""
+WITH {months_cte(horizon, 'm')},
+ag AS (SELECT DISTINCT id_pessoa AS id_consultor FROM pessoa WHERE {clean('tipo')} = 'consultor'),
+g AS (SELECT m.mes, ag.id_consultor FROM m, ag),
+cand AS (SELECT DISTINCT id_imovel FROM imovel WHERE {clean('status')} IN ('disponivel', 'alugado')),
+num AS (SELECT id_imovel, ROW_NUMBER() OVER (ORDER BY id_imovel) - 1 AS slot FROM cand),
+n AS (SELECT COUNT(*) AS c FROM cand),
+d AS (SELECT g.mes, g.id_consultor, n.c, CAST(floor({u0} * n.c) AS BIGINT) AS r0,
+             CAST(floor({u1} * (n.c - 1)) AS BIGINT) AS r1 FROM g, n),
+s AS (SELECT mes, id_consultor, r0 AS slot FROM d WHERE c >= 1
+      UNION ALL
+      SELECT mes, id_consultor, CASE WHEN r1 >= r0 THEN r1 + 1 ELSE r1 END FROM d WHERE c >= 2)
+SELECT s.mes, s.id_consultor, num.id_imovel FROM s JOIN num ON num.slot = s.slot
+"""

@@ -32,6 +32,10 @@ CASES = {
     "delete_cascade": (LB.delete_cascade, LB.delete_cascade_sql()),
     "assign_lease_ids": (LB.assign_lease_ids, LB.assign_lease_ids_sql()),
     "maintain_lease_book": (LB.maintain_lease_book, LB.maintain_lease_book_sql()),
+    "select_renewals": (LB.select_renewals, LB.select_renewals_sql()),
+    "sample_n": (RL.sample_active_leases, RL.sample_active_leases_sql()),
+    "assign_random_agent": (RL.assign_random_agent, RL.assign_random_agent_sql()),
+    "sale_quota": (RL.sample_sale_quota, RL.sample_sale_quota_sql()),
     "annual_close": (LB.annual_close, LB.annual_close_sql()),
     "not_null": (Q.check_not_null, Q.check_not_null_sql()),
     "unique": (Q.check_unique, Q.check_unique_sql()),
