@@ -157,3 +157,35 @@ SELECT r.verificacao, r.tabela, r.coluna, CAST(COALESCE(f.n, 0) AS BIGINT) AS vi
 FROM r LEFT JOIN f USING (verificacao, tabela, coluna)
 """
 
+
+
+def _bad_row_sql(table: str) -> str:
+    """A SQL condition true when any rule of the typed load reports a row of ``table``."""
+    from rentledger.plans.sql import clean
+
+    conds = [f"{c} IS NULL" for c in required_columns(table)]
+    for t, c, lo, hi, strict in RANGES:
+        if t == table:
+            ok = f"{c} {'>' if strict else '>='} {lo}" + (f" AND {c} <= {hi}" if hi is not None else "")
+            conds.append(f"({c} IS NOT NULL AND NOT ({ok}))")
+    for t, a, b, strict in DATE_ORDERS:
+        if t == table:
+            conds.append(f"COALESCE({b} {'<=' if strict else '<'} {a}, false)")
+    for (t, c), dom in DOMAINS.items():
+        if t == table:
+            vals = ", ".join(f"'{v}'" for v in dom)
+            conds.append(f"({c} IS NOT NULL AND {clean(c)} NOT IN ({vals}))")
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        if child == table:
+            conds.append(f"({col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL))")
+    for t, c in UNIQUE_KEYS:
+        if t == table:
+            conds.append(f"({c} IN (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1))")
+    return " OR ".join(conds)
+
+
+def load_erp_tables_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS tabela, COUNT(*) AS lidas, COUNT(*) FILTER (WHERE NOT bad) AS gravadas, "
+        f"COUNT(*) FILTER (WHERE bad) AS quarentena FROM (SELECT ({_bad_row_sql(t)}) AS bad FROM {t}) x"
+        for t in ERP_TABLES)

@@ -121,3 +121,26 @@ def random_functions_sql(seed: int = 42) -> str:
 SELECT id_contrato, {u} AS sorteio, 0.08 + {u} * 0.04 AS taxa_sorteada, {u} < 0.2 AS atrasado
 FROM contrato_locacao
 """
+
+
+def math_functions_sql(seed: int = 42) -> str:
+    u = uniform_sql(seed, "day", "id_contrato")
+    return f"""
+SELECT id_contrato, CAST(round(valor_aluguel * taxa_administracao, 2) AS DECIMAL(14,2)) AS taxa,
+       -valor_aluguel AS aluguel_negativo,
+       valor_aluguel + CAST(round(valor_aluguel * taxa_administracao, 2) AS DECIMAL(14,2)) AS aluguel_mais_taxa,
+       valor_aluguel - CAST(round(valor_aluguel * taxa_administracao, 2) AS DECIMAL(14,2)) AS aluguel_menos_taxa,
+       CAST(round(taxa_administracao * 1.0, 4) AS DECIMAL(6,4)) AS taxa_arredondada,
+       CAST(floor({u} * 8) AS INTEGER) AS dias
+FROM contrato_locacao
+"""
+
+
+STRING_ARRAY_CAST_SQL = """
+SELECT id_imovel, 'Imovel ' || CAST(id_imovel AS VARCHAR) AS rotulo,
+       tipo || '-' || CAST(id_imovel AS VARCHAR) AS rotulo_tipo,
+       ['apartamento', 'casa', 'comercial'][CAST(id_imovel % 3 + 1 AS INTEGER)] AS tipo_por_posicao,
+       CAST(floor(valor_aluguel) AS INTEGER) AS aluguel_inteiro, CAST(id_imovel AS VARCHAR) AS id_texto,
+       CAST(criado_em AS DATE) AS data_criacao
+FROM imovel
+"""

@@ -90,3 +90,22 @@ def stream_receivable_checks(spark: SparkSession, root: str, out: str | None = N
     except AnalysisException:
         bad = literal_rows(spark, [], schema)
     return bad.select("id_titulo", "regra")
+
+
+# The first broken rule of every receivable, in plain SQL over tables registered under their names.
+RECEIVABLE_RULES_SQL = """
+WITH j AS (
+  SELECT ar.id_titulo,
+    CASE WHEN ar.valor <= 0 THEN 'valor'
+         WHEN ar.data_vencimento < ar.data_emissao THEN 'vencimento'
+         WHEN ar.origem NOT IN ('aluguel','comissao_venda','despesa_fixa','despesa_variavel','imposto') THEN 'origem'
+         WHEN ar.status NOT IN ('aberto','pago','cancelado','vencido') THEN 'status'
+         WHEN ar.id_conta IS NOT NULL AND ar.id_conta NOT IN (SELECT id_conta FROM plano_contas) THEN 'id_conta'
+         WHEN ar.id_pessoa IS NOT NULL AND ar.id_pessoa NOT IN (SELECT id_pessoa FROM pessoa WHERE id_pessoa IS NOT NULL)
+           THEN 'id_pessoa'
+         WHEN ar.id_imovel IS NOT NULL AND ar.id_imovel NOT IN (SELECT id_imovel FROM imovel WHERE id_imovel IS NOT NULL)
+           THEN 'id_imovel'
+    END AS regra
+  FROM conta_receber ar)
+SELECT id_titulo, regra FROM j WHERE regra IS NOT NULL
+"""

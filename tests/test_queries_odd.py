@@ -44,6 +44,7 @@ CASES = {
     "date_order": (Q.check_date_order, Q.check_date_order_sql()),
     "foreign_keys": (Q.check_foreign_keys, Q.check_foreign_keys_sql()),
     "suite": (Q.data_quality_suite, Q.data_quality_suite_sql()),
+    "load": (Q.load_erp_tables, Q.load_erp_tables_sql()),
     "append": (RL.append_marketing_payables, RL.APPEND_WITH_DEFAULTS_SQL),
     "filter_equals_in": (RL.filter_equals_in, RL.FILTER_EQUALS_IN_SQL),
     "filter_date_range": (RL.filter_date_range, RL.FILTER_DATE_RANGE_SQL),

@@ -22,6 +22,12 @@ def test_date_conditional_and_random_match_sql(spark, odd):
     assert all(abs(got[k][0] - want[k][0]) < 1e-12 and got[k][1] == want[k][1] for k in got)
 
 
+def test_math_and_text_match_sql(spark, odd):
+    con = duck(odd)
+    assert_same(rows_of(S.math_functions(spark, odd)), duck_rows(con, S.math_functions_sql()))
+    assert_same(rows_of(S.string_array_cast_functions(spark, odd)), duck_rows(con, S.STRING_ARRAY_CAST_SQL))
+
+
 def test_calendar_edge_cases(spark):
     # Made-up lease dates at month ends.
     rows = [(1, dt.date(2025, 1, 31)), (2, dt.date(2024, 2, 29)), (3, dt.date(2025, 2, 28))]
