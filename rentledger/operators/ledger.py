@@ -29,15 +29,6 @@ def staging(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[table].fields])
 
 
-def with_account(titles: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Inner join of titles to their account on ``id_conta``; unknown accounts drop out.
-
-    The chart of accounts is a small dimension; it is broadcast after a size check.
-    """
-    acc = accounts.select("id_conta", "codigo", "descricao", "tipo", "categoria")
-    return titles.join(small_side(acc), "id_conta", "inner")
-
-
 def ledger(ar: DataFrame, ap: DataFrame, accounts: DataFrame) -> DataFrame:
     """``fato_financeiro``: one row per title on a known account, receivables positive, payables negated."""
     acc = small_side(accounts.select("id_conta", *ACCOUNT_COLS))

@@ -5,7 +5,6 @@ import hashlib
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rentledger.functions.dates import Horizon
 from rentledger.functions.draws import uniform
