@@ -53,6 +53,8 @@ JOBS = {
     "commission_by_agent_month": analytics.commission_by_agent_month,
     "approx_active_tenants_by_month": analytics.approx_active_tenants_by_month,
     "rent_quantiles_by_type": analytics.rent_quantiles_by_type,
+    "receivables_aging": analytics.receivables_aging,
+    "agent_performance": analytics.agent_performance,
     "month_spine": relational.issue_month_spine,
     "chart_of_accounts_check": relational.chart_of_accounts_check,
     "date_functions": scalar.date_functions,

@@ -85,3 +85,44 @@ def rent_quantiles_by_type(properties: DataFrame, accuracy: int = 10000) -> Data
     q = F.percentile_approx(F.col("valor_aluguel").cast("double"), F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return (rows.groupBy(tipo.alias("tipo")).agg(q.alias("__q"))
                 .select("tipo", F.col("__q")[0].alias("mediana"), F.col("__q")[1].alias("p90")))
+
+
+AGING_BUCKETS = [(1, 30, "1-30"), (31, 60, "31-60"), (61, 90, "61-90"), (91, None, "90+")]
+
+
+def receivables_aging(ar: DataFrame, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Overdue receivables on ``as_of`` per tenant and days-late bucket: titles and amount.
+
+    Overdue as in ``overdue_receivables``; rows without a person are grouped under NULL.
+    """
+    late = overdue_receivables(ar, as_of)
+    d = F.col("dias_atraso")
+    bucket = F.lit(None).cast("string")
+    for lo, hi, name in reversed(AGING_BUCKETS):
+        cond = (d >= lo) if hi is None else d.between(lo, hi)
+        bucket = F.when(cond, F.lit(name)).otherwise(bucket)
+    return (late.groupBy("id_pessoa", bucket.alias("faixa"))
+                .agg(F.count(F.lit(1)).alias("titulos"), total(F.col("valor")).alias("valor")))
+
+
+def agent_performance(leases: DataFrame, sales: DataFrame, ar: DataFrame, accounts: DataFrame,
+                      code: str = "3.1.02") -> DataFrame:
+    """Per agent and month: leases started, sales made and commission receivables issued.
+
+    The three sources are stacked into one relation of (agent, month, measures) and
+    reduced by a single partial-then-final aggregate, so each source is scanned once
+    and no join between them is needed.
+    """
+    zero = F.lit(0).cast("bigint")
+    none = F.lit(None).cast("decimal(14,2)")
+    started = leases.select(F.col("id_consultor"), month_start("data_inicio").alias("mes"),
+                            F.lit(1).cast("bigint").alias("contratos"), zero.alias("vendas"), none.alias("comissao"))
+    sold = sales.select(F.col("id_consultor"), month_start("data_venda").alias("mes"), zero.alias("contratos"),
+                        F.lit(1).cast("bigint").alias("vendas"), none.alias("comissao"))
+    commission = (ar.join(_accounts_where(accounts, F.col("codigo") == code), "id_conta", "left_semi")
+                    .select(F.col("id_pessoa").alias("id_consultor"), month_start("data_emissao").alias("mes"),
+                            zero.alias("contratos"), zero.alias("vendas"), F.col("valor").alias("comissao")))
+    rows = started.unionByName(sold).unionByName(commission).where(F.col("id_consultor").isNotNull())
+    return (rows.groupBy("id_consultor", "mes")
+                .agg(F.sum("contratos").alias("contratos"), F.sum("vendas").alias("vendas"),
+                     total(F.col("comissao")).alias("comissao")))

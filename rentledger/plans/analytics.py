@@ -89,3 +89,38 @@ SELECT m.mes, COUNT(c.id_contrato) AS contratos, COUNT(DISTINCT c.id_imovel) AS
 FROM m LEFT JOIN c ON c.data_inicio <= last_day(m.mes) AND c.data_fim >= m.mes
 GROUP BY m.mes ORDER BY m.mes
 """
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Overdue receivables per tenant in 1-30, 31-60, 61-90 and 90+ day buckets."""
+    return M.receivables_aging(ErpTables(spark, root).conta_receber, as_of)
+
+
+def agent_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Leases started, sales made and commission issued per agent and month."""
+    t = ErpTables(spark, root)
+    return M.agent_performance(t.contrato_locacao, t.venda_imovel, t.conta_receber, t.plano_contas)
+
+
+RECEIVABLES_AGING_SQL = f"""
+WITH o AS ({OVERDUE_RECEIVABLES_SQL})
+SELECT id_pessoa,
+       CASE WHEN dias_atraso BETWEEN 1 AND 30 THEN '1-30' WHEN dias_atraso BETWEEN 31 AND 60 THEN '31-60'
+            WHEN dias_atraso BETWEEN 61 AND 90 THEN '61-90' WHEN dias_atraso >= 91 THEN '90+' END AS faixa,
+       COUNT(*) AS titulos, CAST(SUM(valor) AS DECIMAL(24,2)) AS valor
+FROM o GROUP BY 1, 2
+"""
+
+AGENT_PERFORMANCE_SQL = """
+WITH r AS (
+  SELECT id_consultor, CAST(date_trunc('month', data_inicio) AS DATE) AS mes, 1 AS contratos, 0 AS vendas,
+         CAST(NULL AS DECIMAL(14,2)) AS comissao FROM contrato_locacao
+  UNION ALL
+  SELECT id_consultor, CAST(date_trunc('month', data_venda) AS DATE), 0, 1, NULL FROM venda_imovel
+  UNION ALL
+  SELECT id_pessoa, CAST(date_trunc('month', data_emissao) AS DATE), 0, 0, valor FROM conta_receber
+  WHERE id_conta IN (SELECT id_conta FROM plano_contas WHERE codigo = '3.1.02'))
+SELECT id_consultor, mes, SUM(contratos) AS contratos, SUM(vendas) AS vendas,
+       CAST(COALESCE(SUM(comissao), 0) AS DECIMAL(24,2)) AS comissao
+FROM r WHERE id_consultor IS NOT NULL GROUP BY 1, 2
+"""

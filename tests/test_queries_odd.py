@@ -64,6 +64,8 @@ CASES = {
     "commission_by_agent": (A.commission_by_agent_month, A.COMMISSION_BY_AGENT_MONTH_SQL),
     "active_leases": (A.active_leases_by_month, A.active_leases_by_month_sql()),
     "overdue": (A.overdue_receivables, A.OVERDUE_RECEIVABLES_SQL),
+    "aging": (A.receivables_aging, A.RECEIVABLES_AGING_SQL),
+    "agent_performance": (A.agent_performance, A.AGENT_PERFORMANCE_SQL),
 }
 
 ORDERED = {"sort_ascending", "active_leases", "annual_close"}
