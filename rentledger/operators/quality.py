@@ -117,12 +117,22 @@ def orphan_table(tables: Mapping[str, DataFrame]) -> DataFrame:
             .select("__fk", "__v"))
 
 
+def repeated_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every non-null value held by two or more rows, for all unique keys at once: ``(__uk, __v, count)``.
+
+    The keys of all tables are stacked as (key index, value as text) and counted in one
+    partial-then-final aggregate, so all of them share one shuffle and a value held by a
+    third of the rows arrives as one partial count per task.
+    """
+    stacked = _union([tables[t].where(F.col(c).isNotNull())
+                      .select(F.lit(i).alias("__uk"), F.col(c).cast("string").alias("__v"))
+                      for i, (t, c) in enumerate(UNIQUE_KEYS)])
+    return stacked.groupBy("__uk", "__v").count().where(F.col("count") > 1)
+
+
 def repeated_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated non-null values of every unique key: ``(__uk, __v)`` with ``__v`` as text."""
-    parts = [tables[t].where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("__v")).count()
-             .where(F.col("count") > 1).select(F.lit(i).alias("__uk"), "__v")
-             for i, (t, c) in enumerate(UNIQUE_KEYS)]
-    return _union(parts)
+    return repeated_counts(tables).select("__uk", "__v")
 
 
 def orphans(child: DataFrame, table: str, col: str, bad: DataFrame) -> DataFrame:
@@ -147,7 +157,11 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([unique(tables[t], t, c) for t, c in UNIQUE_KEYS])
+    """Repeated key values of all unique keys, counted in one shared aggregate."""
+    names = F.element_at(F.array(*[F.struct(F.lit(t).alias("t"), F.lit(c).alias("c")) for t, c in UNIQUE_KEYS]),
+                         F.col("__uk") + 1)
+    return repeated_counts(tables).select(names["t"].alias("tabela"), names["c"].alias("coluna"),
+                                          F.col("__v").alias("valor"), F.col("count").alias("ocorrencias"))
 
 
 def _domains_by_table() -> dict[str, dict[str, list[str]]]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +71,11 @@ def load_erp_tables(spark: SparkSession, root: str, out: str | None = None) -> D
     problems = Q.key_problems(tables)
 
     def load(t: str) -> tuple[DataFrame, DataFrame]:
-        flagged = Q.flag_bad_rows(tables, t, problems).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good = write_table(Q.cleaned(flagged.where(~F.col("__bad")), t), f"{out}/{t}")
-            bad = write_table(flagged.where(F.col("__bad")).drop("__bad"), f"{out}/quarentena/{t}")
-        finally:
-            flagged.unpersist()
+        # Each output is its own scan with the same broadcast flags: nothing of the table is
+        # cached, so the job holds no table-sized state and a lost executor just rescans.
+        flagged = Q.flag_bad_rows(tables, t, problems)
+        good = write_table(Q.cleaned(flagged.where(~F.col("__bad")), t), f"{out}/{t}")
+        bad = write_table(flagged.where(F.col("__bad")).drop("__bad"), f"{out}/quarentena/{t}")
         return good, bad
 
     counts = []
