@@ -55,6 +55,7 @@ JOBS = {
     "rent_quantiles_by_type": analytics.rent_quantiles_by_type,
     "receivables_aging": analytics.receivables_aging,
     "agent_performance": analytics.agent_performance,
+    "lease_expiry_outlook": analytics.lease_expiry_outlook,
     "month_spine": relational.issue_month_spine,
     "chart_of_accounts_check": relational.chart_of_accounts_check,
     "date_functions": scalar.date_functions,

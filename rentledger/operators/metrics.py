@@ -126,3 +126,17 @@ def agent_performance(leases: DataFrame, sales: DataFrame, ar: DataFrame, accoun
     return (rows.groupBy("id_consultor", "mes")
                 .agg(F.sum("contratos").alias("contratos"), F.sum("vendas").alias("vendas"),
                      total(F.col("comissao")).alias("comissao")))
+
+
+def lease_expiry_outlook(leases: DataFrame, properties: DataFrame, horizon: Horizon | None = None) -> DataFrame:
+    """Active leases ending in each horizon month, per agent and property type: count and monthly rent.
+
+    Property types are reduced to one cleaned value per property before the join, so
+    repeated property rows neither multiply leases nor skew the join.
+    """
+    h = Horizon.of(horizon)
+    types = properties.groupBy("id_imovel").agg(F.max(clean_enum("tipo")).alias("tipo"))
+    ending = leases.where((clean_enum("status") == "ativo") & h.contains("data_fim"))
+    return (ending.join(types, "id_imovel", "left")
+                  .groupBy(month_start("data_fim").alias("mes"), "id_consultor", "tipo")
+                  .agg(F.count(F.lit(1)).alias("contratos"), total(F.col("valor_aluguel")).alias("aluguel")))

@@ -124,3 +124,21 @@ SELECT id_consultor, mes, SUM(contratos) AS contratos, SUM(vendas) AS vendas,
        CAST(COALESCE(SUM(comissao), 0) AS DECIMAL(24,2)) AS comissao
 FROM r WHERE id_consultor IS NOT NULL GROUP BY 1, 2
 """
+
+
+def lease_expiry_outlook(spark: SparkSession, root: str, horizon: Horizon | None = None) -> DataFrame:
+    """Active leases ending per horizon month, agent and property type, for renewal planning."""
+    t = ErpTables(spark, root)
+    return M.lease_expiry_outlook(t.contrato_locacao, t.imovel, horizon)
+
+
+def lease_expiry_outlook_sql(horizon: Horizon | None = None) -> str:
+    h = Horizon.of(horizon)
+    return f"""
+WITH p AS (SELECT id_imovel, MAX({clean('tipo')}) AS tipo FROM imovel GROUP BY id_imovel)
+SELECT CAST(date_trunc('month', c.data_fim) AS DATE) AS mes, c.id_consultor, p.tipo, COUNT(*) AS contratos,
+       CAST(COALESCE(SUM(c.valor_aluguel), 0) AS DECIMAL(24,2)) AS aluguel
+FROM contrato_locacao c LEFT JOIN p ON p.id_imovel = c.id_imovel
+WHERE {clean('c.status')} = 'ativo' AND c.data_fim BETWEEN DATE '{h.start}' AND DATE '{h.end}'
+GROUP BY 1, 2, 3
+"""

@@ -66,6 +66,7 @@ CASES = {
     "overdue": (A.overdue_receivables, A.OVERDUE_RECEIVABLES_SQL),
     "aging": (A.receivables_aging, A.RECEIVABLES_AGING_SQL),
     "agent_performance": (A.agent_performance, A.AGENT_PERFORMANCE_SQL),
+    "lease_expiry": (A.lease_expiry_outlook, A.lease_expiry_outlook_sql()),
 }
 
 ORDERED = {"sort_ascending", "active_leases", "annual_close"}
