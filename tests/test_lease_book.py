@@ -1,6 +1,7 @@
 """Lease-book jobs: new ids, the yearly close and the month-by-month replay."""
 
 import datetime as dt
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,40 @@ def test_close_books_posts_each_rule_once(spark, sf001, scratch):
     spend = con.execute("SELECT COUNT(*) FROM gasto_marketing WHERE valor IS NOT NULL AND mes BETWEEN "
                         "DATE '2025-01-01' AND DATE '2025-12-31'").fetchone()[0]
     assert len(got_ap) == 72 + spend + len(tax)
+
+
+def test_monthly_replay_matches_a_brute_force_replay(spark, sf0001, scratch):
+    from decimal import ROUND_HALF_UP
+
+    import pandas as pd
+
+    def clean(s):
+        return s.strip().lower() if isinstance(s, str) else s
+
+    leases = pd.read_parquet(f"{sf0001}/contrato_locacao.parquet")
+    renewals = pd.read_parquet(f"{sf0001}/renovacao_contrato.parquet")
+    cancels = pd.read_parquet(f"{sf0001}/cancelamento_contrato.parquet")
+    book = {r.id_contrato: dict(r._asdict()) for r in leases.itertuples(index=False)}
+    want = set()
+    for month in range(1, 13):
+        m = dt.date(2025, month, 1)
+        nxt = dt.date(2025 + month // 12, month % 12 + 1, 1)
+        last = nxt - dt.timedelta(days=1)
+        ren = renewals[(renewals.data_renovacao >= m) & (renewals.data_renovacao < nxt)]
+        for k, grp in ren.groupby("id_contrato"):
+            if k in book and grp.nova_data_fim.notna().any():
+                book[k]["data_fim"] = grp.nova_data_fim.max()
+        can = cancels[(cancels.data_efetiva >= m) & (cancels.data_efetiva < nxt)]
+        for k, grp in can.groupby("id_contrato"):
+            lease = book.get(k)
+            if lease and clean(lease["status"]) == "ativo":
+                lease["status"] = "cancelado"
+                lease["data_fim"] = min(lease["data_fim"], grp.data_efetiva.min())
+        for k, lease in book.items():
+            if clean(lease["status"]) in ("ativo", "cancelado") and lease["data_inicio"] <= last \
+                    and lease["data_fim"] >= m and lease["valor_aluguel"] is not None:
+                fee = (lease["valor_aluguel"] * lease["taxa_administracao"]).quantize(D("0.01"), ROUND_HALF_UP)
+                want.add((k, m, fee))
+    got = {(r.id_referencia, r.data_emissao, r.valor)
+           for r in LB.monthly_lease_replay(spark, sf0001, out=f"{scratch}/replay").collect()}
+    assert got == want
