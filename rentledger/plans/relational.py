@@ -379,3 +379,17 @@ s AS (SELECT mes, id_consultor, r0 AS slot FROM d WHERE c >= 1
       SELECT mes, id_consultor, CASE WHEN r1 >= r0 THEN r1 + 1 ELSE r1 END FROM d WHERE c >= 2)
 SELECT s.mes, s.id_consultor, num.id_imovel FROM s JOIN num ON num.slot = s.slot
 """
+
+
+def chart_of_accounts_check_sql() -> str:
+    from rentledger.schemas import CHART_OF_ACCOUNTS
+
+    seed = ", ".join(f"('{c}', {i + 1}, '{d}', '{t}', '{k}')" for i, (c, d, t, k) in enumerate(CHART_OF_ACCOUNTS))
+    return f"""
+WITH s(codigo, id_semente, descricao_semente, tipo_semente, categoria_semente) AS (VALUES {seed})
+SELECT COALESCE(s.codigo, p.codigo) AS codigo, p.id_conta, p.descricao, p.tipo, p.categoria,
+       s.descricao_semente, s.tipo_semente, s.categoria_semente,
+       COALESCE(s.id_semente = p.id_conta AND s.tipo_semente = p.tipo AND s.categoria_semente = p.categoria, false)
+         AS confere
+FROM s FULL JOIN plano_contas p ON p.codigo = s.codigo
+"""

@@ -112,3 +112,5 @@ def test_issue_month_spine(spark, odd, odd_duck):
 def test_stored_chart_matches_the_seed(spark, odd):
     rows = RL.chart_of_accounts_check(spark, odd).collect()
     assert len(rows) == 10 and all(r.confere for r in rows)
+    assert_same(rows_of(RL.chart_of_accounts_check(spark, odd)),
+                duck_rows(duck(odd), RL.chart_of_accounts_check_sql()))
