@@ -30,10 +30,15 @@ def title_stream(spark: SparkSession, landing: str, table: str, pattern: str | N
 
 
 def start_income_statement(spark: SparkSession, landing: str, accounts_root: str, out: str,
-                           checkpoint: str, available_now: bool = True, processing_time: str = "1 minute"):
-    """Start the streaming statement; returns the ``StreamingQuery``."""
-    ar = title_stream(spark, landing, "conta_receber")
-    ap = title_stream(spark, landing, "conta_pagar")
+                           checkpoint: str, available_now: bool = True, processing_time: str = "1 minute",
+                           files_per_batch: int | None = None):
+    """Start the streaming statement; returns the ``StreamingQuery``.
+
+    ``files_per_batch`` caps the files each micro-batch takes from each stream, which
+    bounds a batch's size when a backlog of files has built up.
+    """
+    ar = title_stream(spark, landing, "conta_receber", files_per_batch=files_per_batch)
+    ap = title_stream(spark, landing, "conta_pagar", files_per_batch=files_per_batch)
     accounts = read_table(spark, accounts_root, "plano_contas")
     totals = statement_totals(ledger(ar, ap, accounts), month_start("data_lancamento"))
 

@@ -56,9 +56,12 @@ def first_broken_rule(df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame
 
 def start_receivable_checks(spark: SparkSession, landing: str, parents_root: str, clean_out: str,
                             quarantine_out: str, checkpoint: str, available_now: bool = True,
-                            processing_time: str = "1 minute"):
-    """Start the streaming check; returns the ``StreamingQuery``."""
-    ar = title_stream(spark, landing, "conta_receber")
+                            processing_time: str = "1 minute", files_per_batch: int | None = None):
+    """Start the streaming check; returns the ``StreamingQuery``.
+
+    ``files_per_batch`` caps the files each micro-batch takes, bounding batch size.
+    """
+    ar = title_stream(spark, landing, "conta_receber", files_per_batch=files_per_batch)
     parents = {col: read_table(spark, parents_root, table).select(F.col(pcol).alias(col))
                for col, table, pcol in PARENTS}
     judged = first_broken_rule(ar, parents)

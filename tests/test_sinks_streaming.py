@@ -80,7 +80,7 @@ def test_streaming_statement_survives_a_restart(spark, sf0001, scratch):
     ar[1]()
     ar[2]()
     ap[1]()
-    start_income_statement(spark, landing, scratch, out, ck).awaitTermination()
+    start_income_statement(spark, landing, scratch, out, ck, files_per_batch=1).awaitTermination()
     got = rows_of(spark.read.parquet(out).orderBy("mes"))
     assert_same(got, duck_rows(duck(sf0001), R.INCOME_STATEMENT_SQL), ordered=True)
 
