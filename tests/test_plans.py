@@ -4,6 +4,7 @@ before shuffles, and results that do not depend on the partition count."""
 
 import pytest
 
+from rentledger.operators import quality as QO
 from rentledger.plans import analytics as A
 from rentledger.plans import books as B
 from rentledger.plans import lease_book as LB
@@ -20,6 +21,8 @@ JOBS = {
     "tax": B.accrue_revenue_tax, "active": A.active_leases_by_month, "renewals": LB.select_renewals,
     "top_n": RL.join_lateral_top_n, "overlap": RL.join_interval_overlap, "fk": Q.check_foreign_keys,
     "not_null": Q.check_not_null, "quota": RL.sample_sale_quota, "agent": RL.assign_random_agent,
+    "aging": A.receivables_aging, "performance": A.agent_performance, "expiry": A.lease_expiry_outlook,
+    "load_flags": lambda spark, root: QO.flag_bad_rows(Q.erp_tables(spark, root), "conta_receber"),
 }
 
 
