@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.llm import words as W
-from rentledger.llm.near_sets import families, link_families
+from rentledger.llm.near_sets import TEAMS, comparison_teams, families, link_teams
 from rentledger.llm.storage import read, stage
 
 BANDS, ROWS = 24, 5
@@ -76,9 +76,8 @@ def _shingle_sets(width: int):
                 h, text = W.distinct(*W.shingles(w.hash, w.text, width))
                 ends = np.searchsorted(text, np.arange(len(raw) + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(h.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("family"), part.column("n"), sets, part.column("sketch")],
-                    names=["id", "family", "n", "shingles", "sketch"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("teams"), sets, part.column("sketch")],
+                                                 names=["id", "teams", "shingles", "sketch"])
     return run
 
 
@@ -108,11 +107,12 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, least: int = 80) ->
     signed = stage(text.mapInArrow(_signatures(width), _SIGNATURE), "signatures")
     classes = stage(signed.where("n > 0").groupBy("s1", "s2").agg(F.min("id").alias("first")), "equal-sets")
     alone = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    family = families(alone.select("id", F.explode("keys").alias("key")))
-    members = stage(alone.select("id", "n", "sketch").join(family, "id"), "families")
-    sets = text.join(members, "id").select("id", "text", "family", "n", "sketch").mapInArrow(
-        _shingle_sets(width), "id long, family long, n long, shingles array<long>, sketch binary")
-    linked = link_families(sets, least, _close(least))
+    keys = alone.select("id", F.explode("keys").alias("key"))
+    members = alone.select("id", "n").join(families(keys), "id")
+    teams = stage(comparison_teams(members, keys, BANDS).join(alone.select("id", "sketch"), "id"), "teams")
+    sets = text.join(teams, "id").select("id", "text", "teams", "sketch").mapInArrow(
+        _shingle_sets(width), f"id long, teams {TEAMS}, shingles array<long>, sketch binary")
+    linked = link_teams(sets, least, _close(least))
     reached = (classes.join(linked.withColumnRenamed("id", "first"), "first", "left")
                .select("s1", "s2", F.coalesce("component", "first").alias("reached")))
     component = F.coalesce("reached", "id")

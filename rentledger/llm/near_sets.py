@@ -1,9 +1,10 @@
 """Groups of near-equal shingle sets: banded MinHash families, then exact comparison inside each.
 
-Ids whose MinHash bands agree anywhere form a family. A family is compared whole,
-on full sets, by one task, or by one task for every pair of its blocks once it
-exceeds ``BLOCK_IDS`` members or ``BLOCK_SHINGLES`` shingles. A task returns one link
-per member, not the pairs it compared.
+Ids whose MinHash bands agree anywhere form a family, which one task compares whole and
+on full sets; small families share a task. A family beyond ``BLOCK_IDS`` members or
+``BLOCK_SHINGLES`` shingles is cut into blocks and compared block by block, and once that
+would copy its members more often than they have bands, bucket by bucket instead. A task
+returns one link per member, not the pairs it compared.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from rentledger.llm.storage import stage
 
 BLOCK_IDS = 2_000
 BLOCK_SHINGLES = 1_000_000
+SMALL_FAMILY = 100
+SHARED_TASK = 1_000
+#: Comparison groups of one id: kind of group, its number, and the pair of blocks.
+TEAMS = "array<struct<kind:int,team:bigint,i:int,j:int>>"
 
 
 def families(keys: DataFrame) -> DataFrame:
@@ -55,22 +60,41 @@ def link_sets(sets: list[np.ndarray], least: int, alike=None) -> np.ndarray:
     return component
 
 
-def link_families(members: DataFrame, least: int, alike=None) -> DataFrame:
-    """(id, component) of linked ids from ``members`` (id, family, n, shingles, sketch).
+def _blocks(held: DataFrame) -> DataFrame:
+    """(id, kind, team, i, j): each member of a team once for every other block of its team."""
+    sizes = (held.groupBy("kind", "team").agg(F.count("*").alias("ids"), F.sum("n").alias("total"))
+             .select("kind", "team", F.when(F.col("kind") == 0, 1).otherwise(
+                 F.ceil(F.greatest(F.col("ids") / BLOCK_IDS, F.col("total") / BLOCK_SHINGLES))).cast("int").alias("blocks")))
+    return (held.join(sizes, ["kind", "team"])
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.when(F.col("blocks") < 2, F.array(F.lit(0))).otherwise(
+                F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own")))))
+            .select("id", "kind", "team", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
-    ``alike(sketches)`` returns the function that ``link_sets`` takes; null sketches
-    and no ``alike`` compare every pair of a block.
+
+def comparison_teams(members: DataFrame, keys: DataFrame, bands: int) -> DataFrame:
+    """(id, teams): the groups in which each of ``members`` (id, family, n) is compared.
+
+    ``keys`` are the bucket keys that ``families`` had; ``n`` is the size of the id's set.
     """
-    sizes = (members.groupBy("family").agg(F.count("*").alias("ids"), F.sum("n").alias("total"))
-             .select("family", F.ceil(F.greatest(F.col("ids") / BLOCK_IDS, F.col("total") / BLOCK_SHINGLES))
-                     .cast("int").alias("blocks")))
-    blocked = (members.join(sizes, "family")
-               .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.when(F.col("blocks") < 2, F.array(F.lit(0))).otherwise(
-                   F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own")))))
-               .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                       "id", "shingles", "sketch"))
+    sizes = members.groupBy("family").agg(F.count("*").alias("ids"), F.sum("n").alias("total"))
+    held = stage(members.join(sizes, "family"), "families")
+    small = (F.col("ids") <= SMALL_FAMILY) & (F.col("total") <= BLOCK_SHINGLES // 10)
+    wide = F.greatest(F.col("ids") / BLOCK_IDS, F.col("total") / BLOCK_SHINGLES) > bands
+    shared = max(1, held.where(small).count() // SHARED_TASK)
+    teams = _blocks(held.where(~wide).select(
+        "id", "n", F.when(small, 0).otherwise(1).alias("kind"),
+        F.when(small, F.pmod(F.xxhash64("family"), F.lit(shared))).otherwise(F.col("family")).alias("team")
+    ).unionByName(held.where(wide).join(keys, "id").select("id", "n", F.lit(2).alias("kind"), F.col("key").alias("team"))))
+    return teams.groupBy("id").agg(F.collect_list(F.struct("kind", "team", "i", "j")).alias("teams"))
+
 
+def link_teams(sets: DataFrame, least: int, alike=None) -> DataFrame:
+    """(id, component) of linked ids from ``sets`` (id, teams, shingles, sketch).
+
+    ``alike(sketches)`` returns the function that ``link_sets`` takes; without it every
+    pair of a team is compared.
+    """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
         ids = rows["id"].to_numpy()
@@ -79,5 +103,6 @@ def link_families(members: DataFrame, least: int, alike=None) -> DataFrame:
         moved = found != np.arange(len(ids))
         return pd.DataFrame({"a": ids[moved], "b": ids[found[moved]]})
 
-    links = blocked.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
+    links = (sets.select("id", "shingles", "sketch", F.explode("teams").alias("t")).select("id", "shingles", "sketch", "t.*")
+             .groupBy("kind", "team", "i", "j").applyInPandas(compare, "a long, b long"))
     return connected_components(stage(links, "near-links"))

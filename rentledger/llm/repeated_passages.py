@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentledger.llm import words as W
-from rentledger.llm.near_sets import families, link_families
+from rentledger.llm.near_sets import TEAMS, comparison_teams, families, link_teams
 from rentledger.llm.storage import read, stage
 
 WIDTH = 5
@@ -22,7 +22,7 @@ REACH = 7
 BANDS = 2
 LEAST_WORDS = 20
 _PIECES = "doc_id long, start int, end int, words int, piece long, keys array<long>"
-_SETS = "id long, family long, n long, shingles array<long>, sketch binary"
+_SETS = f"id long, teams {TEAMS}, shingles array<long>, sketch binary"
 
 
 def paragraph_starts(w: W.Words) -> np.ndarray:
@@ -73,15 +73,22 @@ def _pieces(batches):
 def _sets_of_pieces(batches):
     """Shingle sets of the listed byte ranges of each text."""
     for batch in batches:
-        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+        wanted = batch.column("wanted")
+        listed, count = wanted.flatten(), wanted.value_lengths().to_pylist()
+        start, end = (listed.field(k).to_pylist() for k in ("start", "end"))
+        at, parts = 0, []
+        for text, n in zip(batch.column("text").to_pylist(), count):
             raw = text.encode()
-            w = W.split_words([raw[p["start"]:p["end"]] for p in wanted])
+            parts += [raw[a:b] for a, b in zip(start[at:at + n], end[at:at + n])]
+            at += n
+        for first, raw in W.chunks(parts):
+            w = W.split_words(raw)
             h, of = W.distinct(*W.shingles(w.hash, w.text, WIDTH))
-            cut = np.searchsorted(of, np.arange(len(wanted) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([p["piece"] for p in wanted], pa.int64()), pa.array([p["family"] for p in wanted], pa.int64()),
-                pa.array(np.diff(cut).astype(np.int64)), pa.ListArray.from_arrays(cut, h.view(np.int64)),
-                pa.nulls(len(wanted), pa.binary())], names=["id", "family", "n", "shingles", "sketch"])
+            cut = np.searchsorted(of, np.arange(len(raw) + 1)).astype(np.int32)
+            own = listed.slice(first, len(raw))
+            yield pa.RecordBatch.from_arrays(
+                [own.field("piece"), own.field("teams"), pa.ListArray.from_arrays(cut, h.view(np.int64)),
+                 pa.nulls(len(raw), pa.binary())], names=["id", "teams", "shingles", "sketch"])
 
 
 def repeated_passages(docs: DataFrame, least: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -100,11 +107,13 @@ def repeated_passages(docs: DataFrame, least: int = 80, least_words: int = LEAST
     place = F.struct("doc_id", "start", "end")
     found = stage(pieces.groupBy("piece").agg(F.count("*").alias("copies"), F.min(place).alias("at"),
                                               F.any_value("keys").alias("keys")), "distinct-paragraphs")
-    family = families(found.select(F.col("piece").alias("id"), F.explode("keys").alias("key")))
-    wanted = (found.select("piece", "at").join(family.withColumnRenamed("id", "piece"), "piece")
-              .groupBy("at.doc_id").agg(F.collect_list(F.struct("piece", "family", "at.start", "at.end")).alias("wanted")))
+    keys = found.select(F.col("piece").alias("id"), F.explode("keys").alias("key"))
+    members = families(keys).withColumn("n", F.lit(2 * REACH))
+    teams = comparison_teams(members, keys, BANDS).withColumnRenamed("id", "piece")
+    wanted = (found.select("piece", "at").join(teams, "piece")
+              .groupBy("at.doc_id").agg(F.collect_list(F.struct("piece", "teams", "at.start", "at.end")).alias("wanted")))
     sets = text.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_sets_of_pieces, _SETS)
-    linked = link_families(sets, least).withColumnRenamed("id", "piece")
+    linked = link_teams(sets, least).withColumnRenamed("id", "piece")
     repeated = (found.select("piece", "copies", "at").join(linked, "piece", "left")
                 .where("copies > 1 or component is not null")
                 .select("piece", "at", F.coalesce("component", "piece").alias("component")))
