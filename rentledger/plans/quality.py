@@ -63,8 +63,8 @@ def load_erp_tables(spark: SparkSession, root: str, out: str | None = None) -> D
     """Validate every row of the eight ERP tables; write good rows (enum text cleaned) and a quarantine.
 
     Writes ``<out>/<table>`` with the declared types and ``<out>/quarentena/<table>``
-    with bad rows unchanged; a rerun replaces both. Returns rows read, written and
-    quarantined per table, counted from the written files.
+    with bad rows unchanged; a rerun replaces both. Returns one row per table, empty ones
+    too: rows read, counted from the input, and written and quarantined, counted from the files.
     """
     out = out or work_path(spark, "erp")
     tables = erp_tables(spark, root)
@@ -78,15 +78,18 @@ def load_erp_tables(spark: SparkSession, root: str, out: str | None = None) -> D
         bad = write_table(flagged.where(F.col("__bad")).drop("__bad"), f"{out}/quarentena/{t}")
         return good, bad
 
+    def marks(rows: DataFrame, t: str, read: int, written: int, held: int) -> DataFrame:
+        return rows.select(F.lit(t).alias("tabela"), F.lit(read).alias("l"), F.lit(written).alias("g"), F.lit(held).alias("q"))
+
     counts = []
     for t, (good, bad) in zip(ERP_TABLES, run_concurrently(*[(lambda t=t: load(t)) for t in ERP_TABLES])):
-        counts.append(good.select(F.lit(t).alias("tabela"), F.lit(1).alias("g"), F.lit(0).alias("q")))
-        counts.append(bad.select(F.lit(t).alias("tabela"), F.lit(0).alias("g"), F.lit(1).alias("q")))
+        counts += [marks(spark.range(1), t, 0, 0, 0), marks(tables[t], t, 1, 0, 0), marks(good, t, 0, 1, 0),
+                   marks(bad, t, 0, 0, 1)]
     stacked = counts[0]
     for c in counts[1:]:
         stacked = stacked.unionByName(c)
     return (stacked.groupBy("tabela")
-            .agg((F.sum("g") + F.sum("q")).cast("bigint").alias("lidas"),
+            .agg(F.sum("l").cast("bigint").alias("lidas"),
                  F.sum("g").cast("bigint").alias("gravadas"), F.sum("q").cast("bigint").alias("quarentena")))
 
 

@@ -309,20 +309,20 @@ def issue_month_spine(spark: SparkSession, root: str) -> DataFrame:
 def chart_of_accounts_check(spark: SparkSession, root: str) -> DataFrame:
     """The seed chart of accounts against the stored one, per code.
 
-    One row per code in either chart: the seed's and the stored description, type
-    and category, the stored id, and ``confere`` when the stored row agrees with the
+    One row per code in either chart: the stored id and description, the seed's and
+    the stored type and category, and ``confere`` when the stored row agrees with the
     seed (id, type and category).
     """
     from rentledger.sources.tables import chart_of_accounts
 
     seed = chart_of_accounts(spark).select(
-        "codigo", F.col("id_conta").alias("id_semente"), F.col("descricao").alias("descricao_semente"),
+        "codigo", F.col("id_conta").alias("id_semente"),
         F.col("tipo").alias("tipo_semente"), F.col("categoria").alias("categoria_semente"))
     stored = ErpTables(spark, root).plano_contas
     joined = seed.join(stored, "codigo", "full")
     agree = (F.col("id_semente") == F.col("id_conta")) & (F.col("tipo_semente") == F.col("tipo")) \
         & (F.col("categoria_semente") == F.col("categoria"))
-    return joined.select("codigo", "id_conta", "descricao", "tipo", "categoria", "descricao_semente",
+    return joined.select("codigo", "id_conta", "descricao", "tipo", "categoria",
                          "tipo_semente", "categoria_semente", F.coalesce(agree, F.lit(False)).alias("confere"))
 
 
@@ -384,11 +384,11 @@ SELECT s.mes, s.id_consultor, num.id_imovel FROM s JOIN num ON num.slot = s.slot
 def chart_of_accounts_check_sql() -> str:
     from rentledger.schemas import CHART_OF_ACCOUNTS
 
-    seed = ", ".join(f"('{c}', {i + 1}, '{d}', '{t}', '{k}')" for i, (c, d, t, k) in enumerate(CHART_OF_ACCOUNTS))
+    seed = ", ".join(f"('{c}', {i + 1}, '{t}', '{k}')" for i, (c, t, k) in enumerate(CHART_OF_ACCOUNTS))
     return f"""
-WITH s(codigo, id_semente, descricao_semente, tipo_semente, categoria_semente) AS (VALUES {seed})
+WITH s(codigo, id_semente, tipo_semente, categoria_semente) AS (VALUES {seed})
 SELECT COALESCE(s.codigo, p.codigo) AS codigo, p.id_conta, p.descricao, p.tipo, p.categoria,
-       s.descricao_semente, s.tipo_semente, s.categoria_semente,
+       s.tipo_semente, s.categoria_semente,
        COALESCE(s.id_semente = p.id_conta AND s.tipo_semente = p.tipo AND s.categoria_semente = p.categoria, false)
          AS confere
 FROM s FULL JOIN plano_contas p ON p.codigo = s.codigo

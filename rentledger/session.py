@@ -23,19 +23,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "rentledger",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None, app: str = "rentledger",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    On a cluster, size ``shuffle_partitions`` so that one partition of the largest
-    shuffle (receivables by month or key) stays within an executor's memory; AQE
-    coalesces small partitions and splits skewed ones at run time.
+    ``shuffle_partitions`` is left as submitted unless given. On a cluster, size it so that
+    one partition of the largest shuffle (receivables by month or key) stays within an
+    executor's memory; AQE coalesces small partitions and splits skewed ones at run time.
     """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,12 +17,24 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def refuse_own_source(df: DataFrame, path: str) -> None:
+    """Raise ``ValueError`` when writing ``df`` to ``path`` would replace files that ``df`` reads."""
+    def plain(p: str) -> str:
+        return re.sub(r"^[a-z0-9+.-]+:/*", "/", p).rstrip("/")
+
+    target = plain(path)
+    if any((plain(f) + "/").startswith(target + "/") for f in df.inputFiles()):
+        raise ValueError(f"{path} is being read by the rows to be written there; choose another target")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` at ``path`` as Parquet, replacing whatever the target held.
 
     Overwrite makes a rerun idempotent: a run stopped midway and started again
-    leaves the rows of one clean run, never two copies. Returns the stored rows.
+    leaves the rows of one clean run, never two copies. Refuses a target that ``df``
+    reads from, before anything is replaced. Returns the stored rows.
     """
+    refuse_own_source(df, path)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -29,36 +43,37 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 DUE_MONTH = "mes_vencimento"
+STATUS_FOLDER = "grupo_status"
 
 
 def write_partitioned(df: DataFrame, path: str, date_col: str = "data_vencimento",
-                      status_col: str = "status", partitions: int | None = None) -> None:
+                      status_col: str = "status") -> None:
     """Lay out titles by due month and status, sorted by due date inside each file.
 
-    Rows are range-partitioned on (month, status, due date, key) rather than hashed
-    on the two partition columns, so one crowded month and status spreads over many
-    tasks instead of one, while each task still writes to few folders.
+    Folders are named by a copy of the status, so the files keep its text as it is,
+    empty text included. ``rebalance`` lets Spark split a crowded month and status over
+    several tasks and join small ones, whatever the number of shuffle partitions.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    first_col = df.columns[0]
-    (df.withColumn(DUE_MONTH, month_start(date_col))
-       .repartitionByRange(int(n), DUE_MONTH, status_col, date_col, first_col)
-       .sortWithinPartitions(DUE_MONTH, status_col, date_col)
+    refuse_own_source(df, path)
+    (df.withColumn(DUE_MONTH, month_start(date_col)).withColumn(STATUS_FOLDER, F.col(status_col))
+       .hint("rebalance", DUE_MONTH, STATUS_FOLDER)
+       .sortWithinPartitions(DUE_MONTH, STATUS_FOLDER, date_col)
        .write.mode("overwrite")
-       .partitionBy(DUE_MONTH, status_col)
+       .partitionBy(DUE_MONTH, STATUS_FOLDER)
        .parquet(path))
 
 
-def read_partitioned(spark, path: str, schema: T.StructType, due_month=None,
-                     status_col: str = "status") -> DataFrame:
+def read_partitioned(spark, path: str, schema: T.StructType, due_month=None, status: str | None = None) -> DataFrame:
     """Read a layout written by ``write_partitioned`` with the declared columns.
 
-    A ``due_month`` (first day of a month) becomes a partition filter, so only that
-    month's folders are listed and read.
+    A ``due_month`` (first day of a month) and a ``status`` become partition filters, so
+    only their folders are listed and read.
     """
-    full = T.StructType([f for f in schema.fields if f.name != status_col]
-                        + [T.StructField(DUE_MONTH, T.DateType(), True), schema[status_col]])
+    full = T.StructType([*schema.fields, T.StructField(DUE_MONTH, T.DateType(), True),
+                         T.StructField(STATUS_FOLDER, T.StringType(), True)])
     df = spark.read.schema(full).parquet(path)
+    if status:
+        df = df.where(F.col(STATUS_FOLDER) == status)
     if due_month is not None:
         df = df.where(F.col(DUE_MONTH) == F.lit(due_month))
     return df.select(*schema.fieldNames())

@@ -61,5 +61,5 @@ def chart_of_accounts(spark: SparkSession) -> DataFrame:
     """The chart of accounts the ERP is seeded with: two revenue and eight expense accounts, ids 1-10."""
     from rentledger.functions.literals import literal_rows
 
-    rows = [(i + 1, *r) for i, r in enumerate(CHART_OF_ACCOUNTS)]
+    rows = [(i + 1, code, f"Conta {code}", *rest) for i, (code, *rest) in enumerate(CHART_OF_ACCOUNTS)]
     return literal_rows(spark, rows, TABLES["plano_contas"])

@@ -20,13 +20,15 @@ from rentledger.session import work_path
 from rentledger.sources.tables import read_table
 
 
-def title_stream(spark: SparkSession, landing: str, table: str, pattern: str | None = None,
-                 files_per_batch: int | None = None) -> DataFrame:
-    """Files of ``table`` arriving in ``landing`` (default pattern ``<table>*.parquet``), with the declared schema."""
-    r = spark.readStream.schema(TABLES[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
+def title_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of ``table`` arriving in ``landing``, with the declared schema.
+
+    Takes ``<table>.parquet`` and ``<table>-<anything>.parquet``, each a file or a folder of part files.
+    """
+    r = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(landing)
+    return r.parquet(f"{landing}/{table}{{,-*}}.parquet")
 
 
 def start_income_statement(spark: SparkSession, landing: str, accounts_root: str, out: str,

@@ -90,7 +90,9 @@ def stream_receivable_checks(spark: SparkSession, root: str, out: str | None = N
                                                             T.StructField("lote", T.LongType())])
     try:
         bad = spark.read.schema(schema).parquet(f"{base}/quarentena")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or q.lastProgress is not None:
+            raise
         bad = literal_rows(spark, [], schema)
     return bad.select("id_titulo", "regra")
 

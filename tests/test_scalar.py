@@ -1,4 +1,4 @@
-"""Scalar-function jobs against SQL and hand-checked values; the starter models."""
+"""Scalar-function jobs against SQL and hand-checked values."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -6,7 +6,6 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from rentledger.operators.quality import not_null
-from rentledger.plans import examples as X
 from rentledger.plans import scalar as S
 from rentledger.schemas import TABLES
 from support import assert_same, duck, duck_rows, rows_of
@@ -51,13 +50,3 @@ def test_labels_and_positions(spark, odd):
     rows = S.string_array_cast_functions(spark, odd).collect()
     assert all(r.rotulo == f"Imovel {r.id_imovel}" for r in rows)
     assert all(r.tipo_por_posicao == S.PROPERTY_TYPES[r.id_imovel % 3] for r in rows)
-
-
-def test_starter_models(spark):
-    first = X.first_model(spark)
-    assert sorted(rows_of(first)) == sorted([((2, "1.000000"),), ((0, ""),)])
-    assert [r.id for r in X.second_model(spark).collect()] == [1]
-    nulls = first.where(F.col("id").isNull()).count()
-    assert nulls == 1
-    assert X.integer_series(spark, 5).count() == 5
-    assert not_null(spark.createDataFrame([(1, None, "x", None)], TABLES["pessoa"]), "pessoa").count() == 2

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentledger.plans import relational as RL
 from rentledger.plans import reports as R
 from rentledger.schemas import TABLES
-from rentledger.sources.sinks import DUE_MONTH, read_partitioned
+from rentledger.session import build_session
+from rentledger.sources.sinks import DUE_MONTH, read_partitioned, write_partitioned, write_table
 from rentledger.streaming.income_statement import start_income_statement
 from rentledger.streaming.receivable_checks import RECEIVABLE_RULES_SQL, RULES, stream_receivable_checks
 from support import assert_same, duck, duck_rows, plan_text, rows_of
@@ -102,3 +104,39 @@ def test_streaming_checks_do_not_repeat_rows_on_rerun(spark, sf0001, scratch):
     second = stream_receivable_checks(spark, sf0001, f"{scratch}/c").count()
     assert first == second
     assert spark.read.parquet(f"{scratch}/c/conta_receber").where(F.col("valor") <= 0).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    landing = f"{scratch}/folders"
+    for name in ("conta_receber", "conta_pagar", "plano_contas", "pessoa", "imovel"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    spark.read.parquet(f"{sf0001}/conta_receber.parquet").write.parquet(f"{landing}/conta_receber_old.parquet")
+    con = duck(sf0001)
+    assert_same(rows_of(stream_receivable_checks(spark, landing, f"{scratch}/c")), duck_rows(con, RECEIVABLE_RULES_SQL))
+    start_income_statement(spark, landing, landing, f"{scratch}/dre", f"{scratch}/ck").awaitTermination()
+    assert_same(rows_of(spark.read.parquet(f"{scratch}/dre").orderBy("mes")), duck_rows(con, R.INCOME_STATEMENT_SQL), ordered=True)
+
+
+def test_a_table_is_never_written_over_itself(spark, scratch):
+    path = f"{scratch}/own"
+    spark.range(5).write.parquet(path)
+    for target in (path, f"file://{path}/", scratch):
+        with pytest.raises(ValueError):
+            write_table(spark.read.parquet(path).where("id > 1"), target)
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_partitioned_layout_keeps_empty_status(spark, scratch):
+    rows = [(1, dt.date(2025, 1, 5), ""), (2, dt.date(2025, 1, 6), None), (3, None, "pago ")]
+    df = spark.createDataFrame(rows, "id long, data_vencimento date, status string")
+    write_partitioned(df, f"{scratch}/layout")
+    assert sorted(map(tuple, read_partitioned(spark, f"{scratch}/layout", df.schema).collect())) == rows
+
+
+def test_submitted_shuffle_partitions_survive(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        assert build_session(None).conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
