@@ -107,9 +107,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, least: int = 80) ->
     signed = stage(text.mapInArrow(_signatures(width), _SIGNATURE), "signatures")
     classes = stage(signed.where("n > 0").groupBy("s1", "s2").agg(F.min("id").alias("first")), "equal-sets")
     alone = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    keys = alone.select("id", F.explode("keys").alias("key"))
-    members = alone.select("id", "n").join(families(keys), "id")
-    teams = stage(comparison_teams(members, keys, BANDS).join(alone.select("id", "sketch"), "id"), "teams")
+    family, shared = families(alone.select("id", F.explode("keys").alias("key")))
+    members = alone.select("id", "n").join(family, "id")
+    teams = stage(comparison_teams(members, shared, BANDS).join(alone.select("id", "sketch"), "id"), "teams")
     sets = text.join(teams, "id").select("id", "text", "teams", "sketch").mapInArrow(
         _shingle_sets(width), f"id long, teams {TEAMS}, shingles array<long>, sketch binary")
     linked = link_teams(sets, least, _close(least))

@@ -25,12 +25,15 @@ SHARED_TASK = 1_000
 TEAMS = "array<struct<kind:int,team:bigint,i:int,j:int>>"
 
 
-def families(keys: DataFrame) -> DataFrame:
-    """(id, family) of ids that share a bucket, from ``keys`` (id, key) with one row per id and band."""
-    shared = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(
-        keys.join(shared, "key").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    ).withColumnRenamed("component", "family")
+def families(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Families (id, family) of ids that share a bucket, and the shared buckets' (id, key, hub).
+
+    ``keys`` (id, key) has one row per id and band.
+    """
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = stage(keys.join(hubs.drop("n"), "key").select("id", "key", "hub"), "shared-buckets")
+    linked = connected_components(shared.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    return linked.withColumnRenamed("component", "family"), shared
 
 
 def link_sets(sets: list[np.ndarray], least: int, alike=None) -> np.ndarray:
@@ -75,7 +78,7 @@ def _blocks(held: DataFrame) -> DataFrame:
 def comparison_teams(members: DataFrame, keys: DataFrame, bands: int) -> DataFrame:
     """(id, teams): the groups in which each of ``members`` (id, family, n) is compared.
 
-    ``keys`` are the bucket keys that ``families`` had; ``n`` is the size of the id's set.
+    ``keys`` are the shared buckets that ``families`` gave; ``n`` is the size of the id's set.
     """
     sizes = members.groupBy("family").agg(F.count("*").alias("ids"), F.sum("n").alias("total"))
     held = stage(members.join(sizes, "family"), "families")

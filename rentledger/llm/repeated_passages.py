@@ -107,9 +107,8 @@ def repeated_passages(docs: DataFrame, least: int = 80, least_words: int = LEAST
     place = F.struct("doc_id", "start", "end")
     found = stage(pieces.groupBy("piece").agg(F.count("*").alias("copies"), F.min(place).alias("at"),
                                               F.any_value("keys").alias("keys")), "distinct-paragraphs")
-    keys = found.select(F.col("piece").alias("id"), F.explode("keys").alias("key"))
-    members = families(keys).withColumn("n", F.lit(2 * REACH))
-    teams = comparison_teams(members, keys, BANDS).withColumnRenamed("id", "piece")
+    family, shared = families(found.select(F.col("piece").alias("id"), F.explode("keys").alias("key")))
+    teams = comparison_teams(family.withColumn("n", F.lit(2 * REACH)), shared, BANDS).withColumnRenamed("id", "piece")
     wanted = (found.select("piece", "at").join(teams, "piece")
               .groupBy("at.doc_id").agg(F.collect_list(F.struct("piece", "teams", "at.start", "at.end")).alias("wanted")))
     sets = text.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_sets_of_pieces, _SETS)
