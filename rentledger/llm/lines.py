@@ -15,9 +15,11 @@ from rentledger.llm.components import connected_components
 from rentledger.llm.storage import read, stage
 
 WINDOW = 12
-BANDS, ROWS = 5, 2
+BANDS = 5
 LEAST = 0.8
-_STARTS = rf"(?s)(?<![^\s぀-鿿가-힯])(?=(\S.{{0,{WINDOW - 1}}}))"
+_UNSPACED = "぀-鿿가-힯"
+# Takes the window at a word's start, then steps over the whole word.
+_STARTS = rf"(?s)(?=(\S.{{0,{WINDOW - 1}}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)"
 
 
 def line_shingles(line: str = "line") -> Column:
@@ -32,10 +34,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """(id, component) of the lines that have a near-equal one, from ``lines`` (id, line)."""
-    values = [F.min(F.xxhash64("h", F.lit(k))).alias(f"m{k}") for k in range(BANDS * ROWS)]
+    # A band's two MinHash values order the shingles by either half of one hash.
+    hashes = [F.xxhash64("h", F.lit(b)) for b in range(BANDS)]
+    values = [F.min(v).alias(f"{half}{b}") for b, h in enumerate(hashes)
+              for half, v in (("high", h), ("low", F.shiftleft(h, 32)))]
     signed = (lines.select("id", F.explode(line_shingles()).alias("shingle"))
               .select("id", F.xxhash64("shingle").alias("h")).groupBy("id").agg(*values))
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
+    bands = [F.xxhash64(F.lit(b), f"high{b}", f"low{b}") for b in range(BANDS)]
     keys = stage(signed.select("id", F.explode(F.array(*bands)).alias("key")), "line-keys")
     ends = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
     pairs = stage(keys.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("hub"))
@@ -73,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                if "n_chars" in docs.columns else None}
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*docs.columns).alias("doc"))
             .join(gone, "doc_id", "left").withColumn("new", text)
-            .where(F.col("gone").isNull() | (F.trim(F.regexp_replace("new", r"\s+", " ")) != ""))
+            .where(F.col("gone").isNull() | F.col("new").rlike(r"\S"))
             .select(*[columns[c].cast(docs.schema[c].dataType).alias(c) if c in columns else F.col(f"doc.`{c}`")
                       for c in docs.columns]))
 
