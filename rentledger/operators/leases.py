@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentledger.functions.dates import Horizon, month_start
@@ -159,3 +159,47 @@ def property_status(properties: DataFrame, leases: DataFrame, sales: DataFrame,
 def ended_leases(leases: DataFrame) -> DataFrame:
     """Leases whose cleaned status is ``encerrado``: the default set to delete."""
     return leases.where(clean_enum("status") == "encerrado")
+
+
+def agent_renewals(renewals: DataFrame, closings: DataFrame, leases: DataFrame) -> DataFrame:
+    """Renewals closed per agent and month, and the calendar months of term they added.
+
+    A renewal extends the latest end in force before it: the lease's own or that of any
+    earlier renewal, whoever closed it. One that ends no later adds nothing.
+    """
+    earlier = (Window.partitionBy("id_contrato").orderBy("data_renovacao", "id_renovacao")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    end = F.greatest("data_fim", "before")
+    new = F.col("nova_data_fim")
+    months = (F.year(new) - F.year(end)) * 12 + F.month(new) - F.month(end)
+    return (renewals.where(F.col("id_contrato").isNotNull())
+            .withColumn("before", F.max("nova_data_fim").over(earlier))
+            .join(leases.select("id_contrato", "data_fim"), "id_contrato")
+            .join(closings.where(F.col("id_consultor").isNotNull()), "id_renovacao")
+            .groupBy("id_consultor", month_start("data_renovacao").alias("mes"))
+            .agg(F.count("*").alias("renovacoes"),
+                 F.sum(F.when(new > end, months).otherwise(0)).cast("bigint").alias("meses")))
+
+
+def vacancy_periods(properties: DataFrame, leases: DataFrame, horizon: Horizon | None = None) -> DataFrame:
+    """Each unbroken run of horizon days on which a property that is not sold has no lease.
+
+    Leases are cut to the horizon and reduced to the longest per start day first, so a
+    property holds at most one row per day however many leases it has. A row after the
+    horizon's end stands for the property itself and closes its last run.
+    """
+    h = Horizon.of(horizon)
+    start, end = F.lit(h.start), F.lit(h.end)
+    after = F.date_add(end, 1)
+    let = (leases.where((F.col("data_inicio") <= F.col("data_fim")) & (F.col("data_inicio") <= end)
+                        & (F.col("data_fim") >= start) & F.col("id_imovel").isNotNull())
+           .groupBy("id_imovel", F.greatest("data_inicio", start).alias("first")).agg(F.max("data_fim").alias("last"))
+           .withColumn("asking", F.lit(None).cast("struct<valor_aluguel:decimal(14,2)>")))
+    own = (properties.where(F.coalesce(clean_enum("status") != "vendido", F.lit(True)))
+           .select("id_imovel", after.alias("first"), after.alias("last"), F.struct("valor_aluguel").alias("asking")))
+    days = Window.partitionBy("id_imovel").orderBy("first")
+    free = F.coalesce(F.date_add(F.max("last").over(days.rowsBetween(Window.unboundedPreceding, -1)), 1), start)
+    rent = F.max("asking").over(Window.partitionBy("id_imovel"))
+    return (let.unionByName(own).select("id_imovel", free.alias("inicio"), F.date_sub("first", 1).alias("fim"), rent.alias("rent"))
+            .where("rent is not null and inicio <= fim")
+            .select("id_imovel", "inicio", "fim", (F.datediff("fim", "inicio") + 1).alias("dias"), "rent.valor_aluguel"))

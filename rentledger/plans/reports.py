@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.functions.money import to_money
 from rentledger.operators import ledger as L
-from rentledger.schemas import TOTAL
+from rentledger.schemas import MONEY, TABLES, TOTAL
 from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import publish_view, write_table
-from rentledger.sources.tables import ErpTables
+from rentledger.sources.tables import ErpTables, table_path
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -81,22 +83,70 @@ def stg_conta_pagar(spark: SparkSession, root: str) -> DataFrame:
     return L.staging(ErpTables(spark, root).conta_pagar, "conta_pagar")
 
 
+def _published_models(root: str, name: Callable[[str], str]) -> dict[str, str]:
+    """Spark SQL of each published model, in the order in which they build on one another.
+
+    ``name`` gives the name under which a model is published. Sources are read by path, so
+    files that arrive later are found by the next read.
+    """
+    def stored(table: str) -> str:
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in TABLES[table].fields)
+        return f"SELECT {columns} FROM parquet.`{table_path(root, table)}`"
+
+    models = {f"stg_{t}": stored(t) for t in ("contrato_locacao", "conta_receber", "conta_pagar")}
+    shared = "id_conta, data_emissao, data_pagamento, origem"
+    models["fato_financeiro"] = f"""
+        SELECT data_emissao AS data_lancamento, data_pagamento AS data_baixa, assinado AS valor,
+               {", ".join(L.ACCOUNT_COLS)}, lado AS origem_sistema, origem AS origem_negocio, id_pessoa, id_imovel
+        FROM (SELECT 'AR' AS lado, {shared}, valor AS assinado, id_pessoa, id_imovel FROM {name("stg_conta_receber")}
+              UNION ALL
+              SELECT 'AP', {shared}, CAST(-valor AS {MONEY.simpleString()}), NULL, NULL FROM {name("stg_conta_pagar")})
+        JOIN ({stored("plano_contas")}) USING (id_conta)"""
+    amount = f"CAST(coalesce(sum({{}}), 0) AS {TOTAL.simpleString()})"
+    models["dre_mensal"] = f"""
+        SELECT trunc(data_lancamento, 'month') AS mes, {amount.format("if(tipo = 'receita', valor, 0)")} AS receita,
+               {amount.format("if(tipo = 'despesa', -valor, 0)")} AS despesa, {amount.format("valor")} AS resultado_liquido
+        FROM {name("fato_financeiro")} GROUP BY 1"""
+    models["mart_dre_mensal"] = f"SELECT mes, receita, despesa, resultado_liquido FROM {name('dre_mensal')}"
+    return models
+
+
 def publish_analytics(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Publish the analytics layer by name and read the mart back.
+    """Publish the analytics layer by name in this session and read the mart back.
 
     Views: ``stg_contrato_locacao``, ``stg_conta_receber``, ``stg_conta_pagar``,
     ``fato_financeiro`` (built from the two staging title models), ``dre_mensal``
     over it and ``mart_dre_mensal``, the dashboards' only dataset. Each view
-    recomputes from its sources when read.
+    recomputes from its sources when read, files added since included.
     """
-    t = ErpTables(spark, root)
-    publish_view(L.staging(t.contrato_locacao, "contrato_locacao"), prefix + "stg_contrato_locacao")
-    stg_ar = publish_view(L.staging(t.conta_receber, "conta_receber"), prefix + "stg_conta_receber")
-    stg_ap = publish_view(L.staging(t.conta_pagar, "conta_pagar"), prefix + "stg_conta_pagar")
-    fato = publish_view(L.ledger(stg_ar, stg_ap, t.plano_contas), prefix + "fato_financeiro")
-    dre = publish_view(L.income_statement(fato), prefix + "dre_mensal")
-    publish_view(L.mart(dre), prefix + "mart_dre_mensal")
-    return spark.table(prefix + "mart_dre_mensal")
+    for model, text in _published_models(root, lambda m: prefix + m).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{model} AS {text}")
+    return spark.table(prefix + "mart_dre_mensal").orderBy("mes")
+
+
+#: The schema of each published model, and the column that its total adds up.
+PUBLISHED = {
+    "stg_contrato_locacao": ("analytics", "valor_aluguel"), "stg_conta_receber": ("analytics", "valor"),
+    "stg_conta_pagar": ("analytics", "valor"), "fato_financeiro": ("erp", "valor"),
+    "dre_mensal": ("erp", "resultado_liquido"), "mart_dre_mensal": ("analytics", "resultado_liquido"),
+}
+
+
+def publish_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the analytics layer in the catalog, for dashboards and other sessions.
+
+    The ledger and statement go to schema ``erp``, the staging models and mart to
+    ``analytics``; other objects there stay. Returns rows and total of each model, read by
+    name in a session of its own.
+    """
+    for schema in sorted({s for s, _ in PUBLISHED.values()}):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for model, text in _published_models(root, lambda m: f"{PUBLISHED[m][0]}.{m}").items():
+        spark.sql(f"CREATE OR REPLACE VIEW {PUBLISHED[model][0]}.{model} AS {text}")
+    return spark.newSession().sql(" UNION ALL ".join(
+        f"SELECT '{schema}' AS esquema, '{model}' AS modelo, count(*) AS linhas, "
+        f"CAST(coalesce(sum({amount}), 0) AS {TOTAL.simpleString()}) AS total FROM {schema}.{model}"
+        for model, (schema, amount) in PUBLISHED.items()))
 
 
 def mart_dre_mensal(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +193,13 @@ def full_refresh_statement(spark: SparkSession, root: str, target: str | None =
 
 
 def publish_ledger_view(spark: SparkSession, root: str, name: str = "fato_financeiro") -> DataFrame:
-    """Create or replace the ledger view ``name`` and read it back through the name."""
-    return publish_view(_ledger(spark, root), name)
+    """Create or replace the ledger view ``name`` and read it back; later reads see files added since."""
+    staged = lambda m: f"{name}_{m}"
+    models = _published_models(root, staged)
+    for source in ("stg_conta_receber", "stg_conta_pagar"):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {staged(source)} AS {models[source]}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {models['fato_financeiro']}")
+    return spark.table(name)
 
 
 def reconcile_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,7 @@ TABLES: dict[str, T.StructType] = {
         ("id_renovacao", _L), ("id_contrato", _L), ("data_renovacao", _D),
         ("nova_data_fim", _D), ("criado_em", _TS),
     ),
+    "fechamento_renovacao": _schema(("id_renovacao", _L), ("id_consultor", _L)),
     "venda_imovel": _schema(
         ("id_venda", _L), ("id_imovel", _L), ("id_cliente", _L), ("id_consultor", _L),
         ("data_venda", _D), ("valor_venda", MONEY), ("percentual_comissao", RATE), ("criado_em", _TS),

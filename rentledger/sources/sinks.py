@@ -42,24 +42,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-DUE_MONTH = "mes_vencimento"
+MONTH_FOLDER = "grupo_mes"
 STATUS_FOLDER = "grupo_status"
 
 
 def write_partitioned(df: DataFrame, path: str, date_col: str = "data_vencimento",
-                      status_col: str = "status") -> None:
-    """Lay out titles by due month and status, sorted by due date inside each file.
+                      status_col: str = "status", *then_by: str) -> None:
+    """Lay out rows by the month of ``date_col`` and status, sorted by date inside each file.
 
     Folders are named by a copy of the status, so the files keep its text as it is,
     empty text included. ``rebalance`` lets Spark split a crowded month and status over
     several tasks and join small ones, whatever the number of shuffle partitions.
     """
     refuse_own_source(df, path)
-    (df.withColumn(DUE_MONTH, month_start(date_col)).withColumn(STATUS_FOLDER, F.col(status_col))
-       .hint("rebalance", DUE_MONTH, STATUS_FOLDER)
-       .sortWithinPartitions(DUE_MONTH, STATUS_FOLDER, date_col)
+    (df.withColumn(MONTH_FOLDER, month_start(date_col)).withColumn(STATUS_FOLDER, F.col(status_col))
+       .hint("rebalance", MONTH_FOLDER, STATUS_FOLDER)
+       .sortWithinPartitions(MONTH_FOLDER, STATUS_FOLDER, date_col, *then_by)
        .write.mode("overwrite")
-       .partitionBy(DUE_MONTH, STATUS_FOLDER)
+       .partitionBy(MONTH_FOLDER, STATUS_FOLDER)
        .parquet(path))
 
 
@@ -69,11 +69,11 @@ def read_partitioned(spark, path: str, schema: T.StructType, due_month=None, sta
     A ``due_month`` (first day of a month) and a ``status`` become partition filters, so
     only their folders are listed and read.
     """
-    full = T.StructType([*schema.fields, T.StructField(DUE_MONTH, T.DateType(), True),
+    full = T.StructType([*schema.fields, T.StructField(MONTH_FOLDER, T.DateType(), True),
                          T.StructField(STATUS_FOLDER, T.StringType(), True)])
     df = spark.read.schema(full).parquet(path)
     if status:
         df = df.where(F.col(STATUS_FOLDER) == status)
     if due_month is not None:
-        df = df.where(F.col(DUE_MONTH) == F.lit(due_month))
+        df = df.where(F.col(MONTH_FOLDER) == F.lit(due_month))
     return df.select(*schema.fieldNames())

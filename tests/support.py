@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLE_NAMES = [
-    "plano_contas", "pessoa", "imovel", "contrato_locacao", "renovacao_contrato", "venda_imovel",
+    "plano_contas", "pessoa", "imovel", "contrato_locacao", "renovacao_contrato", "fechamento_renovacao", "venda_imovel",
     "conta_receber", "conta_pagar", "pedido_locacao", "pedido_venda", "cancelamento_contrato",
     "gasto_marketing", "orders", "lineitem", "customer", "supplier", "part",
 ]

@@ -11,7 +11,7 @@ from rentledger.plans import relational as RL
 from rentledger.plans import reports as R
 from rentledger.schemas import TABLES
 from rentledger.session import build_session
-from rentledger.sources.sinks import DUE_MONTH, read_partitioned, write_partitioned, write_table
+from rentledger.sources.sinks import MONTH_FOLDER, read_partitioned, write_partitioned, write_table
 from rentledger.streaming.income_statement import start_income_statement
 from rentledger.streaming.receivable_checks import RECEIVABLE_RULES_SQL, RULES, stream_receivable_checks
 from support import assert_same, duck, duck_rows, plan_text, rows_of
@@ -32,12 +32,12 @@ def test_partitioned_layout_round_trips_and_prunes(spark, odd, scratch):
     assert_same(rows_of(back), duck_rows(duck(odd), "SELECT * FROM conta_receber"))
     march = read_partitioned(spark, out, TABLES["conta_receber"], dt.date(2025, 3, 1))
     plan = plan_text(march, "simple")
-    assert "PartitionFilters: [isnotnull(" + DUE_MONTH in plan
+    assert "PartitionFilters: [isnotnull(" + MONTH_FOLDER in plan
     want = duck(odd).execute("SELECT COUNT(*) FROM conta_receber WHERE data_vencimento >= DATE '2025-03-01' "
                              "AND data_vencimento < DATE '2025-04-01'").fetchone()[0]
     assert march.count() == want
-    dirs = {n for n in os.listdir(out) if n.startswith(DUE_MONTH)}
-    assert f"{DUE_MONTH}=2025-03-01" in dirs
+    dirs = {n for n in os.listdir(out) if n.startswith(MONTH_FOLDER)}
+    assert f"{MONTH_FOLDER}=2025-03-01" in dirs
 
 
 def test_published_view_is_replaced_and_recomputed(spark, sf0001, odd):
