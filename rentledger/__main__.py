@@ -2,7 +2,8 @@
 
 Runs one job over the tables under ROOT. With ``--out`` the result is written there as
 Parquet (replacing an earlier result); otherwise up to ``--show`` rows are printed.
-``python -m rentledger --list`` names the jobs.
+``python -m rentledger --list`` names the jobs. The exit code is 1 when the quality suite
+finds violations or the ledger does not reconcile.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rentledger.plans import analytics, books, lease_book, quality, relational, reports, scalar
+from rentledger.operators.quality import DataQualityError, raise_on_violations
+from rentledger.plans import analytics, books, lease_book, quality, relational, reports, scalar, titles
 from rentledger.session import build_session
 from rentledger.streaming import income_statement, receivable_checks
 
@@ -22,7 +24,15 @@ JOBS = {
     "cash_statement": reports.cash_statement_by_month,
     "reconcile_ledger": reports.reconcile_ledger,
     "publish_analytics": reports.publish_analytics,
+    "publish_schemas": reports.publish_schemas,
     "refresh_dashboards": reports.refresh_dashboards,
+    "consolidate_titles": titles.consolidate_titles,
+    "spend_by_supplier": titles.spend_by_supplier,
+    "title_balances": titles.title_balances,
+    "audit_billing": titles.audit_billing,
+    "agent_renewals": titles.agent_renewals,
+    "vacancy_periods": titles.vacancy_periods,
+    "access_layouts": titles.access_layouts,
     "bill_rent_fees": books.bill_rent_fees,
     "commission_installments": books.commission_installments,
     "recurring_expenses": books.recurring_expenses,
@@ -63,6 +73,9 @@ JOBS = {
     "stream_receivable_checks": receivable_checks.stream_receivable_checks,
 }
 
+#: Jobs whose result can fail the run, after it has been written or shown.
+VERDICTS = {"data_quality_suite": raise_on_violations, "reconcile_ledger": reports.assert_reconciled}
+
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="python -m rentledger", description=__doc__.splitlines()[0])
@@ -84,6 +97,12 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("overwrite").parquet(a.out)
     else:
         df.show(a.show, truncate=False)
+    try:
+        if a.job in VERDICTS:
+            VERDICTS[a.job](df)
+    except (DataQualityError, reports.ReconciliationError) as e:
+        print(e, file=sys.stderr)
+        return 1
     return 0
 
 

@@ -259,7 +259,7 @@ class DataQualityError(RuntimeError):
 
 def raise_on_violations(counts: DataFrame) -> None:
     """Fail the run when any rule has a violation; the message names the rules."""
-    failed = counts.where(F.col("violacoes") > 0).orderBy("verificacao", "tabela", "coluna").limit(20).collect()
+    failed = counts.where(F.col("violacoes") > 0).orderBy("verificacao", "tabela", "coluna").collect()
     if failed:
         names = ", ".join(f"{r.verificacao}:{r.tabela}.{r.coluna}={r.violacoes}" for r in failed)
         raise DataQualityError(f"data-quality violations: {names}")

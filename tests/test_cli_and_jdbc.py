@@ -22,3 +22,11 @@ def test_cli_lists_and_runs_a_job(capsys, spark, sf0001, scratch):
     assert main(["income_statement", sf0001, "--out", f"{scratch}/dre", "--master", "local[2]"]) == 0
     assert spark.read.parquet(f"{scratch}/dre").count() > 0
     assert len(JOBS) > 30
+
+
+def test_cli_fails_on_violations_and_on_a_false_reconciliation(capsys, monkeypatch, spark, sf0001):
+    assert main(["data_quality_suite", sf0001, "--show", "1", "--master", "local[2]"]) == 1
+    assert "data-quality violations" in capsys.readouterr().err
+    assert main(["reconcile_ledger", sf0001, "--master", "local[2]"]) == 0
+    monkeypatch.setitem(JOBS, "reconcile_ledger", lambda spark, root: spark.sql("SELECT 1 AS linhas_razao, false AS ok"))
+    assert main(["reconcile_ledger", sf0001, "--master", "local[2]"]) == 1
