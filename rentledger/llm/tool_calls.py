@@ -13,6 +13,8 @@ from rentledger.llm.storage import stage
 
 _USES = r'"\$result":"([^"\\]+)"'
 TYPES = ("string", "integer", "boolean")
+#: Turns numbered in one group; longer conversations are numbered group by group.
+TURNS_AT_ONCE = 10_000
 
 
 def canonical(json: Column) -> Column:
@@ -43,6 +45,21 @@ def _levels(calls: DataFrame) -> DataFrame:
         done = done.unionByName(new)
 
 
+def _positions(ranked: DataFrame) -> DataFrame:
+    """(conv_id, call_id, position) from ``ranked`` (conv_id, call_id, level, turn), counting each conversation from 1.
+
+    Calls are numbered inside blocks of a level's turns, then moved on by the size of the
+    blocks before, so no task sorts a whole long conversation.
+    """
+    block = ["conv_id", "level", "block"]
+    placed = ranked.withColumn("block", F.coalesce(F.floor(F.col("turn") / TURNS_AT_ONCE), F.lit(-(1 << 62))))
+    before = Window.partitionBy("conv_id").orderBy("level", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(*block).agg(F.count("*").alias("n"))
+               .select(*block, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    return (placed.withColumn("place", F.row_number().over(Window.partitionBy(*block).orderBy("turn", "call_id")))
+            .join(offsets, block).select("conv_id", "call_id", (F.col("offset") + F.col("place")).alias("position")))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
     """One row per call: (conv_id, call_id, position, name, problem, record).
 
@@ -83,8 +100,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
                .when(F.col("answered").isNull(), "no result"))
     record = F.to_json(F.struct(F.try_parse_json("canonical").alias("arguments"), F.col("call_id").alias("id"), "name",
                                 F.col("content").alias("result")))
-    rank = F.struct(F.coalesce("level", F.lit(1 << 30)).alias("level"), "turn", "call_id")
-    rows = (called.join(answered, key, "left").join(_levels(called), key, "left").join(tools, "name", "left")
-            .withColumn("given", given).select(*key, "name", problem.alias("problem"), record.alias("record"), rank.alias("rank")))
-    return rows.select(*key, F.row_number().over(Window.partitionBy("conv_id").orderBy("rank")).alias("position"),
-                       "name", "problem", "record")
+    levels = _levels(called)
+    ranked = called.select(*key, "turn").join(levels, key, "left").withColumn("level", F.coalesce("level", F.lit(1 << 30)))
+    return (called.join(answered, key, "left").join(levels, key, "left").join(_positions(ranked), key)
+            .join(tools, "name", "left").withColumn("given", given)
+            .select(*key, "position", "name", problem.alias("problem"), record.alias("record")))

@@ -154,3 +154,20 @@ def test_tool_calls_follow_what_they_use(spark):
     assert {k: r.problem for k, r in rows.items()} == {"a": None, "b": None, "c": "wrong type", "d": "bad json",
                                                        "e": "unknown tool", "f": "cycle", "g": "missing parameter"}
     assert rows["b"].record == '{"arguments":{"x":1,"y":{"$result":"a"}},"id":"b","name":"add","result":"3"}'
+
+
+def test_long_conversations_are_numbered_in_turn_order(spark, monkeypatch):
+    monkeypatch.setattr(tool_calls, "TURNS_AT_ONCE", 7)
+    # Made-up calls: every fifth uses the one before.
+    calls = spark.range(100).selectExpr(
+        "id % 2 AS conv_id", "nullif(id, 40) AS turn", "'c' || id AS call_id", "'f' AS name",
+        "if(id % 5 = 0, '{\"x\":{\"$result\":\"c' || (id - 2) || '\"}}', '{}') AS arguments")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    tools = spark.createDataFrame([("f", "x", "string", False)], "name string, parameter string, type string, required boolean")
+    found = tool_calls.link_tool_calls(calls, results, tools).collect()
+    for conv in (0, 1):
+        own = sorted((r for r in found if r.conv_id == conv), key=lambda r: r.position)
+        level = {f"c{k}": k % 5 == 0 and k >= 2 for k in range(100)}
+        expected = sorted((k for k in range(100) if k % 2 == conv), key=lambda k: (level[f"c{k}"], -1 if k == 40 else k))
+        assert [r.position for r in own] == list(range(1, 51))
+        assert [r.call_id for r in own] == [f"c{k}" for k in expected]
