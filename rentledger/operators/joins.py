@@ -20,12 +20,11 @@ BROADCAST_MAX_ROWS = 200_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    table. Beyond the bound the join falls back to a sort-merge join, which AQE
-    may still turn into a broadcast if the runtime size turns out small.
+    The rows are counted where they lie; on a stored table that reads no column.
+    Beyond the bound the join falls back to a sort-merge join, which AQE may still
+    turn into a broadcast if the runtime size turns out small.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def account_id(accounts: DataFrame, code: str) -> Column:

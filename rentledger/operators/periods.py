@@ -33,7 +33,7 @@ def active_months(df: DataFrame, start_col: str, end_col: str, horizon: Horizon
 
     Month m is touched when ``start <= last day of m`` and ``end >= first day of m``,
     that is when m lies between the start's month and the end's month. Rows with a
-    NULL date touch nothing.
+    NULL date touch nothing. Periods outside the horizon are filtered out at the scan.
     """
     h = Horizon.of(horizon)
     months = h.months()
@@ -42,7 +42,8 @@ def active_months(df: DataFrame, start_col: str, end_col: str, horizon: Horizon
     lo = F.greatest(month_start(start_col), F.lit(months[0]))
     hi = F.least(month_start(end_col), F.lit(months[-1]))
     valid = F.col(start_col).isNotNull() & F.col(end_col).isNotNull()
-    return df.select("*", explode_months(lo, hi, name, valid))
+    inside = (F.col(end_col) >= F.lit(months[0])) & (F.col(start_col) < F.add_months(F.lit(months[-1]), 1))
+    return df.where(inside).select("*", explode_months(lo, hi, name, valid))
 
 
 def candidate_months(df: DataFrame, date_col: str, days: int, horizon: Horizon | None = None,
@@ -50,7 +51,7 @@ def candidate_months(df: DataFrame, date_col: str, days: int, horizon: Horizon |
     """Pair each row with every horizon month m such that m's first day <= date <= that day + ``days``.
 
     A window of ``days`` days spans at most ``days // 28 + 1`` month starts, so each
-    row yields a handful of rows at most.
+    row yields a handful of rows at most. Dates outside the horizon's windows are filtered out at the scan.
     """
     h = Horizon.of(horizon)
     months = h.months()
@@ -62,7 +63,8 @@ def candidate_months(df: DataFrame, date_col: str, days: int, horizon: Horizon |
         F.add_months(month_start(earliest), 1))
     lo = F.greatest(first_after, F.lit(months[0]))
     hi = F.least(month_start(d), F.lit(months[-1]))
-    return df.select("*", explode_months(lo, hi, name, d.isNotNull()))
+    inside = (d >= F.lit(months[0])) & (d <= F.date_add(F.lit(months[-1]), days))
+    return df.where(inside).select("*", explode_months(lo, hi, name, d.isNotNull()))
 
 
 def top_n_per_month(df: DataFrame, n: int, order: list[Column], month: str = "mes",

@@ -74,12 +74,7 @@ def bill_rent_fees(leases: DataFrame, accounts: DataFrame, horizon: Horizon | No
     draw per (seed, lease, month) that is true for a share of 0.2.
     """
     h = Horizon.of(horizon)
-    months = h.months()
     billable = leases.where(clean_enum("status").isin(BILLABLE_LEASES))
-    if months:
-        # Implied by touching any horizon month; stated so the Parquet scan can skip row groups.
-        last_day = F.last_day(F.lit(months[-1]))
-        billable = billable.where((F.col("data_inicio") <= last_day) & (F.col("data_fim") >= F.lit(months[0])))
     rows = active_months(billable, "data_inicio", "data_fim", h)
     mes = F.col("mes")
     if late is None:

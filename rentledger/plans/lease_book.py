@@ -284,11 +284,10 @@ FROM j
 """
 
 
-def annual_close_sql(horizon: Horizon | None = None, as_of: dt.datetime = LS.DEFAULT_AS_OF,
+def annual_receivables_sql(horizon: Horizon | None = None, as_of: dt.datetime = LS.DEFAULT_AS_OF,
                      seed: int = DEFAULT_SEED) -> str:
-    """The yearly statement in SQL: the new book and all sales, posted and summarised."""
+    """The receivables of the yearly close in SQL: fees of the new book and commissions of all sales."""
     from rentledger.plans import books as B
-    from rentledger.plans import reports as R
 
     new_sales = f"""
 SELECT (SELECT COALESCE(MAX(id_venda), 0) FROM venda_imovel)
@@ -299,17 +298,11 @@ FROM pedido_venda r JOIN (SELECT id_imovel, MAX(valor_venda) AS valor_venda FROM
                           WHERE {clean('status')} IN ('disponivel', 'alugado') GROUP BY id_imovel) p
   ON p.id_imovel = r.id_imovel
 """
-    ar = f"SELECT * FROM ({B.bill_rent_fees_sql(horizon, seed, 'livro')}) UNION ALL " \
-         f"SELECT * FROM ({B.commission_installments_sql(horizon, 'vendas')})"
-    ap = f"SELECT * FROM ({B.recurring_expenses_sql(horizon)}) UNION ALL " \
-         f"SELECT * FROM ({B.variable_expenses_sql(horizon)}) UNION ALL " \
-         f"SELECT * FROM ({B.accrue_revenue_tax_sql(horizon, 'titulos_ar')})"
     return f"""
 WITH livro AS ({maintain_lease_book_sql(as_of)}),
-vendas AS (SELECT * FROM venda_imovel UNION ALL {new_sales}),
-titulos_ar AS ({ar}),
-titulos_ap AS ({ap})
-SELECT * FROM ({R.income_statement_sql(R.ledger_sql('titulos_ar', 'titulos_ap'))}) dre ORDER BY mes
+vendas AS (SELECT * FROM venda_imovel UNION ALL {new_sales})
+SELECT * FROM ({B.bill_rent_fees_sql(horizon, seed, 'livro')})
+UNION ALL SELECT * FROM ({B.commission_installments_sql(horizon, 'vendas')})
 """
 
 

@@ -237,38 +237,7 @@ def assert_reconciled(result: DataFrame) -> DataFrame:
     return result
 
 
-# --- The same results in plain SQL, over tables registered under their names. ---
-
-def ledger_sql(ar: str = "conta_receber", ap: str = "conta_pagar") -> str:
-    """The ledger in SQL over the named receivable and payable relations."""
-    return f"""
-SELECT ar.data_emissao AS data_lancamento, ar.data_pagamento AS data_baixa, ar.valor AS valor,
-       pc.tipo, pc.categoria, pc.codigo, pc.descricao,
-       'AR' AS origem_sistema, ar.origem AS origem_negocio, ar.id_pessoa, ar.id_imovel
-FROM {ar} ar JOIN plano_contas pc ON pc.id_conta = ar.id_conta
-UNION ALL
-SELECT ap.data_emissao, ap.data_pagamento, -ap.valor,
-       pc.tipo, pc.categoria, pc.codigo, pc.descricao,
-       'AP', ap.origem, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
-FROM {ap} ap JOIN plano_contas pc ON pc.id_conta = ap.id_conta
-"""
-
-
-def income_statement_sql(ledger: str) -> str:
-    """The monthly statement in SQL over a ledger query."""
-    return f"""
-WITH fato AS ({ledger})
-SELECT CAST(date_trunc('month', data_lancamento) AS DATE) AS mes,
-       CAST(COALESCE(SUM(CASE WHEN tipo = 'receita' THEN valor END), 0) AS DECIMAL(24,2)) AS receita,
-       CAST(COALESCE(SUM(CASE WHEN tipo = 'despesa' THEN -valor END), 0) AS DECIMAL(24,2)) AS despesa,
-       CAST(SUM(valor) AS DECIMAL(24,2)) AS resultado_liquido
-FROM fato GROUP BY 1 ORDER BY 1
-"""
-
-
-LEDGER_SQL = ledger_sql()
-
-INCOME_STATEMENT_SQL = income_statement_sql(LEDGER_SQL)
+# --- The same result in plain SQL, over tables registered under their names. ---
 
 INCOME_STATEMENT_FROM_ORDERS_SQL = """
 WITH fato AS (
@@ -282,44 +251,3 @@ SELECT CAST(date_trunc('month', d) AS DATE) AS mes,
        CAST(SUM(valor) AS DECIMAL(24,2)) AS resultado_liquido
 FROM fato GROUP BY 1 ORDER BY 1
 """
-
-STATEMENT_BY_ACCOUNT_SQL = f"""
-WITH fato AS ({LEDGER_SQL})
-SELECT CAST(date_trunc('month', data_lancamento) AS DATE) AS mes, codigo, tipo, categoria,
-       CAST(SUM(valor) AS DECIMAL(24,2)) AS valor, COUNT(*) AS titulos
-FROM fato GROUP BY 1, 2, 3, 4
-"""
-
-CASH_STATEMENT_SQL = f"""
-WITH fato AS ({LEDGER_SQL})
-SELECT CAST(date_trunc('month', data_baixa) AS DATE) AS mes,
-       CAST(COALESCE(SUM(CASE WHEN tipo = 'receita' THEN valor END), 0) AS DECIMAL(24,2)) AS receita,
-       CAST(COALESCE(SUM(CASE WHEN tipo = 'despesa' THEN -valor END), 0) AS DECIMAL(24,2)) AS despesa,
-       CAST(SUM(valor) AS DECIMAL(24,2)) AS resultado_liquido
-FROM fato WHERE data_baixa IS NOT NULL GROUP BY 1 ORDER BY 1
-"""
-
-KPI_EVOLUTION_SQL = f"""
-WITH dre AS ({INCOME_STATEMENT_SQL})
-SELECT mes, 'receita' AS indicador, receita AS valor FROM dre
-UNION ALL SELECT mes, 'despesa', despesa FROM dre
-UNION ALL SELECT mes, 'resultado_liquido', resultado_liquido FROM dre
-"""
-
-RECONCILE_SQL = f"""
-WITH dre AS ({INCOME_STATEMENT_SQL}),
-     ar AS (SELECT COUNT(*) AS n FROM conta_receber WHERE id_conta IN (SELECT id_conta FROM plano_contas)),
-     ap AS (SELECT COUNT(*) AS n FROM conta_pagar WHERE id_conta IN (SELECT id_conta FROM plano_contas)),
-     fato AS (SELECT COUNT(*) AS n FROM ({LEDGER_SQL}) f),
-     s AS (SELECT CAST(COALESCE(SUM(receita), 0) AS DECIMAL(24,2)) AS receita,
-                  CAST(COALESCE(SUM(despesa), 0) AS DECIMAL(24,2)) AS despesa,
-                  CAST(COALESCE(SUM(resultado_liquido), 0) AS DECIMAL(24,2)) AS resultado FROM dre)
-SELECT ar.n AS titulos_ar, ap.n AS titulos_ap, fato.n AS linhas_razao, s.receita, s.despesa, s.resultado,
-       (fato.n = ar.n + ap.n AND s.resultado = s.receita - s.despesa) AS ok
-FROM ar, ap, fato, s
-"""
-
-
-def kpi_sql(column: str) -> str:
-    """A one-measure chart dataset in SQL."""
-    return f"WITH dre AS ({INCOME_STATEMENT_SQL}) SELECT mes, {column} FROM dre"

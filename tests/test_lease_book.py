@@ -5,11 +5,11 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from rentledger.functions.dates import Horizon
 from rentledger.functions.text import clean_enum
 from rentledger.plans import lease_book as LB
-from rentledger.plans import reports as R
 from rentledger.schemas import TABLES
-from support import assert_same, duck, duck_rows, rows_of
+from support import assert_same, duck, ledger_by_hand, normal, rows_of, statement_by_hand, tax_by_hand
 
 
 def test_maintained_book_keeps_every_lease_and_numbers_new_ones(spark, odd, scratch):
@@ -48,13 +48,13 @@ def test_annual_close_statement_matches_its_posted_titles(spark, sf0001, scratch
         ids = sorted(r.id_titulo for r in side.select("id_titulo").collect())
         assert ids == list(range(1, len(ids) + 1))
     assert spark.read.parquet(f"{out}/qualidade").count() > 0
-    # The statement equals the plain-SQL statement over the written titles.
+    # The statement equals one added up by hand from the written titles.
     import duckdb
     con = duckdb.connect()
     con.execute(f"CREATE VIEW conta_receber AS SELECT * FROM read_parquet('{out}/titulos/conta_receber/*.parquet')")
     con.execute(f"CREATE VIEW conta_pagar AS SELECT * FROM read_parquet('{out}/titulos/conta_pagar/*.parquet')")
     con.execute(f"CREATE VIEW plano_contas AS SELECT * FROM read_parquet('{sf0001}/plano_contas.parquet')")
-    assert_same(dre, duck_rows(con, R.INCOME_STATEMENT_SQL), ordered=True)
+    assert_same(dre, normal(statement_by_hand(ledger_by_hand(con))), ordered=True)
     sales = spark.read.parquet(f"{out}/venda_imovel")
     assert sales.select("id_venda").distinct().count() == sales.count()
 
@@ -97,7 +97,8 @@ def test_close_books_posts_each_rule_once(spark, sf001, scratch):
     mine = duckdb.connect()
     mine.execute(f"CREATE VIEW conta_receber AS SELECT * FROM read_parquet('{scratch}/books/conta_receber/*.parquet')")
     mine.execute(f"CREATE VIEW plano_contas AS SELECT * FROM read_parquet('{sf001}/plano_contas.parquet')")
-    tax = mine.execute(B.accrue_revenue_tax_sql()).fetchall()
+    mine.execute(f"CREATE VIEW conta_pagar AS SELECT * FROM read_parquet('{scratch}/books/conta_pagar/*.parquet')")
+    tax = tax_by_hand(mine, ledger_by_hand(mine), Horizon.of(None).months())
     ap_cols = ["id_conta", "origem", "fornecedor", "data_emissao", "data_vencimento", "data_pagamento", "valor",
                "status", "recorrente"]
     got_ap = [tuple(r) for r in posted.where("lado = 'AP'").select(*ap_cols).collect()]

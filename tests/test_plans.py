@@ -72,3 +72,10 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+@pytest.mark.parametrize("name, column", [("overlap", "data_inicio"), ("active", "data_inicio"), ("rent_fees", "data_inicio"),
+                                          ("top_n", "data_fim"), ("renewals", "data_fim")])
+def test_the_horizon_reaches_the_scan(spark, sf0001, name, column):
+    pushed = [line for line in plan_text(JOBS[name](spark, sf0001)).splitlines() if line.startswith("PushedFilters")]
+    assert any(f"Than({column}," in line or f"ThanOrEqual({column}," in line for line in pushed), pushed

@@ -14,7 +14,7 @@ from rentledger.session import build_session
 from rentledger.sources.sinks import MONTH_FOLDER, read_partitioned, write_partitioned, write_table
 from rentledger.streaming.income_statement import start_income_statement
 from rentledger.streaming.receivable_checks import RECEIVABLE_RULES_SQL, RULES, stream_receivable_checks
-from support import assert_same, duck, duck_rows, plan_text, rows_of
+from support import assert_same, duck, duck_rows, ledger_by_hand, normal, plan_text, rows_of, statement_by_hand
 
 
 def test_full_refresh_is_idempotent(spark, sf0001, scratch):
@@ -22,7 +22,7 @@ def test_full_refresh_is_idempotent(spark, sf0001, scratch):
     first = rows_of(R.full_refresh_statement(spark, sf0001, target))
     second = rows_of(R.full_refresh_statement(spark, sf0001, target))
     assert first == second
-    assert_same(second, duck_rows(duck(sf0001), R.INCOME_STATEMENT_SQL), ordered=True)
+    assert_same(second, normal(statement_by_hand(ledger_by_hand(duck(sf0001)))), ordered=True)
 
 
 def test_partitioned_layout_round_trips_and_prunes(spark, odd, scratch):
@@ -45,7 +45,7 @@ def test_published_view_is_replaced_and_recomputed(spark, sf0001, odd):
     small = spark.table("razao_teste").count()
     R.publish_ledger_view(spark, odd, "razao_teste")
     assert spark.table("razao_teste").count() != small
-    assert_same(rows_of(spark.table("razao_teste")), duck_rows(duck(odd), R.LEDGER_SQL))
+    assert_same(rows_of(spark.table("razao_teste")), normal(ledger_by_hand(duck(odd))))
 
 
 def test_publish_analytics_names_every_layer(spark, sf0001):
@@ -53,7 +53,7 @@ def test_publish_analytics_names_every_layer(spark, sf0001):
     for name in ("stg_contrato_locacao", "stg_conta_receber", "stg_conta_pagar", "fato_financeiro",
                  "dre_mensal", "mart_dre_mensal"):
         assert spark.catalog.tableExists("t_" + name)
-    assert_same(rows_of(mart), duck_rows(duck(sf0001), R.INCOME_STATEMENT_SQL), ordered=True)
+    assert_same(rows_of(mart), normal(statement_by_hand(ledger_by_hand(duck(sf0001)))), ordered=True)
 
 
 def _land(src_root, landing, table, parts):
@@ -84,7 +84,7 @@ def test_streaming_statement_survives_a_restart(spark, sf0001, scratch):
     ap[1]()
     start_income_statement(spark, landing, scratch, out, ck, files_per_batch=1).awaitTermination()
     got = rows_of(spark.read.parquet(out).orderBy("mes"))
-    assert_same(got, duck_rows(duck(sf0001), R.INCOME_STATEMENT_SQL), ordered=True)
+    assert_same(got, normal(statement_by_hand(ledger_by_hand(duck(sf0001)))), ordered=True)
 
 
 
@@ -114,7 +114,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
     con = duck(sf0001)
     assert_same(rows_of(stream_receivable_checks(spark, landing, f"{scratch}/c")), duck_rows(con, RECEIVABLE_RULES_SQL))
     start_income_statement(spark, landing, landing, f"{scratch}/dre", f"{scratch}/ck").awaitTermination()
-    assert_same(rows_of(spark.read.parquet(f"{scratch}/dre").orderBy("mes")), duck_rows(con, R.INCOME_STATEMENT_SQL), ordered=True)
+    assert_same(rows_of(spark.read.parquet(f"{scratch}/dre").orderBy("mes")), normal(statement_by_hand(ledger_by_hand(con))), ordered=True)
 
 
 def test_a_table_is_never_written_over_itself(spark, scratch):
