@@ -1,7 +1,9 @@
 """Near-equal lines across documents: each group keeps its first occurrence.
 
-A line's shingles are the ``WINDOW`` characters that follow each word start (in scripts
-written without spaces, each character). MinHash values over them form bands; a line
+A line's shingles are the ``WINDOW`` characters from each word start on and, past the
+first ``WINDOW`` characters of a long word, from each character on, so that they cover
+the whole line (in scripts written without spaces, each character starts one). MinHash
+values over them form bands; a line
 is compared with the two extreme lines of every bucket it falls in, on full shingle
 sets, and linked lines form components. Everything is SQL functions on columns.
 """
@@ -18,8 +20,8 @@ WINDOW = 12
 BANDS = 5
 LEAST = 0.8
 _UNSPACED = "぀-鿿가-힯"
-# Takes the window at a word's start, then steps over the whole word.
-_STARTS = rf"(?s)(?=(\S.{{0,{WINDOW - 1}}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)"
+# Takes the window at a word's start and steps over what it covers of the word, then goes on by single characters.
+_STARTS = rf"(?s)(?=(\S.{{0,{WINDOW - 1}}}))(?:(?<![^\s{_UNSPACED}])[^\s{_UNSPACED}]{{1,{WINDOW}}}+|\S)"
 
 
 def line_shingles(line: str = "line") -> Column:

@@ -92,6 +92,15 @@ def test_equal_and_similar_lines_keep_their_first_occurrence(spark, prose):
     assert kept == {0: texts[0], 1: "other", 3: None, 4: "", 5: "other end"}
 
 
+def test_lines_of_one_long_word_are_compared_whole(spark):
+    # Made-up addresses, log records and a Thai text that differ after their first characters.
+    texts = ["https://www.example.com/harbour/prices", "https://www.example.org/about-us", '{"timestamp":1,"event":"login"}',
+             '{"timestamp":2,"state":"closed"}', "สวัสดีครับวันนี้อากาศดีมาก", "สวัสดีครับวันนี้ฝนตกหนัก"]
+    assert {r.text for r in lines.drop_repeated_lines(table(spark, texts)).collect()} == set(texts)
+    long = "".join(f"/{k * k}" for k in range(80))
+    assert [r.text for r in lines.drop_repeated_lines(table(spark, [long, long + "0"])).collect()] == [long]
+
+
 def test_personal_data_spans(spark):
     # Made-up contact data.
     text = "é mail a.b@x.example.com or +1 (555) 010-0000, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111."
