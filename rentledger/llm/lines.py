@@ -3,9 +3,10 @@
 A line's shingles are the ``WINDOW`` characters from each word start on and, past the
 first ``WINDOW`` characters of a long word, from each character on, so that they cover
 the whole line (in scripts written without spaces, each character starts one). MinHash
-values over them form bands; a line
-is compared with the two extreme lines of every bucket it falls in, on full shingle
-sets, and linked lines form components. Everything is SQL functions on columns.
+values over them form bands, and lines that share a bucket are compared on full shingle
+sets: first each with the two extreme lines of the bucket, then, where that leaves the
+others in several components, these with one another in blocks. Everything is SQL
+functions on columns.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from rentledger.llm.storage import read, stage
 WINDOW = 12
 BANDS = 5
 LEAST = 0.8
+BLOCK_LINES = 250
+BLOCK_SHINGLES = 250_000
 _UNSPACED = "぀-鿿가-힯"
 # Takes the window at a word's start and steps over what it covers of the word, then goes on by single characters.
 _STARTS = rf"(?s)(?=(\S.{{0,{WINDOW - 1}}}))(?:(?<![^\s{_UNSPACED}])[^\s{_UNSPACED}]{{1,{WINDOW}}}+|\S)"
@@ -34,6 +37,40 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.trim("line") != "").withColumn("id", F.xxhash64("line")))
 
 
+def _alike(x: Column, y: Column) -> Column:
+    """Whether two sets have a Jaccard similarity of ``LEAST``."""
+    # intersection >= LEAST * union, solved for the intersection; the last term absorbs rounding.
+    return F.size(F.array_intersect(x, y)) >= LEAST / (1 + LEAST) * (F.size(x) + F.size(y)) - 1e-6
+
+
+def _add_line(merged: Column, line: Column) -> Column:
+    """``merged`` and ``line``, where every component with a line alike to it takes its component."""
+    apart = lambda m: (m["component"] != line["component"]) & ((F.col("i") == F.col("j")) | (m["own"] != line["own"]))
+    alike = F.transform(F.filter(merged, lambda m: apart(m) & _alike(m["set"], line["set"])), lambda m: m["component"])
+    taken = lambda found: F.transform(merged, lambda m: F.when(
+        F.array_contains(found, m["component"]), m.withField("component", line["component"])).otherwise(m))
+    # An array of one element holds ``alike``, so that it is computed once and not for every line.
+    return F.concat(F.transform(F.array(alike), lambda found: F.when(F.size(found) == 0, merged).otherwise(taken(found)))[0],
+                    F.array(line))
+
+
+def _links_inside(members: DataFrame, near: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): components of ``near`` to join, as lines between the extremes of a bucket are alike."""
+    held = (members.where("n > 3 and id > low and id < high").select("key", "id").join(near, "id", "left")
+            .withColumn("component", F.coalesce("component", "id")))
+    split = held.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    held = stage(held.join(split, "key").join(sets.select("id", F.size("set").alias("n")), "id"), "line-buckets")
+    blocks = held.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / BLOCK_LINES, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    teams = (held.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}))
+    line = F.struct("component", F.col("component").alias("before"), "own", "set")
+    merged = F.aggregate("lines", F.slice("lines", 1, 0), _add_line)
+    return (teams.join(sets, "id").groupBy("key", "i", "j").agg(F.collect_list(line).alias("lines"))
+            .select(F.explode(F.filter(merged, lambda m: m["component"] != m["before"])).alias("m"))
+            .select(F.col("m.before").alias("a"), F.col("m.component").alias("b")).distinct())
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """(id, component) of the lines that have a near-equal one, from ``lines`` (id, line)."""
     # A band's two MinHash values order the shingles by either half of one hash.
@@ -44,18 +81,20 @@ def similar_lines(lines: DataFrame) -> DataFrame:
               .select("id", F.xxhash64("shingle").alias("h")).groupBy("id").agg(*values))
     bands = [F.xxhash64(F.lit(b), f"high{b}", f"low{b}") for b in range(BANDS)]
     keys = stage(signed.select("id", F.explode(F.array(*bands)).alias("key")), "line-keys")
-    ends = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
-    pairs = stage(keys.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("hub"))
+    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("n > 1")
+    members = stage(keys.join(ends, "key"), "line-members")
+    pairs = stage(members.select("id", F.explode(F.array("low", "high")).alias("hub"))
                   .where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(),
                   "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stage(lines.join(needed, "id", "left_semi").dropDuplicates(["id"])
                  .select("id", F.array_distinct(F.transform(line_shingles(), lambda s: F.xxhash64(s))).alias("set")), "line-sets")
-    both = F.size(F.array_intersect("x", "y"))
     linked = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-              .where(both >= LEAST * (F.size("x") + F.size("y") - both)))
-    return connected_components(linked.select("a", "b"))
+              .where(_alike(F.col("x"), F.col("y"))))
+    near = connected_components(linked.select("a", "b"))
+    inside = stage(_links_inside(members, near, sets), "line-links")
+    return near if inside.isEmpty() else connected_components(near.toDF("a", "b").union(inside))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -101,6 +101,16 @@ def test_lines_of_one_long_word_are_compared_whole(spark):
     assert [r.text for r in lines.drop_repeated_lines(table(spark, [long, long + "0"])).collect()] == [long]
 
 
+def test_similar_lines_are_linked_among_many_looser_ones(spark, prose, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK_LINES", 200)
+    base = prose(40)
+    variants = [edited(base, prose, 4 + k % 3) for k in range(400)]
+    texts = [" ".join(v) for v in variants] + [" ".join(v[:-1] + ["changed"]) for v in variants[:150]]
+    found = lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "id long, line string"))
+    component = {r.id: r.component for r in found.collect()}
+    assert [k for k in range(150) if component.get(k, -1) != component.get(400 + k)] == []
+
+
 def test_personal_data_spans(spark):
     # Made-up contact data.
     text = "é mail a.b@x.example.com or +1 (555) 010-0000, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111."
