@@ -3,7 +3,8 @@
 Lines are cut further at words that only their neighbourhood decides, so a passage
 copied into the middle of another line still yields the same paragraphs inside.
 Paragraphs are bucketed by MinHash values of their five-word shingles; colliding ones
-are compared exactly, and each component keeps its first occurrence.
+are compared exactly, and each component keeps its first occurrence. Those under five
+words, such as headings and lines of verse, repeat when all their words do.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ WIDTH = 5
 REACH = 7
 BANDS = 2
 LEAST_WORDS = 20
-_PIECES = "doc_id long, start int, end int, words int, piece long, keys array<long>"
+_PIECES = "doc_id long, start int, end int, word int, words int, piece long, keys array<long>"
 _SETS = f"id long, teams {TEAMS}, shingles array<long>, sketch binary"
 
 
@@ -59,15 +60,17 @@ def _pieces(batches):
             h, of = W.shingles(w.hash, group, WIDTH)
             starts = W.group_starts(of)
             keys = np.stack([W.mix(np.minimum.reduceat(W.mix(h ^ s), starts) + s) for s in W.seeds(BANDS, 29)], axis=1)
-            use = end - begin >= WIDTH
+            banded = end - begin >= WIDTH
+            at_key = np.append(0, np.cumsum(banded * BANDS)).astype(np.int32)
             text = w.text[begin]
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids[at + text[use]], pa.int64()),
-                pa.array((w.start[begin] - w.offset[text])[use].astype(np.int32)),
-                pa.array((w.end[end - 1] - w.offset[text])[use].astype(np.int32)),
-                pa.array((end - begin)[use].astype(np.int32)), pa.array(whole[use].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(use.sum() + 1, dtype=np.int32) * BANDS, keys[use].ravel().view(np.int64)),
-            ], names=["doc_id", "start", "end", "words", "piece", "keys"])
+                pa.array(ids[at + text], pa.int64()),
+                pa.array((w.start[begin] - w.offset[text]).astype(np.int32)),
+                pa.array((w.end[end - 1] - w.offset[text]).astype(np.int32)),
+                pa.array((begin - np.searchsorted(w.text, text)).astype(np.int32)),
+                pa.array((end - begin).astype(np.int32)), pa.array(whole.view(np.int64)),
+                pa.ListArray.from_arrays(at_key, keys[banded].ravel().view(np.int64)),
+            ], names=["doc_id", "start", "end", "word", "words", "piece", "keys"])
 
 
 def _sets_of_pieces(batches):
@@ -95,9 +98,9 @@ def repeated_passages(docs: DataFrame, least: int = 80, least_words: int = LEAST
     """(doc_id, start, end, words, passage_id, kept) for every passage of ``docs`` that occurs more than once.
 
     ``start`` and ``end`` are byte offsets in the UTF-8 text. Paragraphs are alike when
-    100 * intersection >= ``least`` * union of their shingle sets. Adjoining repeated
-    paragraphs form one passage; passages under ``least_words`` words are left out, as
-    are lines under five words. ``passage_id`` is the same for passages that begin alike.
+    100 * intersection >= ``least`` * union of their shingle sets. Repeated paragraphs
+    with no word between them form one passage, whatever white space parts them; passages
+    under ``least_words`` words are left out. ``passage_id`` is the same for passages that begin alike.
     ``kept`` marks those holding the first occurrence, by doc_id and position, of any of
     their paragraphs; cutting the others removes only text that stays elsewhere. Null and
     empty texts have no passages. Other columns are ignored.
@@ -119,10 +122,9 @@ def repeated_passages(docs: DataFrame, least: int = 80, least_words: int = LEAST
     firsts = repeated.groupBy("component").agg(F.min("at").alias("first"))
     marked = (pieces.drop("keys").join(repeated.drop("at").join(firsts, "component"), "piece")
               .withColumn("own", place == F.col("first")))
-    # Paragraphs of one text adjoin when only white space, at most a few bytes, lies between them.
     order = Window.partitionBy("doc_id").orderBy("start")
-    return (marked.withColumn("gap", F.col("start") - F.lag("end").over(order))
-            .withColumn("run", F.sum(F.when(F.col("gap") <= 2, 0).otherwise(1)).over(order))
+    return (marked.withColumn("gap", F.col("word") - F.lag(F.col("word") + F.col("words")).over(order))
+            .withColumn("run", F.sum(F.when(F.col("gap") == 0, 0).otherwise(1)).over(order))
             .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                           F.sum("words").alias("words"), F.min_by("component", "start").alias("passage_id"),
                                           F.max("own").alias("kept"))

@@ -72,6 +72,17 @@ def test_embedded_passages_are_found_and_others_left_alone(spark, prose):
         assert texts[r.doc_id].encode()[r.start:r.end].decode() in " ".join(passage)
 
 
+def test_passages_go_on_over_white_space_and_short_lines(spark, prose):
+    rows = lambda n, width: [" ".join(prose(width)) for _ in range(n)]
+    indented, verse = "\r\n\r\n    ".join(rows(5, 12)), "\n".join(rows(15, 4))
+    headed = "\n\n\n".join(line for pair in zip(rows(4, 2), rows(4, 13)) for line in pair)
+    passages = [indented, verse, headed]
+    texts = ["\n".join([*rows(2, 30), p, *rows(2, 30)]) for p in passages for _ in range(2)]
+    found = {r.doc_id: texts[r.doc_id].encode()[r.start:r.end].decode()
+             for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {k: passages[k // 2] for k in range(6)}
+
+
 def test_benchmark_items_are_found_despite_edits(spark, prose):
     items = [prose(40) for _ in range(5)]
     texts = [" ".join(prose(50) + items[0] + prose(50)), ", ".join(prose(9) + items[1][:-1] + prose(9)).upper(),
