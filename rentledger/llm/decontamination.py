@@ -3,7 +3,7 @@
 Every benchmark item gets a SimHash fingerprint of its five-word shingles, and so does
 every window of the same number of words in a document. Fingerprints are looked up in
 eight byte-wide blocks: two that differ in at most ``RADIUS`` bits agree in some block
-up to one bit, so no pair within the radius is missed. Windows found this way are
+up to two bits, so no pair within the radius is missed. Windows found this way are
 compared with their item on the shingles themselves, weighted by how often each occurs.
 """
 
@@ -18,7 +18,7 @@ from rentledger.llm import words as W
 from rentledger.llm.storage import read
 
 WIDTH = 5
-RADIUS = 15
+RADIUS = 23
 LEAST = 0.8
 ITEMS_AT_ONCE = 20_000
 _FOUND = "doc_id long, item_id long, similarity double, start int, end int"

@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rentledger.llm import (decontamination, exact_documents, language, lines, mixing, near_documents,
-                            personal_data, repeated_passages, tool_calls, toxicity)
+                            personal_data, repeated_passages, tool_calls, toxicity, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, gone string, copy string"
 
@@ -95,6 +96,19 @@ def test_benchmark_items_are_found_despite_edits(spark, prose):
     assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 2
 
 
+def test_windows_just_similar_enough_are_found(prose):
+    def shingled(text):
+        w = words.split_words([" ".join(text).encode()], words.PUNCTUATION)
+        return words.shingles(w.hash, w.text, decontamination.WIDTH)[0]
+
+    for k in range(600):
+        item = prose(49)
+        window = [f"changed{k}" if place == 10 else word for place, word in enumerate(item)]
+        index = decontamination.ItemIndex([(k, " ".join(item))])
+        assert decontamination.similarity(shingled(item), shingled(window)) >= decontamination.LEAST
+        assert index.search(np.append(shingled(window), shingled(prose(9))))
+
+
 def test_equal_and_similar_lines_keep_their_first_occurrence(spark, prose):
     line = prose(60)
     near = " ".join(line[:-1] + ["changed"])
