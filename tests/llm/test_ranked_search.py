@@ -52,7 +52,7 @@ def search(spark, texts, items, **extra):
 
 
 def test_best_documents_equal_scoring_all(spark, texts, monkeypatch):
-    monkeypatch.setattr(R, "QUERY_CHARACTERS", 5_000)
+    monkeypatch.setattr(R, "QUERY_CHARACTERS", 60_000)
     items = [(k, texts[k]) for k in range(0, 700, 35)] + [(900 + k, t) for k, t in enumerate(ODD)] + [(990, "nowhere else"), (None, "one")]
     found = search(spark, texts, items)
     assert found == {i: best for i, t in items if i is not None and (best := every_score(texts, t)[:10])}
