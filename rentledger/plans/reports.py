@@ -11,8 +11,9 @@ from rentledger.functions.money import to_money
 from rentledger.operators import ledger as L
 from rentledger.schemas import MONEY, TABLES, TOTAL
 from rentledger.session import run_concurrently, work_path
-from rentledger.sources.sinks import publish_view, write_table
+from rentledger.sources.sinks import publish_view
 from rentledger.sources.tables import ErpTables, table_path
+from rentledger.sources.versions import Publication, publish_table
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -171,25 +172,24 @@ def kpi_financial_evolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_dashboards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the four chart datasets, replacing earlier ones, and read the long-form one back.
+    """Publish the mart and the four chart datasets at ``out`` and read the long-form one back.
 
-    The mart is small (one row per month); it is written once and each dataset
-    is a projection of the stored mart, so the ledger is aggregated only once.
+    All five change together (``sources.versions``), so no dashboard mixes old and new
+    figures. The mart is small, one row per month; the datasets are projections of the
+    stored mart, so the ledger is aggregated only once.
     """
-    out = out or work_path(spark, "dashboards")
-    m = write_table(staged_mart(spark, root), f"{out}/mart_dre_mensal")
-    return run_concurrently(
-        lambda: write_table(L.monthly_revenue(m), f"{out}/kpi_monthly_revenue"),
-        lambda: write_table(L.monthly_expenses(m), f"{out}/kpi_monthly_expenses"),
-        lambda: write_table(L.net_profit(m), f"{out}/kpi_net_profit"),
-        lambda: write_table(L.evolution(m), f"{out}/kpi_financial_evolution"),
-    )[-1]
+    new = Publication(spark, out or work_path(spark, "dashboards"))
+    m = new.write(staged_mart(spark, root), "mart_dre_mensal")
+    datasets = {"kpi_monthly_revenue": L.monthly_revenue(m), "kpi_monthly_expenses": L.monthly_expenses(m),
+                "kpi_net_profit": L.net_profit(m), "kpi_financial_evolution": L.evolution(m)}
+    written = run_concurrently(*[(lambda n=n, df=df: new.write(df, n)) for n, df in datasets.items()])
+    new.switch()
+    return written[-1]
 
 
 def full_refresh_statement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Store the monthly income statement at ``target``, replacing the earlier table whole."""
-    target = target or work_path(spark, "dre_mensal")
-    return write_table(L.income_statement(_ledger(spark, root)), target).orderBy("mes")
+    """Publish the monthly income statement at ``target``, replacing the earlier table whole."""
+    return publish_table(L.income_statement(_ledger(spark, root)), target or work_path(spark, "dre_mensal")).orderBy("mes")
 
 
 def publish_ledger_view(spark: SparkSession, root: str, name: str = "fato_financeiro") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,13 +33,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
     Overwrite makes a rerun idempotent: a run stopped midway and started again
     leaves the rows of one clean run, never two copies. Refuses a target that ``df``
-    reads from, before anything is replaced. Returns the stored rows.
+    reads from, before anything is replaced; the input files are only looked up when the
+    target exists. Tables that others read while they are replaced belong to
+    ``versions.publish_table``. Returns the stored rows.
     """
-    refuse_own_source(df, path)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    def write(mode: str) -> None:
+        w = df.write.mode(mode)
+        (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
+
+    try:
+        write("errorifexists")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        refuse_own_source(df, path)
+        write("overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,8 +5,9 @@ accounts and stacked into ledger rows; a streaming aggregate keeps one state row
 per month. There is no watermark, so a title for an old month, however late,
 still updates that month; the state holds one row per posting month, a size
 that grows with calendar time, not with the data. After every micro-batch the
-whole statement (complete mode) replaces the published copy, which makes the
-publish idempotent: a batch replayed after a restart writes the same rows.
+whole statement (complete mode) is published as a new version, so readers see the
+old statement or the new one, and a batch replayed after a restart publishes the
+same rows again.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from rentledger.operators.ledger import ledger, statement_totals
 from rentledger.schemas import TABLES
 from rentledger.session import work_path
 from rentledger.sources.tables import read_table
+from rentledger.sources.versions import publish_table, read_published
 
 
 def title_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def start_income_statement(spark: SparkSession, landing: str, accounts_root: str
                            files_per_batch: int | None = None):
     """Start the streaming statement; returns the ``StreamingQuery``.
 
-    ``files_per_batch`` caps the files each micro-batch takes from each stream, which
+    Read the statement with ``read_published(spark, out)``. ``files_per_batch`` caps the files each micro-batch takes from each stream, which
     bounds a batch's size when a backlog of files has built up.
     """
     ar = title_stream(spark, landing, "conta_receber", files_per_batch=files_per_batch)
@@ -45,7 +47,7 @@ def start_income_statement(spark: SparkSession, landing: str, accounts_root: str
     totals = statement_totals(ledger(ar, ap, accounts), month_start("data_lancamento"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        publish_table(batch, out)
 
     w = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint))
@@ -60,5 +62,4 @@ def stream_income_statement(spark: SparkSession, root: str, out: str | None = No
     out = out or f"{base}/dre_mensal"
     q = start_income_statement(spark, root, root, out, checkpoint or f"{base}/_checkpoint")
     q.awaitTermination()
-    return spark.read.schema("mes date, receita decimal(24,2), despesa decimal(24,2), "
-                             "resultado_liquido decimal(24,2)").parquet(out).orderBy("mes")
+    return read_published(spark, out).orderBy("mes")

@@ -46,7 +46,7 @@ def test_date_filters_reach_the_scan(spark, sf0001):
            "GreaterThanOrEqual(data_emissao,2025-03-01)" in plan
     fees = [line for line in plan_text(B.bill_rent_fees(spark, sf0001)).splitlines()
             if line.startswith("PushedFilters") and "data_inicio" in line]
-    assert fees and "LessThanOrEqual(data_inicio,2025-12-31)" in fees[0]
+    assert fees and "LessThan(data_inicio,2026-01-01)" in fees[0]
     assert "GreaterThanOrEqual(data_fim,2025-01-01)" in fees[0]
 
 

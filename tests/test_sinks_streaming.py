@@ -12,6 +12,7 @@ from rentledger.plans import reports as R
 from rentledger.schemas import TABLES
 from rentledger.session import build_session
 from rentledger.sources.sinks import MONTH_FOLDER, read_partitioned, write_partitioned, write_table
+from rentledger.sources.versions import read_published
 from rentledger.streaming.income_statement import start_income_statement
 from rentledger.streaming.receivable_checks import RECEIVABLE_RULES_SQL, RULES, stream_receivable_checks
 from support import assert_same, duck, duck_rows, ledger_by_hand, normal, plan_text, rows_of, statement_by_hand
@@ -76,20 +77,17 @@ def test_streaming_statement_survives_a_restart(spark, sf0001, scratch):
     ar[0]()
     ap[0]()
     start_income_statement(spark, landing, scratch, out, ck).awaitTermination()
-    partial = spark.read.parquet(out).count()
+    partial = read_published(spark, out).count()
     assert partial > 0
     # The stream stops; more files arrive, including rows for old months; it restarts from its checkpoint.
     ar[1]()
     ar[2]()
     ap[1]()
     start_income_statement(spark, landing, scratch, out, ck, files_per_batch=1).awaitTermination()
-    got = rows_of(spark.read.parquet(out).orderBy("mes"))
+    got = rows_of(read_published(spark, out).orderBy("mes"))
     assert_same(got, normal(statement_by_hand(ledger_by_hand(duck(sf0001)))), ordered=True)
 
 
-
-
-
 def test_streaming_receivable_checks_route_every_row(spark, odd, scratch):
     bad = stream_receivable_checks(spark, odd, f"{scratch}/checks")
     assert set(r.regra for r in bad.select("regra").distinct().collect()) <= set(RULES)
@@ -114,7 +112,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
     con = duck(sf0001)
     assert_same(rows_of(stream_receivable_checks(spark, landing, f"{scratch}/c")), duck_rows(con, RECEIVABLE_RULES_SQL))
     start_income_statement(spark, landing, landing, f"{scratch}/dre", f"{scratch}/ck").awaitTermination()
-    assert_same(rows_of(spark.read.parquet(f"{scratch}/dre").orderBy("mes")), normal(statement_by_hand(ledger_by_hand(con))), ordered=True)
+    assert_same(rows_of(read_published(spark, f"{scratch}/dre").orderBy("mes")), normal(statement_by_hand(ledger_by_hand(con))), ordered=True)
 
 
 def test_a_table_is_never_written_over_itself(spark, scratch):
