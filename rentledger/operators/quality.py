@@ -1,8 +1,9 @@
 """Data-quality checks: each returns the violations, so no rows means a pass.
 
-Parquet tables enforce none of the ERP's constraints, so they run as jobs. Each
-check reads a table once, whatever the number of columns it covers: per-row
-violations are built as an array of candidate findings, filtered, and exploded.
+Parquet tables enforce none of the ERP's constraints, so they run as jobs. Rules on
+single rows (required columns, ranges, date order, enum domains) are judged together in
+one scan of a table: each row lists the rules it breaks, and only those rows go further.
+Each check is a projection of these findings; ``row_findings`` serves them all at once.
 Key-based checks pre-aggregate before any shuffle: repeated keys are counted
 with a partial aggregate, and foreign keys first reduce the child's distinct
 values, find the orphans among them, then pick out the child rows holding an
@@ -12,9 +13,10 @@ by a third of all rows therefore never lands whole in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,69 +26,85 @@ from rentledger.operators.joins import StoredSet
 from rentledger.schemas import (
     DATE_ORDERS, DOMAINS, ERP_TABLES, FOREIGN_KEYS, RANGES, TABLES, UNIQUE_KEYS, key_of, required_columns,
 )
+from rentledger.session import run_concurrently
 
 RANGE_VALUE = T.DecimalType(16, 4)
+ROW_CHECKS = ["check_not_null", "check_accepted_values", "check_range", "check_date_order"]
 
-CHECKS = ["check_not_null", "check_unique", "check_accepted_values", "check_range",
-          "check_date_order", "check_foreign_keys"]
 
+def _range_ok(col: Column, lo, hi, strict_low: bool) -> Column:
+    ok = (col > F.lit(lo)) if strict_low else (col >= F.lit(lo))
+    if hi is not None:
+        ok = ok & (col <= F.lit(hi))
+    return ok
 
-def _explode_found(df: DataFrame, found: list[Column], *keep: Column) -> DataFrame:
-    """Explode the non-null entries of ``found`` into rows, keeping ``keep`` alongside."""
-    return df.select(*keep, F.explode(F.filter(F.array(*found), lambda x: x.isNotNull())).alias("__f"))
 
+def _row_rules(table: str, checks: list[str]) -> list[dict[str, str]]:
+    """The rules of ``checks`` on single rows of ``table``: SQL of what breaks each, and of the values to report."""
+    out = []
+    if "check_not_null" in checks:
+        out += [dict(check="check_not_null", column=c, bad=f"{c} IS NULL") for c in required_columns(table)]
+    if "check_accepted_values" in checks:
+        out += [dict(check="check_accepted_values", column=c, bad=f"{c} NOT IN ({', '.join(map(repr, domain))})", texto=c)
+                for (t, c), domain in DOMAINS.items() if t == table]
+    if "check_range" in checks:
+        out += [dict(check="check_range", column=c, valor=c,
+                     bad=f"{c} {'<=' if strict else '<'} {lo}" + ("" if hi is None else f" OR {c} > {hi}"))
+                for t, c, lo, hi, strict in RANGES if t == table]
+    if "check_date_order" in checks:
+        out += [dict(check="check_date_order", column=f"{a},{b}", bad=f"{b} {'<=' if strict else '<'} {a}",
+                     data_anterior=a, data_posterior=b) for t, a, b, strict in DATE_ORDERS if t == table]
+    return out
 
-def not_null(df: DataFrame, table: str) -> DataFrame:
-    """One row per (row, required column) holding NULL: ``tabela, coluna, id``."""
-    cols = required_columns(table)
-    any_null = F.lit(False)
-    for c in cols:
-        any_null = any_null | F.col(c).isNull()
-    found = [F.when(F.col(c).isNull(), F.lit(c)) for c in cols]
-    return (_explode_found(df.where(any_null), found, F.col(key_of(table)).cast("bigint").alias("id"))
-            .select(F.lit(table).alias("tabela"), F.col("__f").alias("coluna"), "id"))
 
+def row_findings(df: DataFrame, table: str, checks: list[str] = ROW_CHECKS, counts: Observation | None = None) -> DataFrame | None:
+    """One row per (row of ``df``, broken rule): ``tabela, id, verificacao, coluna`` and the values at fault.
 
-def unique(df: DataFrame, table: str, col: str) -> DataFrame:
-    """One row per non-null value of ``col`` held by two or more rows, with its count."""
-    return (df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
-              .select(F.lit(table).alias("tabela"), F.lit(col).alias("coluna"),
-                      F.col(col).cast("string").alias("valor"), F.col("count").alias("ocorrencias")))
+    The scan only lists the numbers of the rules that each row breaks; the rest is worked
+    out for the few rows that break any. ``counts`` takes the findings per rule as they pass.
+    None when ``checks`` have no rule for the table.
+    """
+    rules = _row_rules(table, checks)
+    if not rules:
+        return None
+    broken = ", ".join(f"IF({r['bad']}, {k}, NULL)" for k, r in enumerate(rules))
+    found = df.selectExpr("*", f"explode(array_compact(array({broken}))) AS __rule")
+    if counts is not None:
+        found = found.observe(counts, *[F.expr(f"count_if(__rule = {k}) AS `{r['check']}:{r['column']}`") for k, r in enumerate(rules)])
 
+    def name(field: str) -> str:
+        return f"element_at(array({', '.join(repr(r[field]) for r in rules)}), __rule + 1)"
 
-def accepted_values(df: DataFrame, table: str, domains: Mapping[str, list[str]]) -> DataFrame:
-    """Per (column, value) outside its domain, compared exactly, the number of rows holding it."""
-    found = [F.when(F.col(c).isNotNull() & ~F.col(c).isin(dom),
-                    F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")))
-             for c, dom in domains.items()]
-    return (_explode_found(df, found).groupBy("__f.coluna", "__f.valor").count()
-              .select(F.lit(table).alias("tabela"), "coluna", "valor", F.col("count").alias("linhas")))
+    def value(field: str, kind: str) -> str:
+        cases = " ".join(f"WHEN {k} THEN {r[field]}" for k, r in enumerate(rules) if field in r)
+        return f"CAST({f'CASE __rule {cases} END' if cases else 'NULL'} AS {kind}) AS {field}"
 
+    return found.selectExpr(f"'{table}' AS tabela", f"CAST({key_of(table)} AS BIGINT) AS id", f"{name('check')} AS verificacao",
+                            f"{name('column')} AS coluna", value("texto", "STRING"), value("valor", RANGE_VALUE.simpleString()),
+                            value("data_anterior", "DATE"), value("data_posterior", "DATE"))
 
-def _range_ok(col: Column, lo, hi, strict_low: bool) -> Column:
-    ok = (col > F.lit(lo)) if strict_low else (col >= F.lit(lo))
-    if hi is not None:
-        ok = ok & (col <= F.lit(hi))
-    return ok
 
+def as_check(found: DataFrame, check: str) -> DataFrame:
+    """The rows of ``found`` that belong to ``check``, in that check's columns.
 
-def in_range(df: DataFrame, table: str, rules: list[tuple[str, object, object, bool]]) -> DataFrame:
-    """One row per (row, column) whose non-null value breaks its range: ``tabela, coluna, id, valor``."""
-    found = [F.when(F.col(c).isNotNull() & ~_range_ok(F.col(c), lo, hi, strict),
-                    F.struct(F.lit(c).alias("coluna"), F.col(c).cast(RANGE_VALUE).alias("valor")))
-             for c, lo, hi, strict in rules]
-    return (_explode_found(df, found, F.col(key_of(table)).cast("bigint").alias("id"))
-            .select(F.lit(table).alias("tabela"), "__f.coluna", "id", "__f.valor"))
+    Values outside their domain are reported once each, with the number of rows holding them.
+    """
+    own = found.where(F.col("verificacao") == check)
+    if check == "check_not_null":
+        return own.select("tabela", "coluna", "id")
+    if check == "check_accepted_values":
+        return own.groupBy("tabela", "coluna", F.col("texto").alias("valor")).agg(F.count("*").alias("linhas"))
+    if check == "check_range":
+        return own.select("tabela", "coluna", "id", "valor")
+    return own.select("tabela", F.split_part("coluna", F.lit(","), F.lit(1)).alias("anterior"),
+                      F.split_part("coluna", F.lit(","), F.lit(2)).alias("posterior"), "id", "data_anterior", "data_posterior")
 
 
-def date_order(df: DataFrame, table: str, earlier: str, later: str, strict: bool) -> DataFrame:
-    """Rows whose ``later`` date is before (or, when strict, not after) ``earlier``; NULL passes."""
-    a, b = F.col(earlier), F.col(later)
-    bad = (b <= a) if strict else (b < a)
-    return df.where(bad).select(
-        F.lit(table).alias("tabela"), F.lit(earlier).alias("anterior"), F.lit(later).alias("posterior"),
-        F.col(key_of(table)).cast("bigint").alias("id"),
-        a.alias("data_anterior"), b.alias("data_posterior"))
+def unique(df: DataFrame, table: str, col: str) -> DataFrame:
+    """One row per non-null value of ``col`` held by two or more rows, with its count."""
+    return (df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
+              .select(F.lit(table).alias("tabela"), F.lit(col).alias("coluna"),
+                      F.col(col).cast("string").alias("valor"), F.col("count").alias("ocorrencias")))
 
 
 def orphan_values(child: DataFrame, col: str, parent: DataFrame, pcol: str) -> DataFrame:
@@ -152,8 +170,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def all_row_findings(tables: Mapping[str, DataFrame], checks: list[str] = ROW_CHECKS) -> DataFrame:
+    """``row_findings`` of every ERP table."""
+    return _union([found for t in ERP_TABLES if (found := row_findings(tables[t], t, checks)) is not None])
+
+
 def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([not_null(tables[t], t) for t in ERP_TABLES])
+    return as_check(all_row_findings(tables, ["check_not_null"]), "check_not_null")
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -164,30 +187,16 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
                                           F.col("__v").alias("valor"), F.col("count").alias("ocorrencias"))
 
 
-def _domains_by_table() -> dict[str, dict[str, list[str]]]:
-    out: dict[str, dict[str, list[str]]] = {}
-    for (t, c), dom in DOMAINS.items():
-        out.setdefault(t, {})[c] = dom
-    return out
-
-
 def check_accepted_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([accepted_values(tables[t], t, d) for t, d in _domains_by_table().items()])
-
-
-def _ranges_by_table() -> dict[str, list]:
-    out: dict[str, list] = {}
-    for t, c, lo, hi, strict in RANGES:
-        out.setdefault(t, []).append((c, lo, hi, strict))
-    return out
+    return as_check(all_row_findings(tables, ["check_accepted_values"]), "check_accepted_values")
 
 
 def check_range(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([in_range(tables[t], t, r) for t, r in _ranges_by_table().items()])
+    return as_check(all_row_findings(tables, ["check_range"]), "check_range")
 
 
 def check_date_order(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([date_order(tables[t], t, a, b, s) for t, a, b, s in DATE_ORDERS])
+    return as_check(all_row_findings(tables, ["check_date_order"]), "check_date_order")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], orphan_set: StoredSet | None = None) -> DataFrame:
@@ -213,44 +222,45 @@ def rules() -> list[tuple[str, str, str]]:
     return out
 
 
-RULE_SCHEMA = T.StructType([T.StructField(n, T.StringType(), False)
-                            for n in ("verificacao", "tabela", "coluna")])
-
-
-def violations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The violating rows of each check, by check name."""
-    return {
-        "check_not_null": check_not_null(tables),
-        "check_unique": check_unique(tables),
-        "check_accepted_values": check_accepted_values(tables),
-        "check_range": check_range(tables),
-        "check_date_order": check_date_order(tables),
-        "check_foreign_keys": check_foreign_keys(tables),
-    }
-
-
-def counts_of(found: Mapping[str, DataFrame]) -> DataFrame:
-    """Violation counts per rule, zero included, from each check's violating rows."""
-    parts = []
-    for name, df in found.items():
-        if name == "check_date_order":
-            coluna = F.concat_ws(",", "anterior", "posterior")
-        else:
-            coluna = F.col("coluna")
-        # Accepted values are reported per distinct value with its row count; the rest per violation.
-        rows = F.col("linhas") if name == "check_accepted_values" else F.lit(1).cast("bigint")
-        parts.append(df.select(F.lit(name).alias("verificacao"), "tabela", coluna.alias("coluna"),
-                               rows.alias("__n")))
-    counted = _union(parts).groupBy("verificacao", "tabela", "coluna").agg(F.sum("__n").alias("violacoes"))
-    spark = next(iter(found.values())).sparkSession
-    all_rules = literal_rows(spark, rules(), RULE_SCHEMA)
-    return (F.broadcast(all_rules).join(counted, ["verificacao", "tabela", "coluna"], "left")
-            .select("verificacao", "tabela", "coluna",
-                    F.coalesce("violacoes", F.lit(0)).cast("bigint").alias("violacoes")))
-
-
-def suite_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return counts_of(violations(tables))
+RULE_COUNTS = T.StructType([*[T.StructField(n, T.StringType(), False) for n in ("verificacao", "tabela", "coluna")],
+                            T.StructField("violacoes", T.LongType(), False)])
+
+
+def observed_findings(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, Observation]]:
+    """``all_row_findings`` with an ``Observation`` per table that counts each rule's findings while they are written."""
+    counts = {t: Observation(f"rules-{t}-{uuid.uuid4().hex[:8]}") for t in ERP_TABLES}
+    return _union([row_findings(tables[t], t, counts=counts[t]) for t in ERP_TABLES]), counts
+
+
+def counts_of(observed: Mapping[str, Observation], repeated: DataFrame, orphaned: DataFrame) -> DataFrame:
+    """Violations per rule, zero included: row rules as observed, key rules counted from their rows.
+
+    Every number is one per rule, a size fixed by the rule list.
+    """
+    found = {(*name.split(":"), t): n for t, o in observed.items() for name, n in o.get.items()}
+    keys = (repeated.select(F.lit("check_unique").alias("v"), "tabela", "coluna")
+            .unionByName(orphaned.select(F.lit("check_foreign_keys").alias("v"), "tabela", "coluna"))
+            .groupBy("v", "tabela", "coluna").count().collect())
+    found.update({(r.v, r.coluna, r.tabela): r["count"] for r in keys})
+    return literal_rows(repeated.sparkSession, [(v, t, c, found.get((v, c, t), 0)) for v, t, c in rules()], RULE_COUNTS)
+
+
+def suite_counts(tables: Mapping[str, DataFrame], write=None) -> DataFrame:
+    """Violations per rule of all six checks over ``tables``.
+
+    ``write(df, name)`` stores a set of violating rows and returns the stored rows: the
+    findings of all row rules as ``linhas``, repeated keys as ``check_unique`` and orphans as
+    ``check_foreign_keys``. Without it the rows are counted and dropped.
+    """
+    findings, observed = observed_findings(tables)
+
+    def judge_rows() -> None:
+        write(findings, "linhas") if write else findings.write.format("noop").mode("overwrite").save()
+
+    keep = write or (lambda df, name: df)
+    _, repeated, orphaned = run_concurrently(judge_rows, lambda: keep(check_unique(tables), "check_unique"),
+                                             lambda: keep(check_foreign_keys(tables), "check_foreign_keys"))
+    return counts_of(observed, repeated, orphaned)
 
 
 class DataQualityError(RuntimeError):

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rentledger.functions.literals import literal_rows
 from rentledger.operators import quality as Q
 from rentledger.schemas import (
     DATE_ORDERS, DOMAINS, ERP_TABLES, FOREIGN_KEYS, RANGES, UNIQUE_KEYS, key_of, required_columns,
@@ -13,6 +17,9 @@ from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import write_table
 from rentledger.sources.tables import read_table
 
+LOAD_COUNTS = T.StructType([T.StructField("tabela", T.StringType(), False),
+                            *[T.StructField(n, T.LongType(), False) for n in ("lidas", "gravadas", "quarentena")]])
+
 
 def erp_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, t) for t in ERP_TABLES}
@@ -44,16 +51,17 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_suite(spark: SparkSession, root: str, out: str | None = None,
                        fail_on_violation: bool = False) -> DataFrame:
-    """Run every check, write each check's violating rows under ``out``, and count per rule.
+    """Run every check, write the violating rows under ``out``, and count per rule.
 
-    Counts come from the written violations, so no check runs twice. With
-    ``fail_on_violation`` the run raises ``DataQualityError`` when any count is above 0.
+    All rules on single rows are judged in one scan of each table and written to
+    ``<out>/linhas``, repeated keys to ``<out>/check_unique``, orphan references to
+    ``<out>/check_foreign_keys`` and the counts to ``<out>/contagem``. The counts are taken
+    while the rows are written. With ``fail_on_violation`` the run raises
+    ``DataQualityError`` when any count is above 0.
     """
     out = out or work_path(spark, "data_quality")
-    checks = Q.violations(erp_tables(spark, root))
-    written = run_concurrently(*[(lambda n=n, df=df: write_table(df, f"{out}/{n}")) for n, df in checks.items()])
-    found = dict(zip(checks, written))
-    counts = write_table(Q.counts_of(found), f"{out}/contagem")
+    counts = write_table(Q.suite_counts(erp_tables(spark, root), lambda df, name: write_table(df, f"{out}/{name}")),
+                         f"{out}/contagem")
     if fail_on_violation:
         Q.raise_on_violations(counts)
     return counts
@@ -64,33 +72,25 @@ def load_erp_tables(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Writes ``<out>/<table>`` with the declared types and ``<out>/quarentena/<table>``
     with bad rows unchanged; a rerun replaces both. Returns one row per table, empty ones
-    too: rows read, counted from the input, and written and quarantined, counted from the files.
+    too: rows read, written and quarantined, counted while they are written.
     """
     out = out or work_path(spark, "erp")
     tables = erp_tables(spark, root)
     problems = Q.key_problems(tables)
 
-    def load(t: str) -> tuple[DataFrame, DataFrame]:
+    def load(t: str) -> tuple[str, int, int, int]:
         # Each output is its own scan with the same broadcast flags: nothing of the table is
         # cached, so the job holds no table-sized state and a lost executor just rescans.
+        good, bad = (Observation(f"{side}-{t}-{uuid.uuid4().hex[:8]}") for side in ("good", "bad"))
+        rows = F.count("*").alias("rows")
         flagged = Q.flag_bad_rows(tables, t, problems)
-        good = write_table(Q.cleaned(flagged.where(~F.col("__bad")), t), f"{out}/{t}")
-        bad = write_table(flagged.where(F.col("__bad")).drop("__bad"), f"{out}/quarentena/{t}")
-        return good, bad
-
-    def marks(rows: DataFrame, t: str, read: int, written: int, held: int) -> DataFrame:
-        return rows.select(F.lit(t).alias("tabela"), F.lit(read).alias("l"), F.lit(written).alias("g"), F.lit(held).alias("q"))
-
-    counts = []
-    for t, (good, bad) in zip(ERP_TABLES, run_concurrently(*[(lambda t=t: load(t)) for t in ERP_TABLES])):
-        counts += [marks(spark.range(1), t, 0, 0, 0), marks(tables[t], t, 1, 0, 0), marks(good, t, 0, 1, 0),
-                   marks(bad, t, 0, 0, 1)]
-    stacked = counts[0]
-    for c in counts[1:]:
-        stacked = stacked.unionByName(c)
-    return (stacked.groupBy("tabela")
-            .agg(F.sum("l").cast("bigint").alias("lidas"),
-                 F.sum("g").cast("bigint").alias("gravadas"), F.sum("q").cast("bigint").alias("quarentena")))
+        write_table(Q.cleaned(flagged.observe(good, rows, F.count_if(~F.col("__bad")).alias("kept")).where(~F.col("__bad")), t),
+                    f"{out}/{t}")
+        write_table(flagged.where(F.col("__bad")).drop("__bad").observe(bad, rows), f"{out}/quarentena/{t}")
+        return t, good.get["rows"], good.get["kept"], bad.get["rows"]
+
+    counts = run_concurrently(*[(lambda t=t: load(t)) for t in ERP_TABLES])
+    return literal_rows(spark, counts, LOAD_COUNTS)
 
 
 # --- The checks restated in plain SQL. ---

@@ -65,6 +65,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/rentledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_concurrently(*tasks, max_workers: int | None = None) -> list:
     """Run independent Spark actions (writes of separate outputs) as concurrent jobs.
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentledger.functions.dates import month_start
+from rentledger.session import path_exists
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -37,17 +37,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     target exists. Tables that others read while they are replaced belong to
     ``versions.publish_table``. Returns the stored rows.
     """
-    def write(mode: str) -> None:
-        w = df.write.mode(mode)
-        (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
-
-    try:
-        write("errorifexists")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_ALREADY_EXISTS":
-            raise
+    if path_exists(df.sparkSession, path):
         refuse_own_source(df, path)
-        write("overwrite")
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

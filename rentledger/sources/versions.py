@@ -15,22 +15,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentledger.session import path_exists
+
 _POINTER = "number long, version string, published_at timestamp"
 
 
 def _pointer(spark: SparkSession, path: str) -> DataFrame:
     """Every publication under ``path``; none when nothing was ever published there."""
-    try:
+    if path_exists(spark, f"{path.rstrip('/')}/pointer"):
         return spark.read.schema(_POINTER).parquet(f"{path.rstrip('/')}/pointer")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.range(0).select(F.lit(0).cast("long").alias("number"), F.lit("").alias("version"),
-                                     F.current_timestamp().alias("published_at"))
+    return spark.range(0).select(F.lit(0).cast("long").alias("number"), F.lit("").alias("version"),
+                                 F.current_timestamp().alias("published_at"))
 
 
 def _latest(spark: SparkSession, path: str, number: int | None = None):

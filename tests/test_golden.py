@@ -129,7 +129,7 @@ def test_cancellation_cuts_the_end_and_the_march_fee(spark, golden, scratch):
     months = {r.data_emissao.month for r in spark.read.parquet(f"{scratch}/conta_receber")
               .where("origem = 'aluguel' AND id_referencia = 2").collect()}
     assert months == {1, 2}
-    bad = Q.date_order(book, "contrato_locacao", "data_inicio", "data_fim", True).collect()
+    bad = Q.row_findings(book, "contrato_locacao", ["check_date_order"]).collect()
     assert [r.id for r in bad] == [5]
 
 

@@ -13,6 +13,7 @@ from rentledger.operators import quality as Q
 from rentledger.plans import quality as PQ
 from rentledger.schemas import ERP_TABLES, TABLES
 from rentledger.sources.tables import chart_of_accounts
+from support import plan_text
 
 TS = dt.datetime(2025, 1, 1)
 d = dt.date.fromisoformat
@@ -83,6 +84,17 @@ def test_suite_reports_and_can_fail(spark, planted, scratch):
         Q.raise_on_violations(counts)
 
 
+def test_suite_scans_a_table_once_for_row_rules_and_keeps_the_rows(spark, odd, scratch):
+    """The largest table is read once for its row rules and once for its unique key."""
+    tables = PQ.erp_tables(spark, odd)
+    scans = [plan_text(df, "simple").count("conta_receber.parquet") for df in (Q.observed_findings(tables)[0], Q.check_unique(tables))]
+    assert scans == [1, 1]
+    counts = {(r.verificacao, r.tabela, r.coluna): r.violacoes for r in PQ.data_quality_suite(spark, odd, scratch).collect()}
+    stored = spark.read.parquet(f"{scratch}/linhas").groupBy("verificacao", "tabela", "coluna").count().collect()
+    assert {tuple(r)[:3]: r["count"] for r in stored} == {k: n for k, n in counts.items() if n and k[0] in Q.ROW_CHECKS}
+    assert spark.read.parquet(f"{scratch}/check_foreign_keys").count() == sum(n for k, n in counts.items() if k[0] == "check_foreign_keys")
+
+
 def test_load_splits_rows_without_loss(spark, odd, scratch):
     counts = {r.tabela: r for r in PQ.load_erp_tables(spark, odd, scratch).collect()}
     assert set(counts) == set(ERP_TABLES)
