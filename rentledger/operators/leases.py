@@ -203,3 +203,68 @@ def vacancy_periods(properties: DataFrame, leases: DataFrame, horizon: Horizon |
     return (let.unionByName(own).select("id_imovel", free.alias("inicio"), F.date_sub("first", 1).alias("fim"), rent.alias("rent"))
             .where("rent is not null and inicio <= fim")
             .select("id_imovel", "inicio", "fim", (F.datediff("fim", "inicio") + 1).alias("dias"), "rent.valor_aluguel"))
+
+
+def lease_states(leases: DataFrame, renewals: DataFrame, cancellations: DataFrame, monthly: bool = False,
+                 renew_any: bool = False) -> DataFrame:
+    """Every state (``data_fim``, ``status``) each lease has had: its row once per state.
+
+    Adds ``versao`` 1, 2, ..., ``valido_de``, the first day of the state (null for the first),
+    and ``valido_ate``, its last (null for the last). On a day, or in a month when ``monthly``,
+    renewals come first and set the latest new end; then a cancellation ends the lease on the
+    earliest effective date, or before if it ends earlier. Both change only ``ativo`` leases;
+    with ``renew_any`` renewals extend the others too.
+
+    Events are reduced to one per lease and day before they are gathered, so a lease's list is
+    no longer than the calendar. It is folded in one pass, whatever the number of days.
+    """
+    period = month_start if monthly else F.col
+    no_date = F.lit(None).cast("date")
+    events = (renewals.select("id_contrato", period("data_renovacao").alias("em"), F.col("nova_data_fim").alias("nova"), no_date.alias("efetiva"))
+              .unionByName(cancellations.select("id_contrato", period("data_efetiva").alias("em"), no_date.alias("nova"),
+                                                F.col("data_efetiva").alias("efetiva")))
+              .where("em IS NOT NULL AND id_contrato IS NOT NULL")
+              .groupBy("id_contrato", "em").agg(F.max("nova").alias("nova"), F.min("efetiva").alias("efetiva"))
+              .groupBy("id_contrato").agg(F.sort_array(F.collect_list(F.struct("em", "nova", "efetiva"))).alias("eventos")))
+
+    def follow(states: Column, event: Column) -> Column:
+        last = F.element_at(states, -1)
+        active = F.coalesce(clean_enum(last["status"]) == "ativo", F.lit(False))
+        end = F.coalesce(event["nova"] if renew_any else F.when(active, event["nova"]), last["data_fim"])
+        cancelled = active & event["efetiva"].isNotNull()
+        new_end = F.when(cancelled, F.least(end, event["efetiva"])).otherwise(end)
+        changed = cancelled | ~new_end.eqNullSafe(last["data_fim"])
+        state = F.struct(event["em"].alias("valido_de"), new_end.alias("data_fim"),
+                         F.when(cancelled, "cancelado").otherwise(last["status"]).alias("status"))
+        return F.when(changed, F.concat(states, F.array(state))).otherwise(states)
+
+    first = F.array(F.struct(no_date.alias("valido_de"), "data_fim", "status"))
+    states = F.aggregate(F.coalesce("eventos", F.array().cast("array<struct<em:date,nova:date,efetiva:date>>")), first, follow)
+    kept = [c for c in leases.columns if c not in ("data_fim", "status")]
+    following = F.get("states", F.col("pos") + 1)["valido_de"]
+    return (leases.join(events, "id_contrato", "left").select(*kept, states.alias("states"))
+            .select("*", F.posexplode("states").alias("pos", "state"))
+            .select(*[F.col(f"state.{c}") if c in ("data_fim", "status") else F.col(c) for c in leases.columns],
+                    (F.col("pos") + 1).alias("versao"), "state.valido_de", F.date_sub(following, 1).alias("valido_ate")))
+
+
+def lease_overlaps(leases: DataFrame) -> DataFrame:
+    """For each lease, how many other leases of its property share a day with it (``sobrepostos``).
+
+    A lease overlaps all that start by its last day, less those that end before its first. Both
+    numbers are running totals over a property's days, so no pairs of leases are formed and a
+    property with very many leases costs one row per day. A lease that ends before it starts,
+    or has no property or dates, overlaps none.
+    """
+    valid = "data_fim >= data_inicio AND id_imovel IS NOT NULL"
+    days = (leases.where(valid).selectExpr("id_imovel", "stack(2, data_inicio, 1, 0, data_fim, 0, 1) AS (dia, inicia, termina)")
+            .groupBy("id_imovel", "dia").agg(F.sum("inicia").alias("inicia"), F.sum("termina").alias("termina")))
+    by_day = Window.partitionBy("id_imovel").orderBy("dia")
+    totals = days.select("id_imovel", "dia", F.sum("inicia").over(by_day).alias("started"),
+                         (F.sum("termina").over(by_day) - F.col("termina")).alias("ended"))
+    at = lambda date, value: totals.select("id_imovel", F.col("dia").alias(date), value)
+    others = F.when(F.expr(valid), F.col("started") - F.col("ended") - 1).otherwise(0)
+    return (leases.select("id_contrato", "id_imovel", "data_inicio", "data_fim")
+            .join(at("data_fim", "started"), ["id_imovel", "data_fim"], "left")
+            .join(at("data_inicio", "ended"), ["id_imovel", "data_inicio"], "left")
+            .select("id_contrato", "id_imovel", others.cast("bigint").alias("sobrepostos")))

@@ -19,7 +19,7 @@ from rentledger.functions.draws import uniform
 from rentledger.functions.literals import literal_rows
 from rentledger.functions.money import dec, round_money
 from rentledger.functions.text import clean_enum
-from rentledger.operators.ids import number_rows
+from rentledger.operators.ids import number_any
 from rentledger.operators.joins import account_id, small_side
 from rentledger.operators.periods import active_months, monthly_total
 from rentledger.schemas import (
@@ -184,14 +184,12 @@ def accrue_revenue_tax(ar: DataFrame, accounts: DataFrame, horizon: Horizon | No
                    recorrente=F.lit(False))))
 
 
-def number_titles(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Number one side's titles 1, 2, ... in a total order of all their columns.
+def number_titles(rows: DataFrame) -> DataFrame:
+    """Number one side's titles 1, 2, ...; a rerun numbers the same table alike.
 
-    Rows that tie on every column are identical, so a rerun numbers the same table.
+    Each task's rows come out by issue date, so that readers of a few months skip row groups.
     """
-    order = [F.col(c).asc_nulls_last() for c in ["data_emissao", "origem", "id_conta"]
-             + [c for c in columns if c not in ("data_emissao", "origem", "id_conta")]]
-    return number_rows(rows, order, "id_titulo", start=0)
+    return number_any(rows, "id_titulo").sortWithinPartitions("data_emissao")
 
 
 def as_postings(df: DataFrame, side: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentledger.functions.dates import Horizon
+from rentledger.functions.text import clean_enum
 from rentledger.operators import leases as LS
 from rentledger.operators import ledger as L
 from rentledger.operators import postings as P
@@ -19,6 +20,7 @@ from rentledger.plans.sql import clean
 from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import publish_view, write_table
 from rentledger.sources.tables import ErpTables
+from rentledger.sources.versions import publish_table
 
 
 def open_leases(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -134,8 +136,18 @@ def annual_close(spark: SparkSession, root: str, horizon: Horizon | None = None,
     return publish_view(L.income_statement(fato), "dre_mensal")
 
 
-def _within(col, lo: dt.date, hi: dt.date):
-    return (col >= F.lit(lo)) & (col < F.lit(hi))
+def lease_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish every state each lease has had, with the days on which it held, and read the history back."""
+    t = ErpTables(spark, root)
+    book = t.contrato_locacao.select("id_contrato", "data_fim", clean_enum("status").alias("status"))
+    history = LS.lease_states(book, t.renovacao_contrato, t.cancelamento_contrato)
+    return publish_table(history.select("id_contrato", "versao", "valido_de", "valido_ate", "data_fim", "status"),
+                         out or work_path(spark, "lease_history"))
+
+
+def lease_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """For each lease, the number of other leases of its property that overlap it."""
+    return LS.lease_overlaps(ErpTables(spark, root).contrato_locacao)
 
 
 def monthly_lease_replay(spark: SparkSession, root: str, horizon: Horizon | None = None,
@@ -144,32 +156,24 @@ def monthly_lease_replay(spark: SparkSession, root: str, horizon: Horizon | None
 
     For each month m, the renewals dated in m (latest new end per lease) and then
     the cancellations effective in m (earliest per active lease) are applied to the
-    book as month m-1 left it, and month m is billed from the result. Each month's
-    book is checkpointed to the shared folder, which cuts the lineage that would
-    otherwise grow with every month and lets a lost executor recompute from the
-    last month instead of from the start. Returns the rent receivables of all
-    months, written under ``out``.
+    book as month m-1 left it, and month m is billed from the result. A lease's months
+    depend on no other lease, so each lease is replayed by itself in one pass, and every
+    state it had is billed for the months in which it held. Writes the book as the last
+    month left it and returns the rent receivables of all months, both under ``out``.
     """
     h = Horizon.of(horizon)
     t = ErpTables(spark, root)
     out = out or work_path(spark, "monthly_lease_replay")
-    # Hash-partitioned by lease id once: the partitioning survives each month's left joins
-    # and checkpoints, so when a month's events are too large to broadcast only they shuffle.
-    book = t.contrato_locacao.select(*LS.LEASE_COLUMNS).repartition("id_contrato")
-    renewals, cancels, accounts = t.renovacao_contrato, t.cancelamento_contrato, t.plano_contas
-    bills = []
-    for m in h.months():
-        nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        book = LS.cancel_leases(LS.apply_renewals(book, renewals.where(_within(F.col("data_renovacao"), m, nxt))),
-                                cancels.where(_within(F.col("data_efetiva"), m, nxt)))
-        book = book.checkpoint(eager=True)
-        month = Horizon(m, nxt - dt.timedelta(days=1))
-        bills.append(P.bill_rent_fees(book, accounts, month, seed))
-    result = bills[0]
-    for b in bills[1:]:
-        result = result.unionByName(b)
-    write_table(book, f"{out}/contrato_locacao")
-    return write_table(result, f"{out}/conta_receber")
+    # Whole months, also where the horizon begins or ends inside one.
+    whole = Horizon(h.start.replace(day=1), (h.end.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1))
+    states = LS.lease_states(t.contrato_locacao.select(*LS.LEASE_COLUMNS),
+                             t.renovacao_contrato.where(whole.contains("data_renovacao")),
+                             t.cancelamento_contrato.where(whole.contains("data_efetiva")), monthly=True, renew_any=True)
+    held = states.withColumns({"data_inicio": F.greatest("data_inicio", "valido_de"),
+                               "data_fim": F.when(F.col("data_fim").isNotNull(), F.least("data_fim", "valido_ate"))})
+    return run_concurrently(
+        lambda: write_table(states.where("valido_ate IS NULL").select(*LS.LEASE_COLUMNS), f"{out}/contrato_locacao"),
+        lambda: write_table(P.bill_rent_fees(held, t.plano_contas, h, seed), f"{out}/conta_receber"))[1]
 
 
 # --- Plain-SQL statements of some of these jobs. ---
@@ -322,3 +326,12 @@ SELECT mes, id_contrato, mes + CAST(floor({day} * 8) AS INTEGER) AS data_renovac
        CAST(data_fim + INTERVAL 12 MONTH AS DATE) AS nova_data_fim
 FROM t
 """
+
+
+LEASE_OVERLAPS_SQL = """
+SELECT l.id_contrato, l.id_imovel, COUNT(o.id_contrato) AS sobrepostos
+FROM contrato_locacao l LEFT JOIN contrato_locacao o
+  ON o.id_imovel = l.id_imovel AND o.id_contrato <> l.id_contrato AND o.data_fim >= o.data_inicio
+ AND l.data_fim >= l.data_inicio AND o.data_inicio <= l.data_fim AND o.data_fim >= l.data_inicio
+GROUP BY 1, 2
+"""

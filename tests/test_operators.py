@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from rentledger.functions.dates import Horizon
 from rentledger.functions.draws import uniform
 from rentledger.functions.text import clean_enum
-from rentledger.operators.ids import number_rows
+from rentledger.operators.ids import number_any, number_rows
 from rentledger.operators.periods import active_months, candidate_months
 from rentledger.operators.sampling import assign_member, sample_n, sample_per_group
+from support import plan_text
 
 d = dt.date.fromisoformat
 H = Horizon(d("2025-01-01"), d("2025-12-31"))
@@ -135,3 +136,19 @@ def test_late_share_of_rent_fees(spark, sf001):
     assert bad.count() == 0
     again = bill_rent_fees(spark, sf001, seed=43).agg(F.avg(late.cast("double"))).first()[0]
     assert again != row.share
+
+
+def test_numbers_in_any_order_follow_the_rows(spark):
+    """Made-up rows with repeats and NULLs that stand in different columns."""
+    rows = [(k % 50, None if k % 7 else k, "x" if k % 3 else None) for k in range(3000)] + [(1, None, None), (None, 1, None)]
+    df = spark.createDataFrame(rows, "a long, b long, c string")
+    found = number_any(df.repartition(7), "id", start=10)
+    assert found.columns == ["id", "a", "b", "c"]
+    numbered = {r.id: tuple(r)[1:] for r in found.collect()}
+    assert sorted(numbered) == list(range(11, 11 + len(rows)))
+    assert sorted(map(str, numbered.values())) == sorted(map(str, rows))
+    again = {r.id: tuple(r)[1:] for r in number_any(df.coalesce(1).orderBy("b"), "id", start=10).collect()}
+    assert again == numbered
+    plan = plan_text(found, "simple")
+    assert "rangepartitioning" not in plan and "SinglePartition" in plan  # only the buckets' counts meet in one task
+    assert number_any(df.where("false"), "id").count() == 0
