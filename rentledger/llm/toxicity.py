@@ -82,32 +82,34 @@ def fit(at: np.ndarray, f: np.ndarray, toxic: np.ndarray, prior: float, steps: i
 def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    Documents with toxic = 1 are the confirmed ones; every other document is
-    unlabelled. The share of toxic ones among labelled documents is the class prior.
-    About ``SAMPLE_TOXIC`` and ``SAMPLE_UNLABELLED`` documents are read, drawn by a hash
-    of doc_id, so training does not grow with the corpus. Without any confirmed
-    toxic document every text scores the prior, 0.01.
+    Documents with toxic = 1 are the confirmed ones. The unlabelled ones are drawn from all
+    documents, toxic ones included, since the risk estimate subtracts their expected share.
+    The share of toxic ones among labelled documents is that class prior. About
+    ``SAMPLE_TOXIC`` and ``SAMPLE_UNLABELLED`` documents are drawn by a hash of doc_id before
+    any text is read, so training does not grow with the corpus and no text is shuffled.
+    Without any confirmed toxic document every text scores the prior, 0.01.
     """
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = marks.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     prior = min(0.5, max(0.01, (known.toxic or 0) / max(1, known.n)))
-    rest = max(1, docs.count() - (known.toxic or 0))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1_000_000
-    toxic = F.coalesce(F.col("toxic"), F.lit(0)) == 1
-    share = F.when(toxic, SAMPLE_TOXIC / max(1, known.toxic or 0)).otherwise(SAMPLE_UNLABELLED / rest)
+
+    def drawn(seed: int, most: int, of: int):
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000_000)) < int(1e9 * min(1, most / max(1, of)))
 
     def run(batches):
         for batch in batches:
             at, f = features(batch.column("text").to_pylist())
             cut = np.searchsorted(at, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array([f[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())],
-                names=["toxic", "features"])
-
-    rows = (docs.where(draw < SAMPLE_UNLABELLED / rest).select("doc_id", "text").join(marks, "doc_id", "left")
-            .where(~toxic).unionByName(docs.select("doc_id", "text").join(marks.where("toxic = 1"), "doc_id"))
-            .where(draw < share).orderBy("doc_id").select(toxic.alias("toxic"), "text")
-            .mapInArrow(run, "toxic boolean, features binary").toArrow())
+                [batch.column("doc_id"), batch.column("toxic"), pa.array([f[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())],
+                names=["doc_id", "toxic", "features"])
+
+    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    confirmed = F.broadcast(marks.where("toxic = 1").where(drawn(5, SAMPLE_TOXIC, known.toxic or 0)).select("doc_id"))
+    rows = (text.join(confirmed, "doc_id").withColumn("toxic", F.lit(True))
+            .unionByName(text.where(drawn(6, SAMPLE_UNLABELLED, docs.count())).withColumn("toxic", F.lit(False)))
+            .mapInArrow(run, "doc_id long, toxic boolean, features binary").toArrow()
+            .sort_by([("toxic", "ascending"), ("doc_id", "ascending")]))
     found = [np.frombuffer(b, np.int32) for b in rows.column("features").to_pylist()]
     mark = np.array(rows.column("toxic").to_pylist(), bool)
     if not mark.any():
