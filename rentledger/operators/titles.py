@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentledger.functions.dates import Horizon, month_start
+from rentledger.functions.dates import Horizon, month_spine, month_start
 from rentledger.functions.money import total
 from rentledger.functions.text import clean_enum
-from rentledger.operators.postings import bill_rent_fees, commission_installments
+from rentledger.operators.postings import (
+    accrue_revenue_tax, bill_rent_fees, commission_installments, recurring_expenses,
+)
 from rentledger.schemas import MONEY, TOTAL
 
 SIDES = ("AR", "AP")
@@ -130,3 +132,52 @@ def audit_billing(leases: DataFrame, sales: DataFrame, receivables: DataFrame, a
             .select("origem", "id_referencia", "mes", "esperado", "lancado", "titulos",
                     F.when(F.col("titulos") == 0, "faltante").when(F.col("due") == 0, "indevido")
                     .otherwise("divergente").alias("situacao")))
+
+
+def tenant_statements(receivables: DataFrame) -> DataFrame:
+    """Every rent fee charged to a tenant and every payment, in order of date, with the balance after it.
+
+    ``receivables`` are current titles. A day's movements are added up first, so balances run
+    over one row per tenant and day, and a tenant with very many titles is spread over the days.
+    """
+    titles = receivables.where((clean_enum("origem") == "aluguel") & F.col("id_pessoa").isNotNull()
+                               & F.coalesce(clean_enum("status") != "cancelado", F.lit(True)))
+    moves = titles.selectExpr("id_pessoa", "id_titulo", "stack(2, 'emissao', data_emissao, valor, 'pagamento', data_pagamento, "
+                              f"CAST(-valor AS {MONEY.simpleString()})) AS (movimento, data, valor)").where("data IS NOT NULL")
+    day = Window.partitionBy("id_pessoa", "data").orderBy("movimento", "id_titulo")
+    before = Window.partitionBy("id_pessoa").orderBy("data").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (moves.groupBy("id_pessoa", "data").agg(total(F.col("valor")).alias("moved"))
+               .select("id_pessoa", "data", F.coalesce(F.sum("moved").over(before), F.lit(0)).alias("opening")))
+    balance = F.col("opening") + F.coalesce(F.sum("valor").over(day), F.lit(0))
+    return (moves.join(opening, ["id_pessoa", "data"])
+            .select("id_pessoa", "id_titulo", "movimento", "data", "valor", balance.cast(TOTAL).alias("saldo")))
+
+
+def cash_forecast(receivables: DataFrame, payables: DataFrame, leases: DataFrame, accounts: DataFrame, horizon: Horizon) -> DataFrame:
+    """What each month of ``horizon`` should bring in and cost, and the balance up to it.
+
+    Open titles (``receivables`` and ``payables`` are current ones) count in the month they are
+    due, overdue ones in the first month. Expected income is the fees of the lease book;
+    expected costs are the fixed ones and the tax on those fees.
+    """
+    months = month_spine(leases.sparkSession, horizon)
+    first, last = horizon.months()[0], horizon.months()[-1]
+
+    def still_open(titles: DataFrame, name: str) -> DataFrame:
+        due = F.greatest(month_start("data_vencimento"), F.when(F.col("data_vencimento").isNotNull(), F.lit(first)))
+        return (titles.where((F.col("data_pagamento").isNull() | (F.col("data_pagamento") >= F.lit(horizon.start)))
+                             & F.coalesce(clean_enum("status") != "cancelado", F.lit(True)))
+                .groupBy(due.alias("mes")).agg(F.sum("valor").alias(name)).where(F.col("mes") <= F.lit(last)))
+
+    fees = (bill_rent_fees(leases, accounts, horizon).groupBy("id_conta", "data_emissao").agg(total(F.col("valor")).alias("valor")))
+    costs = (recurring_expenses(accounts, horizon).select("data_emissao", "valor")
+             .unionByName(accrue_revenue_tax(fees, accounts, horizon).select("data_emissao", "valor")))
+    parts = [still_open(receivables, "aberto_receber"), still_open(payables, "aberto_pagar"),
+             fees.groupBy(F.col("data_emissao").alias("mes")).agg(F.sum("valor").alias("previsto_receber")),
+             costs.groupBy(F.col("data_emissao").alias("mes")).agg(F.sum("valor").alias("previsto_pagar"))]
+    for part in parts:  # each holds one row per month at most
+        months = months.join(part, "mes", "left")
+    names = ["aberto_receber", "previsto_receber", "aberto_pagar", "previsto_pagar"]
+    filled = months.select("mes", *[F.coalesce(c, F.lit(0)).cast(TOTAL).alias(c) for c in names])
+    saved = F.expr("aberto_receber + previsto_receber - aberto_pagar - previsto_pagar")
+    return filled.withColumn("saldo", F.sum(saved).over(Window.orderBy("mes")).cast(TOTAL))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rentledger.functions.money import to_money
 from rentledger.operators import ledger as L
+from rentledger.operators import star as S
+from rentledger.plans.sql import clean
 from rentledger.schemas import MONEY, TABLES, TOTAL
 from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import publish_view
@@ -192,6 +194,24 @@ def full_refresh_statement(spark: SparkSession, root: str, target: str | None =
     return publish_table(L.income_statement(_ledger(spark, root)), target or work_path(spark, "dre_mensal")).orderBy("mes")
 
 
+def publish_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the ledger as ``fato`` with the dimensions ``dim_mes``, ``dim_conta``, ``dim_pessoa`` and ``dim_imovel``.
+
+    All five change together. Returns the published ledger per month, account code and type of
+    person and property.
+    """
+    t = ErpTables(spark, root)
+    new = Publication(spark, out or work_path(spark, "star_schema"))
+    people, properties, _ = run_concurrently(
+        lambda: new.write(S.person_dimension(t.pessoa), "dim_pessoa"),
+        lambda: new.write(S.property_dimension(t.imovel), "dim_imovel"),
+        lambda: new.write(S.account_dimension(t.plano_contas), "dim_conta"))
+    fact = new.write(S.fact_table(_ledger(spark, root), people, properties), "fato")
+    new.write(S.month_dimension(fact), "dim_mes")
+    new.switch()
+    return S.breakdown(fact, people, properties)
+
+
 def publish_ledger_view(spark: SparkSession, root: str, name: str = "fato_financeiro") -> DataFrame:
     """Create or replace the ledger view ``name`` and read it back; later reads see files added since."""
     staged = lambda m: f"{name}_{m}"
@@ -251,3 +271,17 @@ SELECT CAST(date_trunc('month', d) AS DATE) AS mes,
        CAST(SUM(valor) AS DECIMAL(24,2)) AS resultado_liquido
 FROM fato GROUP BY 1 ORDER BY 1
 """
+
+STAR_SCHEMA_SQL = f"""
+WITH f AS (SELECT data_emissao, valor, id_conta, id_pessoa, id_imovel FROM conta_receber
+           UNION ALL SELECT data_emissao, -valor, id_conta, NULL, NULL FROM conta_pagar),
+p AS (SELECT id_pessoa, {clean('tipo')} AS tipo FROM pessoa), i AS (SELECT id_imovel, {clean('tipo')} AS tipo FROM imovel)
+SELECT CAST(date_trunc('month', data_emissao) AS DATE) AS mes, codigo,
+       CASE WHEN f.id_pessoa IS NULL THEN 'nenhum' WHEN p.tipo IN ('cliente', 'consultor', 'gerente', 'socio') THEN p.tipo
+            ELSE 'desconhecido' END AS tipo_pessoa,
+       CASE WHEN f.id_imovel IS NULL THEN 'nenhum' WHEN i.tipo IN ('apartamento', 'casa', 'comercial') THEN i.tipo
+            ELSE 'desconhecido' END AS tipo_imovel,
+       COUNT(*) AS linhas, CAST(SUM(valor) AS DECIMAL(24,2)) AS valor
+FROM f JOIN plano_contas USING (id_conta) LEFT JOIN p ON p.id_pessoa = f.id_pessoa LEFT JOIN i ON i.id_imovel = f.id_imovel
+GROUP BY 1, 2, 3, 4
+"""

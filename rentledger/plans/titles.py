@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from rentledger.functions.dates import Horizon, month_start
 from rentledger.functions.money import total
 from rentledger.operators import leases as R
 from rentledger.operators import titles as O
-from rentledger.plans.sql import clean
+from rentledger.plans.books import bill_rent_fees_sql, recurring_expenses_sql
+from rentledger.plans.sql import clean, months_cte
 from rentledger.schemas import TABLES
 from rentledger.session import run_concurrently, work_path
 from rentledger.sources.sinks import read_partitioned, write_partitioned, write_table
@@ -41,6 +44,22 @@ def title_balances(spark: SparkSession, root: str) -> DataFrame:
     return O.title_balances(_titles(spark, root))
 
 
+def tenant_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Account statement of every tenant: fees and payments by date, with the balance after each."""
+    return O.tenant_statements(O.current_titles(ErpTables(spark, root).conta_receber))
+
+
+#: The year after the last one on the books.
+FORECAST = Horizon(dt.date(2026, 7, 1), dt.date(2027, 6, 30))
+
+
+def cash_forecast(spark: SparkSession, root: str, horizon: Horizon = FORECAST) -> DataFrame:
+    """Money coming in and going out in each month of the horizon, and the running balance."""
+    t = ErpTables(spark, root)
+    return O.cash_forecast(O.current_titles(t.conta_receber), O.current_titles(t.conta_pagar), t.contrato_locacao,
+                           t.plano_contas, horizon)
+
+
 def audit_billing(spark: SparkSession, root: str, horizon: Horizon | None = None) -> DataFrame:
     """Missing, undue and wrong receivables of leases and sales in the horizon."""
     t = ErpTables(spark, root)
@@ -149,3 +168,33 @@ UNION ALL
 SELECT 'conta_pagar', CAST(date_trunc('month', data_vencimento) AS DATE), status,
        COUNT(*), CAST(SUM(valor) AS DECIMAL(24,2)) FROM conta_pagar GROUP BY 2, 3
 """
+
+
+TENANT_STATEMENTS_SQL = f"""
+WITH t AS (SELECT * FROM {_current_sql('conta_receber')} WHERE {clean('origem')} = 'aluguel' AND id_pessoa IS NOT NULL
+             AND {clean('status')} IS DISTINCT FROM 'cancelado'),
+m AS (SELECT id_pessoa, id_titulo, 'emissao' AS movimento, data_emissao AS data, valor FROM t WHERE data_emissao IS NOT NULL
+      UNION ALL SELECT id_pessoa, id_titulo, 'pagamento', data_pagamento, -valor FROM t WHERE data_pagamento IS NOT NULL)
+SELECT *, SUM(valor) OVER (PARTITION BY id_pessoa ORDER BY data, movimento, id_titulo) AS saldo FROM m
+"""
+
+
+def cash_forecast_sql(horizon: Horizon = FORECAST) -> str:
+    first, last = horizon.months()[0], horizon.months()[-1]
+
+    def still_open(table: str) -> str:
+        return f"""COALESCE((SELECT SUM(valor) FROM {_current_sql(table)} t
+          WHERE (data_pagamento IS NULL OR data_pagamento >= DATE '{horizon.start}') AND {clean('status')} IS DISTINCT FROM 'cancelado'
+            AND greatest(date_trunc('month', data_vencimento), DATE '{first}') = mes AND data_vencimento <= last_day(DATE '{last}')), 0)"""
+
+    return f"""
+WITH {months_cte(horizon, 'meses')},
+f AS (SELECT mes, {still_open('conta_receber')} AS aberto_receber,
+        COALESCE((SELECT SUM(valor) FROM ({bill_rent_fees_sql(horizon)}) WHERE data_emissao = mes), 0) AS previsto_receber,
+        {still_open('conta_pagar')} AS aberto_pagar,
+        COALESCE((SELECT SUM(valor) FROM ({recurring_expenses_sql(horizon)}) WHERE data_emissao = mes), 0) AS fixo
+      FROM meses),
+p AS (SELECT mes, aberto_receber, previsto_receber, aberto_pagar,
+             fixo + greatest(0, round(previsto_receber * 0.08, 2)) AS previsto_pagar FROM f)
+SELECT *, SUM(aberto_receber + previsto_receber - aberto_pagar - previsto_pagar) OVER (ORDER BY mes) AS saldo FROM p
+"""

@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from rentledger.functions.dates import Horizon
 from rentledger.operators import leases as L
+from rentledger.operators import titles as T
 from rentledger.plans import titles as P
 from rentledger.schemas import TABLES
 from support import assert_same, duck, duck_rows, rows_of
@@ -17,6 +19,8 @@ JOBS = [
     (P.agent_renewals, P.AGENT_RENEWALS_SQL),
     (P.vacancy_periods, P.VACANCY_PERIODS_SQL),
     (P.access_layouts, P.ACCESS_LAYOUTS_SQL),
+    (P.tenant_statements, P.TENANT_STATEMENTS_SQL),
+    (P.cash_forecast, P.cash_forecast_sql()),
 ]
 
 
@@ -56,3 +60,37 @@ def test_vacancies_join_touching_and_nested_leases(spark):
                                    (3, "casa", None, None, " Vendido", None)], TABLES["imovel"])
     rows = L.vacancy_periods(homes, leases, (day(1, 1), day(1, 31))).orderBy("id_imovel", "inicio").collect()
     assert [(r.id_imovel, r.inicio.day, r.fim.day, r.dias) for r in rows] == [(1, 1, 4, 4), (1, 26, 31, 6), (2, 1, 31, 31)]
+
+
+def _receivable(k, value, issued, due, paid=None, status="aberto", person=5, origin="aluguel"):
+    return (k, 1, origin, 9, issued, due, paid, Decimal(value), status, person, 6)
+
+
+def test_statement_of_a_tenant_by_hand(spark):
+    """Made-up titles: two on one day, one paid before it was issued, one cancelled, one without a tenant."""
+    day = lambda m, n: dt.date(2025, m, n)
+    rows = [_receivable(2, "10.00", day(1, 1), day(1, 6), day(1, 9)), _receivable(1, "5.00", day(1, 1), day(1, 6)),
+            _receivable(3, "-2.00", day(2, 1), day(2, 6), day(1, 1)), _receivable(4, "7.00", day(2, 1), day(2, 6), status=" Cancelado"),
+            _receivable(5, "8.00", day(2, 1), day(2, 6), person=None), _receivable(6, "1.00", day(3, 1), day(3, 6), person=8)]
+    found = T.tenant_statements(spark.createDataFrame(rows, TABLES["conta_receber"])).orderBy("id_pessoa", "data", "movimento", "id_titulo").collect()
+    assert [(r.id_pessoa, r.id_titulo, r.movimento, r.data, str(r.valor), str(r.saldo)) for r in found] == [
+        (5, 1, "emissao", day(1, 1), "5.00", "5.00"), (5, 2, "emissao", day(1, 1), "10.00", "15.00"),
+        (5, 3, "pagamento", day(1, 1), "2.00", "17.00"), (5, 2, "pagamento", day(1, 9), "-10.00", "7.00"),
+        (5, 3, "emissao", day(2, 1), "-2.00", "5.00"), (8, 6, "emissao", day(3, 1), "1.00", "1.00")]
+
+
+def test_forecast_of_two_months_by_hand(spark):
+    """One lease of 100.00 a month, fixed costs of 40,200.00, and open titles before, in and after the horizon."""
+    day, d = lambda m, n: dt.date(2026, m, n), Decimal
+    from rentledger.sources.tables import chart_of_accounts
+    lease = (9, 5, 6, 7, day(1, 1), day(7, 20), d("1000.00"), d("0.1000"), "ativo", None)
+    ar = [_receivable(1, "30.00", day(1, 1), day(1, 6)), _receivable(2, "4.00", day(7, 1), day(8, 6)),
+          _receivable(3, "500.00", day(7, 1), day(9, 6)), _receivable(4, "600.00", day(1, 1), day(7, 6), day(6, 30), "pago"),
+          _receivable(5, "1.00", day(1, 1), day(7, 6), day(7, 1), "pago")]
+    ap = [(1, 3, "despesa_fixa", "x", day(1, 1), day(7, 5), None, d("2.50"), "aberto", None)]
+    found = T.cash_forecast(spark.createDataFrame(ar, TABLES["conta_receber"]), spark.createDataFrame(ap, TABLES["conta_pagar"]),
+                            spark.createDataFrame([lease], TABLES["contrato_locacao"]), chart_of_accounts(spark),
+                            Horizon(day(7, 1), day(8, 31))).orderBy("mes").collect()
+    assert [tuple(map(str, r)) for r in found] == [
+        ("2026-07-01", "31.00", "100.00", "2.50", "40208.00", "-40079.50"),
+        ("2026-08-01", "4.00", "0.00", "0.00", "40200.00", "-80275.50")]
