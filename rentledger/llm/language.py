@@ -85,9 +85,10 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, probability); undetermined with 0 for a text without letters or a model without languages."""
-        words = words_of(text)
-        if not words or not self.langs:
+        # Characters such as fractions and circled digits belong to words, but are no letters.
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
+        words = words_of(text)
         known = self.index[0]
         total = self.table[[known[w] for w in words if w in known]].sum(axis=0)
         grams, weight = [], []

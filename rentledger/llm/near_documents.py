@@ -41,9 +41,8 @@ def most_bits(least: int, samples: int = BANDS * ROWS, bits: int = SKETCH_BITS)
 def _signatures(width: int):
     def run(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, raw in W.chunks(batch.column(1).to_pylist()):
-                own = ids[first:first + len(raw)]
+                own = batch.column(0).slice(first, len(raw))
                 w = W.split_words(raw)
                 h, text = W.distinct(*W.shingles(w.hash, w.text, width))
                 begin = W.group_starts(text)
@@ -61,7 +60,7 @@ def _signatures(width: int):
                     for k, b, s in zip(filled, bands, odd_sketches(samples)):
                         keys[k], sketches[k] = b, s.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own, pa.int64()), pa.array(n), pa.array(s1), pa.array(s2),
+                    [own, pa.array(n), pa.array(s1), pa.array(s2),
                      pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
                     names=["id", "n", "s1", "s2", "keys", "sketch"])
     return run
@@ -97,15 +96,16 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, least: int = 80) ->
     sets of distinct ``width``-word shingles; ``component_id`` is the smallest doc_id a
     document reaches over links, and the document with that id is kept. A document
     with fewer words has one shingle, all its words. Null, empty and blank texts have
-    none and are linked with nothing. Ids must be unique and not null; other columns
-    are ignored. An empty table gives an empty result.
+    none and are linked with nothing. So are rows without a doc_id, which are kept and have
+    no ``component_id``; rows that share one count as linked. Other columns are ignored. An
+    empty table gives an empty result.
 
     Documents with equal sets are reduced to one before banding, so thousands of
     exact copies cost one row.
     """
     text = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     signed = stage(text.mapInArrow(_signatures(width), _SIGNATURE), "signatures")
-    classes = stage(signed.where("n > 0").groupBy("s1", "s2").agg(F.min("id").alias("first")), "equal-sets")
+    classes = stage(signed.where("n > 0 and id is not null").groupBy("s1", "s2").agg(F.min("id").alias("first")), "equal-sets")
     alone = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     family, shared = families(alone.select("id", F.explode("keys").alias("key")))
     members = alone.select("id", "n").join(family, "id")
@@ -115,11 +115,11 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, least: int = 80) ->
     linked = link_teams(sets, least, _close(least))
     reached = (classes.join(linked.withColumnRenamed("id", "first"), "first", "left")
                .select("s1", "s2", F.coalesce("component", "first").alias("reached")))
-    component = F.coalesce("reached", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("reached", "id"))
     return (signed.select("id", "n", F.when(F.col("n") > 0, F.col("s1")).alias("s1"), "s2")
             .join(reached, ["s1", "s2"], "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                    (component == F.col("id")).alias("kept")))
+                    component.eqNullSafe(F.col("id")).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:

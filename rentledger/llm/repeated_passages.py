@@ -103,9 +103,10 @@ def repeated_passages(docs: DataFrame, least: int = 80, least_words: int = LEAST
     under ``least_words`` words are left out. ``passage_id`` is the same for passages that begin alike.
     ``kept`` marks those holding the first occurrence, by doc_id and position, of any of
     their paragraphs; cutting the others removes only text that stays elsewhere. Null and
-    empty texts have no passages. Other columns are ignored.
+    empty texts, and rows without a doc_id, have no passages; rows that share one count as
+    one document. Other columns are ignored.
     """
-    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null and doc_id is not null")
     pieces = stage(text.mapInArrow(_pieces, _PIECES), "paragraphs")
     place = F.struct("doc_id", "start", "end")
     found = stage(pieces.groupBy("piece").agg(F.count("*").alias("copies"), F.min(place).alias("at"),
