@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from rentledger.llm.storage import stage
 
 _USES = r'"\$result":"([^"\\]+)"'
-TYPES = ("string", "integer", "boolean")
+#: Parameter types, and how Spark names the values of each.
+TYPES = {"string": "STRING", "integer": r"BIGINT|DECIMAL\(\d+,0\)", "number": r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)",
+         "boolean": "BOOLEAN", "array": "ARRAY<.*", "object": "OBJECT<.*"}
 #: Turns numbered in one group; longer conversations are numbered group by group.
 TURNS_AT_ONCE = 10_000
 
@@ -65,13 +67,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text); ``results`` has
     conv_id, turn, call_id and content; ``parameters`` has name, parameter, type (one
-    of ``TYPES``) and required, one row per parameter of each tool. Other columns are ignored.
+    of ``TYPES``) and required, one row per parameter of each tool, and may have ``allowed``,
+    an array of the values a parameter may take, as canonical JSON. Other columns are ignored.
 
     ``position`` counts a conversation's calls from 1, used calls first, then by turn.
     ``record`` is canonical JSON of the call and its result. ``problem`` is null for a
     sound call, or the first that holds of: ``bad json`` (arguments are null or not an
-    object), ``unknown tool``, ``missing parameter``, ``unknown parameter``, ``wrong type``,
-    ``cycle`` (the call depends on itself; placed last), ``no result``. Of repeated calls or results with
+    object), ``unknown tool``, ``missing parameter``, ``unknown parameter``, ``wrong type``
+    (JSON null has none of the types), ``value not allowed``, ``cycle`` (the call depends on itself; placed last), ``no result``. Of repeated calls or results with
     one id in a conversation, the earliest counts. Rows without conv_id or call_id are left out.
     """
     key = ["conv_id", "call_id"]
@@ -81,22 +84,30 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
         return df.dropna(subset=key).groupBy(*key).agg(row).select(*key, "row.*")
 
     called = stage(earliest(calls, "name", "arguments").withColumn("canonical", canonical(F.col("arguments"))), "calls")
-    given = F.when(F.col("canonical").startswith("{"), F.from_json("canonical", "map<string,string>"))
-    tools = parameters.groupBy("name").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("parameters"))
+    given = F.when(F.col("canonical").startswith("{"), F.from_json("canonical", "map<string,variant>"))
+    allowed = F.col("allowed") if "allowed" in parameters.columns else F.lit(None).cast("array<string>").alias("allowed")
+    tools = parameters.groupBy("name").agg(F.collect_list(F.struct("parameter", "type", "required", allowed)).alias("parameters"))
     answered = earliest(results, "content").select(*key, F.col("content"), F.lit(True).alias("answered"))
 
-    def wrong(p: Column) -> Column:
-        value = F.get(F.map_values(F.map_filter("given", lambda k, _: k == p["parameter"])), F.lit(0))
-        number, truth = value.rlike(r"^-?[0-9]+$"), value.isin("true", "false")
-        return value.isNotNull() & ~value.startswith('{"$result"') & (
-            ((p["type"] == "integer") & ~number) | ((p["type"] == "boolean") & ~truth))
+    def breaks(p: Column, rule) -> Column:
+        """Whether a value was given for ``p`` that is no other call's result and for which ``rule`` holds."""
+        value = F.try_element_at("given", p["parameter"])
+        return F.coalesce(~F.to_json(value).startswith('{"$result"') & rule(value), F.lit(False))
+
+    def wrong_type(p: Column) -> Column:
+        kinds = F.create_map(*[F.lit(f"^({v})$" if k else v) for pair in TYPES.items() for k, v in enumerate(pair)])
+        return breaks(p, lambda value: ~F.regexp(F.schema_of_variant(value), F.try_element_at(kinds, p["type"])))
+
+    def not_allowed(p: Column) -> Column:
+        return breaks(p, lambda value: ~F.array_contains(p["allowed"], F.to_json(value)))
 
     names = F.transform("parameters", lambda p: p["parameter"])
     problem = (F.when(F.col("given").isNull(), "bad json").when(F.col("parameters").isNull(), "unknown tool")
                .when(F.exists("parameters", lambda p: p["required"] & ~F.array_contains(F.map_keys("given"), p["parameter"])),
                      "missing parameter")
                .when(F.size(F.array_except(F.map_keys("given"), names)) > 0, "unknown parameter")
-               .when(F.exists("parameters", wrong), "wrong type").when(F.col("level").isNull(), "cycle")
+               .when(F.exists("parameters", wrong_type), "wrong type")
+               .when(F.exists("parameters", not_allowed), "value not allowed").when(F.col("level").isNull(), "cycle")
                .when(F.col("answered").isNull(), "no result"))
     record = F.to_json(F.struct(F.try_parse_json("canonical").alias("arguments"), F.col("call_id").alias("id"), "name",
                                 F.col("content").alias("result")))
