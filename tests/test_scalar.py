@@ -5,7 +5,6 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from rentledger.operators.quality import not_null
 from rentledger.plans import scalar as S
 from rentledger.schemas import TABLES
 from support import assert_same, duck, duck_rows, rows_of
