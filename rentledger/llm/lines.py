@@ -1,100 +1,160 @@
 """Near-equal lines across documents: each group keeps its first occurrence.
 
-A line's shingles are the ``WINDOW`` characters from each word start on and, past the
-first ``WINDOW`` characters of a long word, from each character on, so that they cover
-the whole line (in scripts written without spaces, each character starts one). MinHash
-values over them form bands, and lines that share a bucket are compared on full shingle
-sets: first each with the two extreme lines of the bucket, then, where that leaves the
-others in several components, these with one another in blocks. Everything is SQL
-functions on columns.
+A line's shingles are the ``WINDOW`` characters from each of its characters on. MinHash
+values over them form bands, lines whose bands agree form families, and the lines of a
+family are compared on their full shingle sets. Texts are read as arrays of characters:
+the same work in SQL functions costs several times as much for each character.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentledger.llm.components import connected_components
+from rentledger.llm import words as W
+from rentledger.llm.near_sets import TEAMS, comparison_teams, families, link_teams
 from rentledger.llm.storage import read, stage
 
 WINDOW = 12
-BANDS = 5
-LEAST = 0.8
-BLOCK_LINES = 250
-BLOCK_SHINGLES = 250_000
-_UNSPACED = "぀-鿿가-힯"
-# Takes the window at a word's start and steps over what it covers of the word, then goes on by single characters.
-_STARTS = rf"(?s)(?=(\S.{{0,{WINDOW - 1}}}))(?:(?<![^\s{_UNSPACED}])[^\s{_UNSPACED}]{{1,{WINDOW}}}+|\S)"
-
-
-def line_shingles(line: str = "line") -> Column:
-    """The character windows of a line; none for a blank one."""
-    return F.regexp_extract_all(F.col(line), F.lit(_STARTS), F.lit(1))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .where(F.trim("line") != "").withColumn("id", F.xxhash64("line")))
-
-
-def _alike(x: Column, y: Column) -> Column:
-    """Whether two sets have a Jaccard similarity of ``LEAST``."""
-    # intersection >= LEAST * union, solved for the intersection; the last term absorbs rounding.
-    return F.size(F.array_intersect(x, y)) >= LEAST / (1 + LEAST) * (F.size(x) + F.size(y)) - 1e-6
-
-
-def _add_line(merged: Column, line: Column) -> Column:
-    """``merged`` and ``line``, where every component with a line alike to it takes its component."""
-    apart = lambda m: (m["component"] != line["component"]) & ((F.col("i") == F.col("j")) | (m["own"] != line["own"]))
-    alike = F.transform(F.filter(merged, lambda m: apart(m) & _alike(m["set"], line["set"])), lambda m: m["component"])
-    taken = lambda found: F.transform(merged, lambda m: F.when(
-        F.array_contains(found, m["component"]), m.withField("component", line["component"])).otherwise(m))
-    # An array of one element holds ``alike``, so that it is computed once and not for every line.
-    return F.concat(F.transform(F.array(alike), lambda found: F.when(F.size(found) == 0, merged).otherwise(taken(found)))[0],
-                    F.array(line))
-
-
-def _links_inside(members: DataFrame, near: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b): components of ``near`` to join, as lines between the extremes of a bucket are alike."""
-    held = (members.where("n > 3 and id > low and id < high").select("key", "id").join(near, "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
-    split = held.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    held = stage(held.join(split, "key").join(sets.select("id", F.size("set").alias("n")), "id"), "line-buckets")
-    blocks = held.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / BLOCK_LINES, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    teams = (held.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}))
-    line = F.struct("component", F.col("component").alias("before"), "own", "set")
-    merged = F.aggregate("lines", F.slice("lines", 1, 0), _add_line)
-    return (teams.join(sets, "id").groupBy("key", "i", "j").agg(F.collect_list(line).alias("lines"))
-            .select(F.explode(F.filter(merged, lambda m: m["component"] != m["before"])).alias("m"))
-            .select(F.col("m.before").alias("a"), F.col("m.component").alias("b")).distinct())
-
-
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """(id, component) of the lines that have a near-equal one, from ``lines`` (id, line)."""
-    # A band's two MinHash values order the shingles by either half of one hash.
-    hashes = [F.xxhash64("h", F.lit(b)) for b in range(BANDS)]
-    values = [F.min(v).alias(f"{half}{b}") for b, h in enumerate(hashes)
-              for half, v in (("high", h), ("low", F.shiftleft(h, 32)))]
-    signed = (lines.select("id", F.explode(line_shingles()).alias("shingle"))
-              .select("id", F.xxhash64("shingle").alias("h")).groupBy("id").agg(*values))
-    bands = [F.xxhash64(F.lit(b), f"high{b}", f"low{b}") for b in range(BANDS)]
-    keys = stage(signed.select("id", F.explode(F.array(*bands)).alias("key")), "line-keys")
-    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("n > 1")
-    members = stage(keys.join(ends, "key"), "line-members")
-    pairs = stage(members.select("id", F.explode(F.array("low", "high")).alias("hub"))
-                  .where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(),
-                  "line-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stage(lines.join(needed, "id", "left_semi").dropDuplicates(["id"])
-                 .select("id", F.array_distinct(F.transform(line_shingles(), lambda s: F.xxhash64(s))).alias("set")), "line-sets")
-    linked = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
-              .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-              .where(_alike(F.col("x"), F.col("y"))))
-    near = connected_components(linked.select("a", "b"))
-    inside = stage(_links_inside(members, near, sets), "line-links")
-    return near if inside.isEmpty() else connected_components(near.toDF("a", "b").union(inside))
+BANDS, ROWS = 5, 2
+LEAST = 80
+#: At most this many lines can be so common that they are looked up without a shuffle.
+FREQUENT = 10_000
+_OCCURRENCES = "doc_id long, place int, start int, end int, line long, check long, keys array<long>"
+_SETS = f"id long, teams {TEAMS}, shingles array<long>, sketch binary"
+
+
+@dataclass
+class Lines:
+    """Lines that are not blank: the text each stands in, its number and characters there, hashes and shingles."""
+
+    text: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    whole: np.ndarray
+    shingles: np.ndarray
+    begin: np.ndarray  # where each line's shingles begin
+
+
+def split_lines(texts: list[str]) -> Lines:
+    """The lines of every text; one shorter than ``WINDOW`` characters has itself as its only shingle."""
+    c = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+    end = np.flatnonzero(c == 10)
+    start = np.append(0, end[:-1] + 1)
+    first = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
+    text = np.searchsorted(first, start, "right") - 1
+    place = np.arange(len(start)) - np.searchsorted(start, first)[text]
+    filled = np.flatnonzero(np.logical_or.reduceat(c > 32, start))
+    start, end, text, place = start[filled], end[filled], text[filled], place[filled]
+    count = np.maximum(end - start - WINDOW + 1, 1)
+    begin = np.cumsum(count) - count
+    left = np.arange(count.sum()) + np.repeat(start - begin, count)
+    sums = W.running_hashes(c)
+    shingles = W.range_hashes(sums, left, np.minimum(left + WINDOW, np.repeat(end, count)))
+    return Lines(text, place, start - first[text], end - first[text], W.range_hashes(sums, start, end), shingles, begin)
+
+
+def _runs(texts: list, most: int = 1 << 20) -> Iterator[list[tuple[int, int, int, str]]]:
+    """Parts (text, first line, first character, part) that end with a line, about ``most`` characters at a time."""
+    held, size = [], 0
+    for k, text in enumerate(texts):
+        at = place = 0
+        while text and at < len(text):
+            stop = text.find("\n", at + most)
+            stop = len(text) if stop < 0 else stop
+            held.append((k, place, at, text[at:stop]))
+            size += stop - at
+            place += text.count("\n", at, stop) + 1
+            at = stop + 1
+            if size >= most:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def _occurrences(batches):
+    for batch in batches:
+        for run in _runs(batch.column(1).to_pylist()):
+            row, place, at = (np.array(x) for x in list(zip(*run))[:3])
+            found = split_lines([part for *_, part in run])
+            n = len(found.begin)
+            if not n:
+                continue
+            values = W.min_hashes(found.shingles, found.begin, BANDS * ROWS).reshape(n, BANDS, ROWS)
+            keys = W.mix((values * W.seeds(ROWS, 17)).sum(axis=2, dtype=W.U64) + W.seeds(BANDS, 19))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(row[found.text])),
+                *(pa.array((own + before[found.text]).astype(np.int32))
+                  for own, before in ((found.place, place), (found.start, at), (found.end, at))),
+                pa.array(found.whole.view(np.int64)), pa.array(np.add.reduceat(found.shingles, found.begin).view(np.int64)),
+                pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64)),
+            ], names=["doc_id", "place", "start", "end", "line", "check", "keys"])
+
+
+def _sets_of_lines(batches):
+    """Shingle sets of the listed lines of each text; a text that holds another line there has none."""
+    for batch in batches:
+        listed = batch.column("wanted").flatten()
+        count = batch.column("wanted").value_lengths().to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(count)), count)
+        start, end, line = (listed.field(k).to_numpy(zero_copy_only=False) for k in ("start", "end", "line"))
+        texts = batch.column("text").to_pylist()
+        size = np.cumsum(end - start)
+        for own in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(size >> 20)) + 1):
+            if not len(own):
+                continue
+            found = split_lines([texts[owner[k]][start[k]:end[k]] for k in own])
+            if not len(found.begin):
+                continue
+            lengths = np.diff(np.append(found.begin, len(found.shingles)))
+            h, of = W.distinct(found.shingles, np.repeat(np.arange(len(lengths)), lengths))
+            same = found.whole.view(np.int64) == line[own[found.text]]
+            cut = np.searchsorted(of, np.arange(len(lengths) + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(cut, h.view(np.int64))
+            at = pa.array(own[found.text])
+            yield pa.RecordBatch.from_arrays(
+                [listed.field("id").take(at), listed.field("teams").take(at), sets, pa.nulls(len(lengths), pa.binary())],
+                names=["id", "teams", "shingles", "sketch"]).filter(pa.array(same))
+
+
+def repeated_lines(docs: DataFrame, least: int = LEAST) -> DataFrame:
+    """(doc_id, place, component, kept) of every line of ``docs`` that has an equal or near-equal one.
+
+    ``place`` counts a text's lines from 0. Lines are linked when 100 * intersection >=
+    ``least`` * union of their sets of shingles, and ``component`` is the same for all
+    that links connect. ``kept`` marks the first of them by doc_id and place. Blank
+    lines, null texts and rows without a doc_id take no part.
+    """
+    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null and doc_id is not null")
+    lines = stage(text.mapInArrow(_occurrences, _OCCURRENCES), "lines")
+    # Two hashes tell lines apart; numbers written with the distinct lines then name them.
+    distinct = stage(lines.groupBy("line", "check").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "start", "end")).alias("at"),
+        F.any_value("keys").alias("keys")).withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
+    family, shared = families(distinct.select("id", F.explode("keys").alias("key")))
+    size = F.greatest(F.col("at.end") - F.col("at.start") - WINDOW + 1, F.lit(1))
+    teams = comparison_teams(family.join(distinct.select("id", size.alias("n")), "id"), shared, BANDS)
+    wanted = (distinct.select("id", "line", "at").join(teams, "id").groupBy("at.doc_id")
+              .agg(F.collect_list(F.struct("id", "teams", "line", "at.start", "at.end")).alias("wanted")))
+    near = link_teams(text.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_sets_of_lines, _SETS), least)
+    repeated = stage(distinct.join(near, "id", "left").where("n > 1 or component is not null")
+                     .select("line", "check", "n", "at", F.coalesce("component", "id").alias("component")), "repeated-lines")
+    firsts = repeated.groupBy("component").agg(F.min(F.struct("at.doc_id", "at.place")).alias("first"))
+    repeated = repeated.drop("at").join(firsts, "component")
+    # No more than FREQUENT lines can reach this count, so they fit every executor.
+    often = F.col("n") >= max(2, lines.count() / FREQUENT)
+    common = F.broadcast(repeated.where(often).drop("n"))
+    placed, line = lines.select("doc_id", "place", "line", "check"), ["line", "check"]
+    found = placed.join(common, line).unionByName(
+        placed.join(F.broadcast(common.select(*line)), line, "left_anti").join(repeated.where(~often).drop("n"), line))
+    return found.select("doc_id", "place", "component", (F.struct("doc_id", "place") == F.col("first")).alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -105,14 +165,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     texts pass unchanged. Rows that share a doc_id count as one document, and rows
     without one pass unchanged. ``n_chars``, where present, follows the new text.
     """
-    lines = _lines(docs)
-    near = similar_lines(lines.select("id", "line"))
-    placed = stage(lines.select("doc_id", "place", "id").join(near, "id", "left")
-                   .select("doc_id", "place", F.coalesce("component", "id").alias("component")), "line-places")
-    first = (placed.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1"))
-    gone = (placed.join(first, "component").where(F.struct("doc_id", "place") != F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("place").alias("gone")))
+    gone = repeated_lines(docs).where(~F.col("kept")).groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
     kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, k: ~F.array_contains("gone", k)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)
     columns = {"text": F.col("new"), "n_chars": F.when(F.col("gone").isNull(), F.col("doc.n_chars")).otherwise(F.length("new"))

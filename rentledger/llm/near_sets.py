@@ -1,7 +1,8 @@
 """Groups of near-equal shingle sets: banded MinHash families, then exact comparison inside each.
 
 Ids whose MinHash bands agree anywhere form a family, which one task compares whole and
-on full sets; small families share a task. A family beyond ``BLOCK_IDS`` members or
+on full sets. Small families share a task, but each is compared by itself, so the links
+do not depend on how many there are. A family beyond ``BLOCK_IDS`` members or
 ``BLOCK_SHINGLES`` shingles is cut into blocks and compared block by block, and once that
 would copy its members more often than they have bands, bucket by bucket instead. A task
 returns one link per member, not the pairs it compared.
@@ -21,8 +22,8 @@ BLOCK_IDS = 2_000
 BLOCK_SHINGLES = 1_000_000
 SMALL_FAMILY = 100
 SHARED_TASK = 1_000
-#: Comparison groups of one id: kind of group, its number, and the pair of blocks.
-TEAMS = "array<struct<kind:int,team:bigint,i:int,j:int>>"
+#: Comparison groups of one id: kind of group, its number, the pair of blocks, and what to compare apart inside.
+TEAMS = "array<struct<kind:int,team:bigint,i:int,j:int,part:bigint>>"
 
 
 def families(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +65,7 @@ def link_sets(sets: list[np.ndarray], least: int, alike=None) -> np.ndarray:
 
 
 def _blocks(held: DataFrame) -> DataFrame:
-    """(id, kind, team, i, j): each member of a team once for every other block of its team."""
+    """(id, kind, team, i, j, part): each member of a team once for every other block of its team."""
     sizes = (held.groupBy("kind", "team").agg(F.count("*").alias("ids"), F.sum("n").alias("total"))
              .select("kind", "team", F.when(F.col("kind") == 0, 1).otherwise(
                  F.ceil(F.greatest(F.col("ids") / BLOCK_IDS, F.col("total") / BLOCK_SHINGLES))).cast("int").alias("blocks")))
@@ -72,7 +73,7 @@ def _blocks(held: DataFrame) -> DataFrame:
             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.when(F.col("blocks") < 2, F.array(F.lit(0))).otherwise(
                 F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own")))))
-            .select("id", "kind", "team", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+            .select("id", "kind", "team", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "part"))
 
 
 def comparison_teams(members: DataFrame, keys: DataFrame, bands: int) -> DataFrame:
@@ -84,12 +85,15 @@ def comparison_teams(members: DataFrame, keys: DataFrame, bands: int) -> DataFra
     held = stage(members.join(sizes, "family"), "families")
     small = (F.col("ids") <= SMALL_FAMILY) & (F.col("total") <= BLOCK_SHINGLES // 10)
     wide = F.greatest(F.col("ids") / BLOCK_IDS, F.col("total") / BLOCK_SHINGLES) > bands
-    shared = max(1, held.where(small).count() // SHARED_TASK)
+    ids, total = held.where(small).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shared = max(1, ids // SHARED_TASK, total // BLOCK_SHINGLES)
     teams = _blocks(held.where(~wide).select(
         "id", "n", F.when(small, 0).otherwise(1).alias("kind"),
-        F.when(small, F.pmod(F.xxhash64("family"), F.lit(shared))).otherwise(F.col("family")).alias("team")
-    ).unionByName(held.where(wide).join(keys, "id").select("id", "n", F.lit(2).alias("kind"), F.col("key").alias("team"))))
-    return teams.groupBy("id").agg(F.collect_list(F.struct("kind", "team", "i", "j")).alias("teams"))
+        F.when(small, F.pmod(F.xxhash64("family"), F.lit(shared))).otherwise(F.col("family")).alias("team"),
+        F.when(small, F.col("family")).otherwise(0).alias("part")
+    ).unionByName(held.where(wide).join(keys, "id").select(
+        "id", "n", F.lit(2).alias("kind"), F.col("key").alias("team"), F.lit(0).cast("long").alias("part"))))
+    return teams.groupBy("id").agg(F.collect_list(F.struct("kind", "team", "i", "j", "part")).alias("teams"))
 
 
 def link_teams(sets: DataFrame, least: int, alike=None) -> DataFrame:
@@ -99,10 +103,13 @@ def link_teams(sets: DataFrame, least: int, alike=None) -> DataFrame:
     pair of a team is compared.
     """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        ids = rows["id"].to_numpy()
+        rows = rows.sort_values(["part", "id"])
+        ids, part = rows["id"].to_numpy(), rows["part"].to_numpy()
         sets = [np.asarray(s, np.int64) for s in rows["shingles"]]
-        found = link_sets(sets, least, alike(rows["sketch"]) if alike else None)
+        found = np.arange(len(ids))
+        edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(ids))
+        for a, b in zip(edges[:-1], edges[1:]):
+            found[a:b] = a + link_sets(sets[a:b], least, alike(rows["sketch"].iloc[a:b]) if alike else None)
         moved = found != np.arange(len(ids))
         return pd.DataFrame({"a": ids[moved], "b": ids[found[moved]]})
 

@@ -94,6 +94,16 @@ def split_words(raw: list[bytes], separators: np.ndarray = _SPACE) -> Words:
     return Words(h, np.searchsorted(offset, start, "right") - 1, start, end, buffer, offset)
 
 
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """Sums over ``values`` from which ``range_hashes`` takes the hash of any range."""
+    return np.concatenate([np.zeros(1, U64), np.cumsum((values + U64(1)) * _table("up", len(values))[:len(values)], dtype=U64)])
+
+
+def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the values from each ``start`` up to its ``end``, the same wherever they stand."""
+    return mix((sums[end] - sums[start]) * _table("down", len(sums))[start])
+
+
 def prefix_hashes(w: Words, length: int) -> np.ndarray:
     """Hash of each word's first ``length`` bytes; shorter words hash whole."""
     n = len(w.buffer)

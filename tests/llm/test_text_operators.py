@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentledger.llm import (decontamination, exact_documents, language, lines, mixing, near_documents,
+from rentledger.llm import (decontamination, exact_documents, language, lines, mixing, near_documents, near_sets,
                             personal_data, repeated_passages, tool_calls, toxicity, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, gone string, copy string"
@@ -126,16 +126,50 @@ def test_lines_of_one_long_word_are_compared_whole(spark):
     assert [r.text for r in lines.drop_repeated_lines(table(spark, [long, long + "0"])).collect()] == [long]
 
 
-def test_similar_lines_are_linked_among_many_looser_ones(spark, prose, monkeypatch):
-    monkeypatch.setattr(lines, "BLOCK_LINES", 200)
+@pytest.mark.parametrize("block", [200, near_sets.BLOCK_IDS])
+def test_similar_lines_are_linked_among_many_looser_ones(spark, prose, monkeypatch, block):
+    monkeypatch.setattr(near_sets, "BLOCK_IDS", block)
     base = prose(40)
     variants = [edited(base, prose, 4 + k % 3) for k in range(400)]
     texts = [" ".join(v) for v in variants] + [" ".join(v[:-1] + ["changed"]) for v in variants[:150]]
-    found = lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "id long, line string"))
-    component = {r.id: r.component for r in found.collect()}
+    component = {r.doc_id: r.component for r in lines.repeated_lines(table(spark, texts)).collect()}
     assert [k for k in range(150) if component.get(k, -1) != component.get(400 + k)] == []
 
 
+def test_repeated_lines_equal_brute_force(spark, prose, monkeypatch):
+    monkeypatch.setattr(lines, "FREQUENT", 3)
+    near = [[" ".join(edited(line, prose, k % 5)) for k in range(6)] for line in (prose(rng) for rng in range(8, 60, 2))]
+    pool = [line for family in near for line in family] + ["short", "short", "été", "日本語の行", "\t", ""] * 3
+    random.Random(4).shuffle(pool)
+    texts = ["\n".join(pool[k:k + 7]) for k in range(0, len(pool), 7)]
+    sets, first = [], {}
+    for doc, text in enumerate(texts):
+        for place, line in enumerate(text.split("\n")):
+            if line.strip():
+                sets.append(((doc, place), {line[k:k + 12] for k in range(max(1, len(line) - 11))}))
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a][1] & sets[b][1])
+            if both and 100 * both >= 80 * (len(sets[a][1]) + len(sets[b][1]) - both):
+                x, y = sorted((component[a], component[b]))
+                component = [x if c == y else c for c in component]
+    gone = {at for (at, _), k, c in zip(sets, range(len(sets)), component) if k != c}
+    found = {(r.doc_id, r.place) for r in lines.repeated_lines(table(spark, texts)).where("not kept").collect()}
+    assert found <= gone and len(found) >= 0.95 * len(gone) > 50
+
+
+def test_links_do_not_depend_on_how_many_families_share_a_task(spark, prose, monkeypatch):
+    chains = [prose(45) for _ in range(40)]
+    texts = ["\n".join(" ".join(edited(c, prose, 2 * k)) for c in chains) for k in range(4)]
+    found = []
+    for shared in (1, 1000):
+        monkeypatch.setattr(near_sets, "SHARED_TASK", shared)
+        found.append([sorted(map(str, of(table(spark, texts)).collect())) for of in (
+            repeated_passages.repeated_passages, lambda docs: lines.repeated_lines(docs).select("doc_id", "place", "kept"))])
+    assert found[0] == found[1] and all(found[0])
+
+
 def test_personal_data_spans(spark):
     # Made-up contact data.
     text = "é mail a.b@x.example.com or +1 (555) 010-0000, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111."
