@@ -25,8 +25,8 @@ BANDS, ROWS = 5, 2
 LEAST = 80
 #: At most this many lines can be so common that they are looked up without a shuffle.
 FREQUENT = 10_000
-_OCCURRENCES = "doc_id long, place int, start int, end int, line long, check long, keys array<long>"
-_SETS = f"id long, teams {TEAMS}, shingles array<long>, sketch binary"
+_OCCURRENCES = "doc_id long, source long, place int, start int, end int, line long, check long, keys array<long>"
+_TEXTS = f"id long, teams {TEAMS}, shingles string, sketch binary"
 
 
 @dataclass
@@ -44,7 +44,7 @@ class Lines:
 
 def split_lines(texts: list[str]) -> Lines:
     """The lines of every text; one shorter than ``WINDOW`` characters has itself as its only shingle."""
-    c = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+    c = np.frombuffer(("\n".join([*texts, ""]) + "\n" * WINDOW).encode("utf-32-le"), np.uint32)
     end = np.flatnonzero(c == 10)
     start = np.append(0, end[:-1] + 1)
     first = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
@@ -52,15 +52,18 @@ def split_lines(texts: list[str]) -> Lines:
     place = np.arange(len(start)) - np.searchsorted(start, first)[text]
     filled = np.flatnonzero(np.logical_or.reduceat(c > 32, start))
     start, end, text, place = start[filled], end[filled], text[filled], place[filled]
-    count = np.maximum(end - start - WINDOW + 1, 1)
-    begin = np.cumsum(count) - count
-    left = np.arange(count.sum()) + np.repeat(start - begin, count)
     sums = W.running_hashes(c)
-    shingles = W.range_hashes(sums, left, np.minimum(left + WINDOW, np.repeat(end, count)))
-    return Lines(text, place, start - first[text], end - first[text], W.range_hashes(sums, start, end), shingles, begin)
+    whole, windows = W.range_hashes(sums, start, end), W.window_hashes(sums, WINDOW)
+    short = end - start < WINDOW
+    windows[start[short]] = whole[short]
+    count = np.maximum(end - start - WINDOW + 1, 1)
+    edges = np.zeros(len(windows), np.int8)
+    edges[start], edges[start + count] = 1, -1
+    inside = np.cumsum(edges, dtype=np.int8).view(bool)
+    return Lines(text, place, start - first[text], end - first[text], whole, windows[inside], np.cumsum(count) - count)
 
 
-def _runs(texts: list, most: int = 1 << 20) -> Iterator[list[tuple[int, int, int, str]]]:
+def _runs(texts: list, most: int = 1 << 16) -> Iterator[list[tuple[int, int, int, str]]]:
     """Parts (text, first line, first character, part) that end with a line, about ``most`` characters at a time."""
     held, size = [], 0
     for k, text in enumerate(texts):
@@ -81,7 +84,7 @@ def _runs(texts: list, most: int = 1 << 20) -> Iterator[list[tuple[int, int, int
 
 def _occurrences(batches):
     for batch in batches:
-        for run in _runs(batch.column(1).to_pylist()):
+        for run in _runs(batch.column("text").to_pylist()):
             row, place, at = (np.array(x) for x in list(zip(*run))[:3])
             found = split_lines([part for *_, part in run])
             n = len(found.begin)
@@ -90,38 +93,34 @@ def _occurrences(batches):
             values = W.min_hashes(found.shingles, found.begin, BANDS * ROWS).reshape(n, BANDS, ROWS)
             keys = W.mix((values * W.seeds(ROWS, 17)).sum(axis=2, dtype=W.U64) + W.seeds(BANDS, 19))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(row[found.text])),
+                *batch.select(["doc_id", "source"]).take(pa.array(row[found.text])).columns,
                 *(pa.array((own + before[found.text]).astype(np.int32))
                   for own, before in ((found.place, place), (found.start, at), (found.end, at))),
                 pa.array(found.whole.view(np.int64)), pa.array(np.add.reduceat(found.shingles, found.begin).view(np.int64)),
                 pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64)),
-            ], names=["doc_id", "place", "start", "end", "line", "check", "keys"])
+            ], names=["doc_id", "source", "place", "start", "end", "line", "check", "keys"])
 
 
-def _sets_of_lines(batches):
-    """Shingle sets of the listed lines of each text; a text that holds another line there has none."""
+def _texts_of_lines(batches):
+    """The listed lines of each text."""
     for batch in batches:
         listed = batch.column("wanted").flatten()
         count = batch.column("wanted").value_lengths().to_numpy(zero_copy_only=False)
-        owner = np.repeat(np.arange(len(count)), count)
-        start, end, line = (listed.field(k).to_numpy(zero_copy_only=False) for k in ("start", "end", "line"))
+        start, end = (listed.field(k).to_pylist() for k in ("start", "end"))
         texts = batch.column("text").to_pylist()
-        size = np.cumsum(end - start)
-        for own in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(size >> 20)) + 1):
-            if not len(own):
-                continue
-            found = split_lines([texts[owner[k]][start[k]:end[k]] for k in own])
-            if not len(found.begin):
-                continue
-            lengths = np.diff(np.append(found.begin, len(found.shingles)))
-            h, of = W.distinct(found.shingles, np.repeat(np.arange(len(lengths)), lengths))
-            same = found.whole.view(np.int64) == line[own[found.text]]
-            cut = np.searchsorted(of, np.arange(len(lengths) + 1)).astype(np.int32)
-            sets = pa.ListArray.from_arrays(cut, h.view(np.int64))
-            at = pa.array(own[found.text])
-            yield pa.RecordBatch.from_arrays(
-                [listed.field("id").take(at), listed.field("teams").take(at), sets, pa.nulls(len(lengths), pa.binary())],
-                names=["id", "teams", "shingles", "sketch"]).filter(pa.array(same))
+        owner = np.repeat(np.arange(len(count)), count).tolist()
+        lines = pa.array([texts[k][a:b] for k, a, b in zip(owner, start, end)], pa.string())
+        yield pa.RecordBatch.from_arrays([listed.field("id"), listed.field("teams"), lines, pa.nulls(len(lines), pa.binary())],
+                                         names=["id", "teams", "shingles", "sketch"])
+
+
+def _shingle_sets(lines) -> list[np.ndarray]:
+    """The set of shingles of every line."""
+    sets = []
+    for at in range(0, len(lines), 256):
+        found = split_lines(list(lines[at:at + 256]))
+        sets += [np.unique(s).view(np.int64) for s in np.split(found.shingles, found.begin[1:])]
+    return sets
 
 
 def repeated_lines(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -132,18 +131,21 @@ def repeated_lines(docs: DataFrame, least: int = LEAST) -> DataFrame:
     that links connect. ``kept`` marks the first of them by doc_id and place. Blank
     lines, null texts and rows without a doc_id take no part.
     """
-    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null and doc_id is not null")
+    # Rows may share a doc_id, so a hash of the text says which one a line came from.
+    text = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("source"), "text")
+            .where("text is not null and doc_id is not null"))
     lines = stage(text.mapInArrow(_occurrences, _OCCURRENCES), "lines")
     # Two hashes tell lines apart; numbers written with the distinct lines then name them.
     distinct = stage(lines.groupBy("line", "check").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "start", "end")).alias("at"),
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "source", "start", "end")).alias("at"),
         F.any_value("keys").alias("keys")).withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
     family, shared = families(distinct.select("id", F.explode("keys").alias("key")))
     size = F.greatest(F.col("at.end") - F.col("at.start") - WINDOW + 1, F.lit(1))
     teams = comparison_teams(family.join(distinct.select("id", size.alias("n")), "id"), shared, BANDS)
-    wanted = (distinct.select("id", "line", "at").join(teams, "id").groupBy("at.doc_id")
-              .agg(F.collect_list(F.struct("id", "teams", "line", "at.start", "at.end")).alias("wanted")))
-    near = link_teams(text.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_sets_of_lines, _SETS), least)
+    wanted = (distinct.select("id", "at").join(teams, "id").groupBy("at.doc_id", "at.source")
+              .agg(F.collect_list(F.struct("id", "teams", "at.start", "at.end")).alias("wanted")))
+    near = link_teams(text.join(wanted, ["doc_id", "source"]).select("text", "wanted").mapInArrow(_texts_of_lines, _TEXTS),
+                      least, unpack=_shingle_sets)
     repeated = stage(distinct.join(near, "id", "left").where("n > 1 or component is not null")
                      .select("line", "check", "n", "at", F.coalesce("component", "id").alias("component")), "repeated-lines")
     firsts = repeated.groupBy("component").agg(F.min(F.struct("at.doc_id", "at.place")).alias("first"))

@@ -49,6 +49,7 @@ def link_sets(sets: list[np.ndarray], least: int, alike=None) -> np.ndarray:
     component = np.arange(n)
     for k in range(n):
         other = component != component[k]
+        other[:k] = False  # compared already
         if alike is not None:
             other &= alike(k)
         if not other.any():
@@ -96,16 +97,17 @@ def comparison_teams(members: DataFrame, keys: DataFrame, bands: int) -> DataFra
     return teams.groupBy("id").agg(F.collect_list(F.struct("kind", "team", "i", "j", "part")).alias("teams"))
 
 
-def link_teams(sets: DataFrame, least: int, alike=None) -> DataFrame:
+def link_teams(sets: DataFrame, least: int, alike=None, unpack=None) -> DataFrame:
     """(id, component) of linked ids from ``sets`` (id, teams, shingles, sketch).
 
     ``alike(sketches)`` returns the function that ``link_sets`` takes; without it every
-    pair of a team is compared.
+    pair of a team is compared. ``unpack(shingles)``, when given, makes the sets from a
+    column that holds something shorter, such as the text itself.
     """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["part", "id"])
         ids, part = rows["id"].to_numpy(), rows["part"].to_numpy()
-        sets = [np.asarray(s, np.int64) for s in rows["shingles"]]
+        sets = unpack(rows["shingles"]) if unpack else [np.asarray(s, np.int64) for s in rows["shingles"]]
         found = np.arange(len(ids))
         edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(ids))
         for a, b in zip(edges[:-1], edges[1:]):

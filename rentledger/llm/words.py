@@ -104,6 +104,11 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * _table("down", len(sums))[start])
 
 
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """``range_hashes`` of every range of ``width`` values, in order."""
+    return mix((sums[width:] - sums[:-width]) * _table("down", len(sums))[:len(sums) - width])
+
+
 def prefix_hashes(w: Words, length: int) -> np.ndarray:
     """Hash of each word's first ``length`` bytes; shorter words hash whole."""
     n = len(w.buffer)
