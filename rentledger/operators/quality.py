@@ -114,6 +114,21 @@ def orphan_values(child: DataFrame, col: str, parent: DataFrame, pcol: str) -> D
     return values.join(keys, "__v", "left_anti")
 
 
+def unmatched_values(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``(__col, __v)``: distinct non-null values of the columns of ``rows`` that their parent keys lack.
+
+    ``parents`` maps a column to a DataFrame that holds its parent keys under the same name.
+    The rows are read once for all columns, and only distinct values are shuffled, so a
+    value held by a tenth of the rows is no more work than any other.
+    """
+    def keyed(col: str) -> list[Column]:
+        return [F.lit(col).alias("__col"), F.col(col).cast("bigint").alias("__v")]
+
+    values = rows.select(F.inline(F.array(*[F.struct(*keyed(c)) for c in parents])))
+    keys = _union([df.select(*keyed(c)) for c, df in parents.items()])
+    return values.where(F.col("__v").isNotNull()).distinct().join(keys, ["__col", "__v"], "left_anti")
+
+
 def orphan_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Orphan values of every foreign key at once: ``(__fk, __v)``, ``__fk`` indexing ``FOREIGN_KEYS``.
 

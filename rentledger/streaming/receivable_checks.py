@@ -1,9 +1,9 @@
 """Receivables checked as they arrive: good rows to a clean table, bad rows to a quarantine.
 
 Each arriving row is judged by row-local rules (amount, due date, enum text) and
-by lookups in the static parent tables (accounts, people, properties), reduced to
-distinct keys and broadcast when their size allows. Every micro-batch writes its
-good and bad rows into folders named after the batch id, replacing them if the
+by lookups in the static parent tables (accounts, people, properties). The few values
+without a parent are worked out first, so the rows themselves are not shuffled. Every
+micro-batch writes its good and bad rows into folders named after the batch id, replacing them if the
 batch is replayed after a restart, so with the checkpoint no row is lost or
 written twice.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentledger.functions.literals import literal_rows
-from rentledger.operators.joins import small_side
+from rentledger.operators.joins import StoredSet
+from rentledger.operators.quality import unmatched_values
 from rentledger.schemas import ORIGEM_TITULO, STATUS_TITULO, TABLES
 from rentledger.session import work_path
 from rentledger.sources.tables import read_table
@@ -33,7 +34,8 @@ def first_broken_rule(df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame
     """``df`` plus ``regra``: the first rule the row breaks, NULL when it breaks none.
 
     ``parents`` maps a column to a one-column DataFrame of its parent keys. A NULL
-    value passes every rule.
+    value passes every rule. Runs a job that stores the values without a parent, so ``df``
+    is no stream.
     """
     flags: dict[str, Column] = {
         "valor": F.col("valor") <= 0,
@@ -41,13 +43,10 @@ def first_broken_rule(df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame
         "origem": ~F.col("origem").isin(ORIGEM_TITULO),
         "status": ~F.col("status").isin(STATUS_TITULO),
     }
-    out = df
-    for col, keys in parents.items():
-        found = f"__has_{col}"
-        k = small_side(keys.where(F.col(col).isNotNull()).dropDuplicates().withColumn(found, F.lit(True))
-                       .withColumnRenamed(col, f"__k_{col}"))
-        out = out.join(k, F.col(col) == F.col(f"__k_{col}"), "left").drop(f"__k_{col}")
-        flags[col] = F.col(col).isNotNull() & F.col(found).isNull()
+    out, orphans = df, StoredSet(unmatched_values(df, parents))
+    for col in parents:
+        out = out.join(orphans.part(F.col("__col") == col, F.col("__v").alias(f"__no_{col}")), F.col(col) == F.col(f"__no_{col}"), "left")
+        flags[col] = F.col(f"__no_{col}").isNotNull()
     rule = F.lit(None).cast("string")
     for name in reversed(RULES):
         rule = F.when(F.coalesce(flags[name], F.lit(False)), F.lit(name)).otherwise(rule)
@@ -64,18 +63,18 @@ def start_receivable_checks(spark: SparkSession, landing: str, parents_root: str
     ar = title_stream(spark, landing, "conta_receber", files_per_batch=files_per_batch)
     parents = {col: read_table(spark, parents_root, table).select(F.col(pcol).alias(col))
                for col, table, pcol in PARENTS}
-    judged = first_broken_rule(ar, parents)
     cols = TABLES["conta_receber"].fieldNames()
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("regra").isNull()).select(*cols).write.mode("overwrite") \
+        judged = first_broken_rule(batch, parents)
+        judged.where(F.col("regra").isNull()).select(*cols).write.mode("overwrite") \
             .parquet(f"{clean_out}/lote={batch_id}")
-        batch.where(F.col("regra").isNotNull()).write.mode("overwrite") \
+        judged.where(F.col("regra").isNotNull()).write.mode("overwrite") \
             .parquet(f"{quarantine_out}/lote={batch_id}")
         batch.unpersist()
 
-    w = judged.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+    w = ar.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()
 

@@ -9,9 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rentledger.operators.joins import BROADCAST_MAX_ROWS
 from rentledger.plans import analytics as A
 from rentledger.plans import lease_book as LB
 from rentledger.plans import quality as Q
+from rentledger.streaming.receivable_checks import first_broken_rule
 from support import TABLE_NAMES, assert_same, duck, duck_rows, plan_text, rows_of
 
 
@@ -57,3 +59,24 @@ def test_hot_property_requests(spark, skewed):
 def test_suite_counts_with_hot_keys(spark, skewed, tmp_path):
     got = Q.data_quality_suite(spark, skewed, out=str(tmp_path / "dq"))
     assert_same(rows_of(got), duck_rows(duck(skewed), Q.data_quality_suite_sql()))
+
+
+@pytest.fixture
+def many_people(spark):
+    """More people than a broadcast takes, and no broadcast that Spark picks by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark.range(BROADCAST_MAX_ROWS + 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_receivables_are_not_shuffled_to_find_their_parents(spark, many_people):
+    """Person 7 holds most rows, which would fill one task (rows made up for the test)."""
+    rows = spark.range(1000).selectExpr(
+        "id AS id_titulo", "CAST(1 AS DECIMAL(14,2)) AS valor", "DATE'2024-01-01' AS data_vencimento",
+        "DATE'2024-01-01' AS data_emissao", "'aluguel' AS origem", "'pago' AS status", "1L AS id_conta",
+        "IF(id < 3, -id - 5, IF(id = 3, NULL, 7)) AS id_pessoa", "2L AS id_imovel")
+    judged = first_broken_rule(rows, {c: many_people.select(F.col("id").alias(c)) for c in ("id_conta", "id_pessoa", "id_imovel")})
+    assert "hashpartitioning" not in plan_text(judged)
+    assert [(r.id_titulo, r.regra) for r in judged.where("regra IS NOT NULL").orderBy("id_titulo").collect()] == [
+        (k, "id_pessoa") for k in range(3)]
