@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rentledger.functions.dates import month_start
 from rentledger.functions.money import total
 from rentledger.functions.text import clean_enum
-from rentledger.operators.joins import small_side
+from rentledger.operators.joins import StoredSet
+from rentledger.operators.quality import unmatched_values
 from rentledger.schemas import TIPO_IMOVEL, TIPO_PESSOA
 
 NONE, UNKNOWN = -1, -2
@@ -48,13 +49,18 @@ def month_dimension(fact: DataFrame) -> DataFrame:
 
 
 def fact_table(ledger: DataFrame, people: DataFrame, properties: DataFrame) -> DataFrame:
-    """The ledger's rows with the keys of the dimensions ``people`` and ``properties``."""
+    """The ledger's rows with the keys of the dimensions ``people`` and ``properties``.
+
+    Only the ids that name nobody are looked up in the rows, so the ledger is not shuffled.
+    """
+    dimensions = {"id_pessoa": people, "id_imovel": properties}
+    unknown = StoredSet(unmatched_values(ledger, {key: d.where(F.col(key) >= 0) for key, d in dimensions.items()}))
     out = ledger.withColumn("mes", month_start("data_lancamento"))
-    for dimension, key in ((people, "id_pessoa"), (properties, "id_imovel")):
-        known = small_side(dimension.where(F.col(key) >= 0).select(F.col(key).alias("__known")))
-        out = (out.join(known, F.col(key) == F.col("__known"), "left")
-               .withColumn(key, F.when(F.col(key).isNull(), NONE).otherwise(F.coalesce("__known", F.lit(UNKNOWN))).cast("bigint"))
-               .drop("__known"))
+    for key in dimensions:
+        out = (out.join(unknown.part(F.col("__col") == key, F.col("__v").alias("__unknown")), F.col(key) == F.col("__unknown"), "left")
+               .withColumn(key, F.when(F.col(key).isNull(), NONE).when(F.col("__unknown").isNotNull(), UNKNOWN)
+                           .otherwise(F.col(key)).cast("bigint"))
+               .drop("__unknown"))
     return out.select("mes", "data_lancamento", "data_baixa", "codigo", "id_pessoa", "id_imovel", "origem_sistema",
                       "origem_negocio", "valor")
 

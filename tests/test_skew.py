@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentledger.operators.joins import BROADCAST_MAX_ROWS
+from rentledger.operators.star import NONE, UNKNOWN, fact_table
 from rentledger.plans import analytics as A
 from rentledger.plans import lease_book as LB
 from rentledger.plans import quality as Q
@@ -80,3 +81,14 @@ def test_receivables_are_not_shuffled_to_find_their_parents(spark, many_people):
     assert "hashpartitioning" not in plan_text(judged)
     assert [(r.id_titulo, r.regra) for r in judged.where("regra IS NOT NULL").orderBy("id_titulo").collect()] == [
         (k, "id_pessoa") for k in range(3)]
+
+
+def test_ledger_rows_are_not_shuffled_to_find_their_dimensions(spark, many_people):
+    """Unknown and missing people get their own rows of the dimension (rows made up for the test)."""
+    ledger = spark.range(100).selectExpr(
+        "DATE'2024-01-05' AS data_lancamento", "DATE'2024-01-05' AS data_baixa", "'1' AS codigo", "'AR' AS origem_sistema",
+        "'aluguel' AS origem_negocio", "1.00 AS valor", "CASE id WHEN 0 THEN -9 WHEN 1 THEN NULL ELSE 7 END AS id_pessoa", "2L AS id_imovel")
+    people, places = (many_people.select(F.col("id").alias(c)) for c in ("id_pessoa", "id_imovel"))
+    fact = fact_table(ledger, people, places)
+    assert "hashpartitioning" not in plan_text(fact)
+    assert {tuple(r) for r in fact.groupBy("id_pessoa").count().collect()} == {(UNKNOWN, 1), (NONE, 1), (7, 98)}
